@@ -1,0 +1,36 @@
+"""Remembering earlier batches in stored tables."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from caserelay.sources.store import Transaction
+
+
+def within_span(batch: DataFrame, column: str) -> Column:
+    """Whether the integer ``column`` lies in the range that ``batch`` covers.
+
+    Ids and hours rise with time, so file statistics let a scan skip all but recent history.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(low, high)
+
+
+def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` whose key, the columns of ``seen``, is not there yet."""
+    nearby = seen.where(within_span(batch, seen.columns[0]))
+    return batch.distinct().join(nearby, seen.columns, "left_anti")
+
+
+def append_unseen(pending: Transaction, table: str, batch: DataFrame, *key: str) -> DataFrame:
+    """Append and return the rows whose ``key`` the table lacks, however long ago they first came."""
+    seen = pending.store.read_or_empty(table, batch.select(*key).schema)
+    return pending.append(table, unseen(batch, seen))
+
+
+def add_to_totals(pending: Transaction, table: str, counts: DataFrame, key: str) -> DataFrame:
+    """Add a batch's counts to the stored totals, and return the totals that changed."""
+    names = counts.drop(key).columns
+    stored = pending.store.read_or_empty(table, counts.schema)
+    joined = counts.join(stored.select(key, F.struct(*names).alias("before")), key, "left")
+    sums = {name: F.col(name) + F.zeroifnull(F.col("before")[name]) for name in names}
+    return pending.upsert(table, joined.withColumns(sums).drop("before"), [key])
