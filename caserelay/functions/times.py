@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """``moment`` in the form that the tables use: UTC, without a zone."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    """The current time in the form the tables use: UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    """The current time in that form."""
+    return as_utc(datetime.now(UTC))
 
 
 def timestamp_literal(moment: datetime) -> Column:
-    """A zoneless timestamp; a moment that carries a zone is converted to UTC first."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    """``moment`` as a constant of the tables' timestamp type."""
+    return F.lit(as_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

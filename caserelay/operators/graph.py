@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from caserelay.operators.skew import lookup_join
 from caserelay.sources.scratch import materialize
 
+PASSES_PER_RANKING = 4
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Walk from each ``id`` along its one ``target`` until a target has no link of its own.
@@ -58,13 +60,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every pass renames each node to the lowest-ranking of itself and its neighbours, and drops the
     edges that this closes. Random ranks shrink any graph by a constant share per pass (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). Every other pass ranks by
-    id instead, which closes a star around its lowest id at once.
+    Brand and Todor, "In-database connected component analysis", 2020). The first ranking is by id,
+    and each is kept for a few passes: a hub takes its lowest neighbour's name in one pass and
+    then absorbs all the others in the next.
     """
     edges = materialize(_simple_edges(edges.toDF("a", "b")))
     renamings: list[DataFrame] = []
     while not renamings or not edges.isEmpty():
-        renaming = materialize(_lowest_neighbours(edges, len(renamings)))
+        renaming = materialize(_lowest_neighbours(edges, len(renamings) // PASSES_PER_RANKING))
         renamed = edges
         for end in ("a", "b"):
             renamed = lookup_join(renamed, renaming.toDF(end, f"new_{end}"), [end], keys_like=edges)
@@ -85,10 +88,10 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, ranking: int) -> DataFrame:
     ranked = [
         F.struct(
-            (F.xxhash64(end, F.lit(pass_no)) if pass_no % 2 else F.lit(0)).alias("rank"),
+            (F.xxhash64(end, F.lit(ranking)) if ranking else F.lit(0)).alias("rank"),
             F.col(end).alias("id"),
         )
         for end in ("a", "b")

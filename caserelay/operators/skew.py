@@ -4,7 +4,7 @@ A bounded sample tells which keys are too large for one task. It only decides ho
 divided: every row is processed, and results are the same whatever the sample holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ SAMPLED_ROWS_PER_SLICE = 20
 # Repeating a row takes an array, so many copies are made in chunks of this size.
 COPIES_PER_CHUNK = 10_000
 
+Derive = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeySample:
@@ -42,13 +44,14 @@ def sample_keys(rows: DataFrame) -> KeySample | None:
     return KeySample(rows.sample(slices * per_slice / total, seed=0), per_slice)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key: Sequence[str], derive: Derive | None = None) -> dict[int, int]:
     """The keys that fill several slices, by their hash, and how many slices each one fills."""
     sample = sample_keys(rows)
     if sample is None:
         return {}
+    keyed = derive(sample.rows) if derive else sample.rows
     slices = F.floor(F.count("*") / sample.per_slice).alias("slices")
-    sizes = sample.rows.groupBy(F.xxhash64(*key)).agg(slices)
+    sizes = keyed.groupBy(F.xxhash64(*key)).agg(slices)
     return dict(sizes.where(F.col("slices") >= 2).collect())
 
 
@@ -66,19 +69,21 @@ def lookup_join(
     how: str = "left",
     *,
     keys_like: DataFrame | None = None,
+    derive: Derive | None = None,
     max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed, or null, to a table with few rows per key.
 
     A lookup table of checked size is broadcast. Otherwise the rows of hot keys are salted over
     many tasks and only their lookup rows are repeated. ``keys_like`` is a table with about the
-    same keys that is sampled instead of ``rows`` when those are costly to compute.
+    same keys that is sampled instead of ``rows`` when those are costly to compute; ``derive``
+    adds the key to that sample if it has none yet.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(key), how)
-    hot = hot_keys(rows if keys_like is None else keys_like, key)
+    hot = hot_keys(rows if keys_like is None else keys_like, key, derive)
     if not hot:
         return rows.join(lookup, list(key), how)
 

@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from caserelay.operators.skew import sample_keys
 
@@ -87,13 +87,10 @@ class Timeline:
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self.key = key
         self.order = list(order)
-        positions = rows.select(key, *order).where(F.col(key).isNotNull())
-        cuts = _sample_cuts(positions, key)
-        self.long_keys = list({cut[key] for cut in cuts})
-        self._slice = F.lit(0)
-        if cuts:
-            rank = _rank_among([cut["cut"] for cut in cuts], positions)
-            self._slice = F.when(F.col(key).isin(self.long_keys), rank).otherwise(0)
+        positions = rows.select(key, *order)
+        cuts = sorted(_sample_cuts(positions, key))
+        self.long_keys = sorted({cut[key] for cut in cuts})
+        self._levels = _search_levels([cut["cut"] for cut in cuts], positions.schema)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan.
@@ -101,7 +98,7 @@ class Timeline:
         The result keeps a ``_slice`` column, so scanning it again needs no second shuffle.
         """
         if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self._slice)
+            rows = self._with_slice(rows)
         groups = [self.key, SLICE] if self.long_keys else [self.key]
         near = rows.withColumns(
             {name: scan.over(scan.value, groups, self.order) for name, scan in scans.items()}
@@ -117,6 +114,15 @@ class Timeline:
         }
         return both.withColumns(merged).select(*rows.columns, *scans)
 
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row of a long key, one binary digit per level."""
+        here = F.when(F.col(self.key).isin(self.long_keys), F.struct(self.key, *self.order))
+        rows = rows.withColumns({"_here": here, SLICE: F.lit(0)})
+        for level in self._levels:
+            digit = F.when(F.get(level, SLICE) <= F.col("_here"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + digit)
+        return rows.drop("_here")
+
     def _across_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a long key inherits from the others: one row per slice."""
         position = F.struct(*self.order)
@@ -130,32 +136,27 @@ class Timeline:
         )
 
 
-def _sample_cuts(positions: DataFrame, key: str) -> list:
+def _sample_cuts(positions: DataFrame, key: str) -> list[Row]:
     """Evenly spaced positions within the long keys, as JSON; about one per slice."""
     sample = sample_keys(positions)
     if sample is None:
         return []
     step, size = F.lit(sample.per_slice), F.size("sampled")
-    places = F.sequence(step, size - 1, step)
+    cuts = F.transform(
+        F.sequence(step, size - 1, step),
+        lambda place: F.to_json(F.get("sampled", place), _FULL_PRECISION),
+    )
     return (
         sample.rows.groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("sampled"))
-        .where(size >= step * 2)
-        .withColumn("cuts", F.transform(places, lambda place: F.get("sampled", place)))
-        .select(key, F.explode("cuts").alias("cut"))
-        .withColumn("cut", F.to_json("cut", _FULL_PRECISION))
+        .where(F.isnotnull(key) & (size >= step * 2))
+        .select(key, F.posexplode(cuts).alias("place", "cut"))
         .collect()
     )
 
 
-def _rank_among(cuts: list[str], positions: DataFrame) -> Column:
-    """How many of the cuts lie at or before the row, by binary search in a constant array."""
-    listed = F.lit(f"[{','.join(cuts)}]")
-    ordered = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _FULL_PRECISION))
-    here = F.struct(*positions.columns)
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(rank: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, rank + stride - 1) <= here, rank + stride).otherwise(rank)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _search_levels(cuts: list[str], position: StructType) -> list[Column]:
+    """Sorted cuts as a binary search tree: one constant array per level, from the root down."""
+    strides = (2**power for power in reversed(range(len(cuts).bit_length())))
+    levels = (",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides)
+    return [F.from_json(F.lit(f"[{one}]"), ArrayType(position), _FULL_PRECISION) for one in levels]

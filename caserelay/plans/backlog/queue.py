@@ -89,4 +89,4 @@ def screen_messages(store: Store, messages: DataFrame) -> DataFrame:
     """Whether each well-formed message may name a known case, from the stored digest alone."""
     digest = Digest(store.read(CASE_DIGEST), store.mark(CASE_DIGEST_SIZE))
     named = parse_messages(messages).where(F.isnotnull("case_id")).select("seq", "case_id")
-    return probe_digest(named, "case_id", digest, "maybe_known")
+    return probe_digest(materialize(named), "case_id", digest, "maybe_known")

@@ -79,7 +79,12 @@ def propagate_key_change(
     space = Workspace(spark, data_dir, work_dir)
     rekeys = space.table("case_changes").where(F.col("op") == REKEY)
     asked = rekeys.select("change_id", "old_id", F.col("id").alias("new_id")).distinct()
-    result = referential.propagate_key_change(space.table, "voc_master", asked, foreign_keys)
+
+    def table(name: str) -> DataFrame:
+        # The stored sync state is kept by case id, so it has to move with the case.
+        return space.cases() if name == "voc_master" else space.table(name)
+
+    result = referential.propagate_key_change(table, "voc_master", asked, foreign_keys)
     report = _with_row_counts(
         result.verdicts,
         "old_id",

@@ -1,4 +1,8 @@
-"""Answering the logged calls to the job interface."""
+"""Answering the logged calls to the job interface.
+
+A call that changes something is carried out once: runs that share a ``work_dir`` skip the calls
+that it records as handled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +22,7 @@ from caserelay.workspace import Workspace
 
 JOBS = "job_records"
 JOB_OUTBOX = "job_outbox"
+CREATE_REQUESTS = "create_requests"
 START_REQUESTS = "start_requests"
 
 
@@ -31,7 +36,8 @@ def job_insert(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
         jobs = space.table(JOBS)
-        created = new_jobs(jobs, _requests(space, "create"))
+        asked = _unhandled(space, CREATE_REQUESTS, _requests(space, "create"))
+        created = pending.append(CREATE_REQUESTS, new_jobs(jobs, asked))
         if JOBS not in space.store:
             pending.replace(JOBS, jobs)
         pending.append(JOBS, created.select(jobs.columns))
@@ -59,7 +65,8 @@ def job_start(
     rule = StatusRule(required_status, resulting_status)
     with space.store.transaction() as pending:
         jobs = space.table(JOBS)
-        verdicts = judge_starts(jobs, _requests(space, "start", via="service"), rule)
+        asked = _unhandled(space, START_REQUESTS, _requests(space, "start", via="service"))
+        verdicts = judge_starts(jobs, asked, rule)
         return _carry_out(pending, jobs, verdicts, status=rule.resulting).drop("started")
 
 
@@ -68,7 +75,8 @@ def job_flag_run(spark: SparkSession, data_dir: str, work_dir: str | None = None
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
         jobs = space.table(JOBS)
-        verdicts = judge_run_flags(jobs, _requests(space, "start", via="route"))
+        asked = _unhandled(space, START_REQUESTS, _requests(space, "start", via="route"))
+        verdicts = judge_run_flags(jobs, asked)
         started = _carry_out(pending, jobs, verdicts, is_run=True).where("started")
     queued = started.groupBy(F.col("job_id").alias("id")).count()
     flagged = space.table(JOBS).join(queued, "id", "left")
@@ -80,6 +88,11 @@ def _requests(space: Workspace, verb: str, via: str | None = None) -> DataFrame:
     return requests.where(F.col("via") == via) if via else requests
 
 
+def _unhandled(space: Workspace, log: str, requests: DataFrame) -> DataFrame:
+    handled = space.store.read_or_empty(log, "request_id bigint")
+    return requests.join(handled, "request_id", "left_anti")
+
+
 def _carry_out(
     pending: Transaction, jobs: DataFrame, verdicts: DataFrame, **values: str | bool
 ) -> DataFrame:

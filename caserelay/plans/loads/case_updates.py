@@ -32,8 +32,7 @@ def case_changes_merge(
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
         absorb_changes(pending, space.table("case_changes"))
-    with space.store.transaction() as pending:
-        merged = merge_changes(space.cases(), space.store.read(LATEST_CHANGES))
+        merged = merge_changes(space.cases(), pending.read(LATEST_CHANGES))
         stored = pending.replace("voc_master", merged)
     return stored.select(
         "id",

@@ -10,11 +10,12 @@ from caserelay.sync.triage import parse_messages
 from caserelay.workspace import Workspace
 
 
-def verified_table(spark: SparkSession, data_dir: str, *, name: str = "voc_master") -> DataFrame:
-    """Read one source table, after checking it against its declared schema."""
-    source = ParquetSource(spark, data_dir)
-    source.verify(name)
-    return source.read(name)
+def verified_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, name: str = "voc_master"
+) -> DataFrame:
+    """Read one table, after checking its source against the declared schema."""
+    ParquetSource(spark, data_dir).verify(name)
+    return Workspace(spark, data_dir, work_dir).table(name)
 
 
 def cases_with_prefix(

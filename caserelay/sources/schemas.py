@@ -1,5 +1,7 @@
 """The declared schemas of the source tables. All timestamps are UTC without a zone."""
 
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "voc_master": """
         id string, voc_no string, status string,
@@ -65,3 +67,8 @@ SCHEMAS = {
 
 # The tables from which a case's summary is built.
 CASE_TABLES = ("voc_master", "voc_detail", "voc_tracking", "voc_mapping", "voc_status")
+
+
+def declared_schema(name: str) -> StructType:
+    """The schema of a source table."""
+    return StructType.fromDDL(SCHEMAS[name])

@@ -95,15 +95,19 @@ def run_stream(
                 apply(pending, batch)
                 pending.mark(last_batch, number)
 
+    def on_lull() -> None:
+        if when_idle and not had_rows.is_set():
+            with turn, store.transaction() as pending:
+                apply(pending, empty_table(store.spark, stream.schema))
+        had_rows.clear()
+
     query = start_query(store, job, stream, on_batch, cadence)
     try:
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(cadence.interval.total_seconds())
-            if when_idle and not had_rows.is_set() and ended != cadence.follow:
-                with turn, store.transaction() as pending:
-                    apply(pending, empty_table(store.spark, stream.schema))
-            if cadence.follow:
-                had_rows.clear()
+        if cadence.follow:
+            while not query.awaitTermination(cadence.interval.total_seconds()):
+                on_lull()
+        else:
+            query.awaitTermination()
+            on_lull()
     finally:
         query.stop()

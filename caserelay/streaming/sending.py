@@ -14,8 +14,13 @@ from caserelay.sync.changes import LATEST_CHANGES, absorb_changes, merge_changes
 from caserelay.sync.delivery import Sender, unpaced
 from caserelay.sync.endpoints import AcceptingEndpoint, MixedEndpoint
 from caserelay.sync.state import stored_states, with_stored_state
-from caserelay.sync.triage import TRIAGED_MESSAGES
-from caserelay.sync.worker import handle_messages, payloads_for, read_outcomes, send
+from caserelay.sync.worker import (
+    HANDLED_MESSAGES,
+    handle_messages,
+    payloads_for,
+    read_outcomes,
+    send,
+)
 from caserelay.workspace import Workspace
 
 DUE_CASES = "due_cases"
@@ -84,7 +89,7 @@ def worker_stream(
     apply = partial(handle_messages, space, sender=sender or unpaced(MixedEndpoint()))
     run_stream(space.store, "worker", open_feed(space, "queue_messages", cadence), apply, cadence)
 
-    handled = space.store.read_or_empty(TRIAGED_MESSAGES, "case_id string")
+    handled = space.store.read_or_empty(HANDLED_MESSAGES, "case_id string")
     named = handled.groupBy("case_id").count().toDF("id", "messages")
     outcomes = read_outcomes(space.store).select("id", "store_version", "http_status")
     sent = latest_per_key(outcomes, ["id"], ["store_version"], F.count("*").alias("sends"))

@@ -25,9 +25,11 @@ VERSION_ORDER = ("updated_at", "change_id")
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The newest usable change of each case, with defaults for what an insert left out."""
+    # A usable change has an updated_at of its own, and its rank depends on it.
+    defaults = {name: rule for name, rule in CASE_DEFAULTS.items() if name != "updated_at"}
     usable = fill_defaults(
         changes.where(merge_obstacle().isNull()),
-        CASE_DEFAULTS,
+        defaults,
         row_key="change_id",
         now=F.col("received_at"),
         omitted="omitted",
@@ -69,7 +71,7 @@ def merge_changes(cases: DataFrame, latest: DataFrame) -> DataFrame:
         cases.join(offered, "id", "full")
         .where(~wins | (change["op"] != DELETE))
         .select(
-            *map(value, cases.drop("outcome", "change_id").columns),
+            *map(value, cases.columns),
             F.when(is_new, "inserted").when(wins, "updated").otherwise("kept").alias("outcome"),
             F.when(wins, change["change_id"]).alias("change_id"),
         )

@@ -31,15 +31,19 @@ def run_service(
     batch_size: int | None = BATCH_SIZE,
     sender: Sender | None = None,
     stamp: str = "finished_at",
+    commit_every: int | None = None,
 ) -> int:
-    """Run the dispatcher or the worker once; return the number of messages queued or handled."""
+    """Run the dispatcher or the worker once; return the number of messages queued or handled.
+
+    ``now`` and ``batch_size`` are the dispatcher's settings, and the others the worker's.
+    """
     if mode == DISPATCHER:
         return dispatch(space, now or utc_now(), batch_size).count()
     if mode != WORKER:
         raise ValueError(f"the mode must be {DISPATCHER!r} or {WORKER!r}, not {mode!r}")
     if sender is None:
         raise ValueError("the worker needs a sender")
-    return work_off_outbox(space, sender, F.col(stamp))
+    return work_off_outbox(space, sender, F.col(stamp), commit_every)
 
 
 def redeliver(

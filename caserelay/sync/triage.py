@@ -7,9 +7,7 @@ from caserelay.functions.cases import is_claimed
 from caserelay.functions.keys import uuid_key
 from caserelay.functions.messages import case_message_fields
 from caserelay.operators.skew import lookup_join
-from caserelay.sources.store import Transaction
 
-TRIAGED_MESSAGES = "triaged_messages"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
@@ -29,14 +27,15 @@ def with_case_standing(messages: DataFrame, cases: DataFrame) -> DataFrame:
     parsed = parse_messages(messages)
     firsts = parsed.groupBy("case_id").agg(F.min("seq").alias("first_seq"))
     stored = cases.select(F.col("id").alias("case_id"), is_claimed().alias("claimed"))
-    return lookup_join(parsed, firsts.join(stored, "case_id"), ["case_id"])
+    known = firsts.join(stored, "case_id")
+    return lookup_join(parsed, known, ["case_id"], keys_like=messages, derive=parse_messages)
 
 
 def triage(messages: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add ``case_id`` and a ``verdict`` to every message; one per claimed case is accepted.
+    """Add ``case_id``, a ``verdict`` and its ``destination``: accepted or quarantine.
 
-    The first send ends a case's claim, so its later messages in the same batch are duplicates.
-    Across batches nothing is de-duplicated, as that would block retries.
+    One message per claimed case is accepted: its send ends the claim, so later ones in the same
+    batch are duplicates. Across batches nothing is de-duplicated, as that would block retries.
     """
     verdict = (
         F.when(F.isnull("raw_id") | (F.col("raw_id") == ""), "missing_id")
@@ -46,12 +45,6 @@ def triage(messages: DataFrame, cases: DataFrame) -> DataFrame:
         .when(F.col("seq") > F.col("first_seq"), "duplicate")
         .otherwise(ACCEPTED)
     )
-    judged = with_case_standing(messages, cases)
-    return judged.select(*messages.columns, "case_id", verdict.alias("verdict"))
-
-
-def save_verdicts(pending: Transaction, verdicts: DataFrame) -> DataFrame:
-    """Store judged messages, the accepted ones and the quarantine in folders of their own."""
+    judged = with_case_standing(messages, cases).withColumn("verdict", verdict)
     destination = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
-    routed = verdicts.withColumn("destination", destination)
-    return pending.append(TRIAGED_MESSAGES, routed, partition_by=["destination"])
+    return judged.select(*messages.columns, "case_id", "verdict", destination.alias("destination"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caserelay.sources.schemas import declared_schema
 from caserelay.sources.scratch import new_work_dir
 from caserelay.sources.store import Store
 from caserelay.sources.tables import ParquetSource, Source
@@ -23,7 +24,9 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """The stored version of a table if a job has written one, else the source's."""
-        return self.store.read(name) if name in self.store else self.source.read(name)
+        if name in self.store:
+            return self.store.read(name).select(declared_schema(name).fieldNames())
+        return self.source.read(name)
 
     def cases(self) -> DataFrame:
         """The cases with their current sync state."""
