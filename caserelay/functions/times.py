@@ -37,9 +37,9 @@ def millis_between(start: Column, end: Column) -> Column:
     return (seconds_between(start, end) * 1000).cast("bigint")
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    """Fractional hours from ``start`` to ``end``."""
-    return seconds_between(start, end).cast("double") / 3600
+def days_between(start: Column, end: Column) -> Column:
+    """Fractional days from ``start`` to ``end``."""
+    return seconds_between(start, end).cast("double") / 86_400
 
 
 def hour_number(moment: Column) -> Column:

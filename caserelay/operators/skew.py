@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A slice is the share of one key's rows that goes to one task.
 MIN_SLICE_ROWS_SETTING = "spark.caserelay.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 10_000
+DEFAULT_MIN_SLICE_ROWS = 1_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 40_000
 SAMPLED_ROWS_PER_SLICE = 20

@@ -62,9 +62,10 @@ def group_related_cases(cases: DataFrame, details: DataFrame) -> DataFrame:
 
 def shared_contact_edges(cases: DataFrame, details: DataFrame) -> DataFrame:
     """Link each case to the lowest case with the same phone, email or meter: a star, not pairs."""
+    digits = F.regexp_replace("phone", "[^0-9]", "")
     normalised = details.select(
         F.col("voc_master_id").alias("id"),
-        F.when(F.col("phone").rlike("[1-9]"), F.regexp_replace("phone", "[^0-9]", "")).alias("phone"),
+        F.when(F.col("phone").rlike("[1-9]"), digits).alias("phone"),
         F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("email"),
         "meter_number",
     )

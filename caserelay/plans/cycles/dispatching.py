@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caserelay.plans import SNAPSHOT_TIME
 from caserelay.sync.dispatcher import BATCH_SIZE, dispatch, read_outbox
-from caserelay.sync.state import STATE_COLUMNS, save_state, stored_states
+from caserelay.sync.state import save_state, stored_states
 from caserelay.sync.triage import parse_messages
 from caserelay.workspace import Workspace
 

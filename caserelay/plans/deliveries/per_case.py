@@ -4,6 +4,8 @@ Matching by time is done by putting both kinds of event on one timeline and carr
 one along. No pairs are formed, so a busy case costs only as much as its rows.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from caserelay.sync.attempt_log import distinct_attempts
 from caserelay.workspace import Workspace
 
 CASE = "voc_master_id"
+LAG_TARGET = timedelta(hours=1)
 
 
 def retry_episodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -92,6 +95,28 @@ def edit_lags(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def sync_freshness_daily(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    target: timedelta = LAG_TARGET,
+) -> DataFrame:
+    """Report per day how many edits reached the outside system on time, late or not at all."""
+    lag = F.col("delivered_at") - F.col("updated_at")
+    return (
+        sync_lag_per_change(spark, data_dir, work_dir)
+        .groupBy(F.col("updated_at").cast("date").alias("edit_day"))
+        .agg(
+            F.count("*").alias("edits"),
+            F.count_if(lag <= target).alias("on_time"),
+            F.count_if(lag > target).alias("late"),
+            F.count_if(lag.isNull()).alias("undelivered"),
+        )
+        .withColumn("on_time_share", F.col("on_time") / F.col("edits"))
+    )
+
+
 def note_at_send_time(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Reconstruct which history note was a case's latest when each logged attempt began."""
     table = Workspace(spark, data_dir, work_dir).table

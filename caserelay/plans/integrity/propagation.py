@@ -48,7 +48,8 @@ def delete_categories_restrict(
     is_retired = (F.col("kind") == "sub_issue") & ~F.col("is_active")
     retired = space.table("voc_categories").where(is_retired).select("id", "code")
     links = [link for link in FOREIGN_KEYS if link.column.endswith("_sub_issue_id")]
-    result = referential.propagate_delete(space.table, "voc_categories", retired.select("id"), links)
+    asked = retired.select("id")
+    result = referential.propagate_delete(space.table, "voc_categories", asked, links)
 
     blocked = F.col("outcome") == "blocked"
     report = _with_row_counts(

@@ -1,19 +1,18 @@
 """Bringing changes and approved requests into the stored cases."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.cases import CATEGORY_LEVELS
 from caserelay.functions.changes import DELETE, WRITES, is_dated
+from caserelay.functions.times import timestamp_literal
 from caserelay.operators.picking import latest_per_key
 from caserelay.operators.timeline import Timeline, count_before, first_after
 from caserelay.operators.updates import keyed_update
-from caserelay.sync.changes import (
-    LATEST_CHANGES,
-    VERSION_ORDER,
-    absorb_changes,
-    merge_changes,
-)
+from caserelay.plans import SNAPSHOT_TIME
+from caserelay.sync.changes import LATEST_CHANGES, VERSION_ORDER, absorb_changes, merge_changes
 from caserelay.sync.enrichment import with_mapping
 from caserelay.workspace import Workspace
 
@@ -113,3 +112,24 @@ def case_versions(changes: DataFrame) -> DataFrame:
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
     )
+
+
+def cases_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    moment: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Read every case in the change feed as it stood at a given moment.
+
+    This uses the stored version history if there is one, and otherwise the feed itself.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    if CASE_VERSIONS in space.store:
+        versions = space.store.read(CASE_VERSIONS)
+    else:
+        versions = case_versions(space.table("case_changes"))
+    then = timestamp_literal(moment)
+    is_valid = (F.col("valid_from") <= then) & (F.col("is_current") | (F.col("valid_to") > then))
+    return versions.where(is_valid).select("id", "version_no", "voc_no", "status", "valid_from")

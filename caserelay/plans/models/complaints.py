@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.cases import CATEGORY_LEVELS
-from caserelay.functions.times import hours_between
+from caserelay.functions.times import days_between
 from caserelay.operators.picking import first_per_key
 from caserelay.sources.scratch import materialize
 from caserelay.workspace import Workspace
@@ -53,14 +53,18 @@ def suggest_topics(cases: DataFrame, details: DataFrame) -> DataFrame:
     else:
         stages = [
             StringIndexer(inputCol="topic", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
+            HashingTF(
+                inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True
+            ),
             NaiveBayes(smoothing=WORD_SMOOTHING),
         ]
         model = Pipeline(stages=stages).fit(training)
         asked = model.transform(asked)
         topic = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
         confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-    return asked.select("id", "topic", topic.alias("suggested_topic"), confidence.alias("confidence"))
+    return asked.select(
+        "id", "topic", topic.alias("suggested_topic"), confidence.alias("confidence")
+    )
 
 
 def resolution_time_model(
@@ -77,7 +81,7 @@ def predict_durations(cases: DataFrame, details: DataFrame) -> DataFrame:
     Durations are skewed and the effects multiply. Undoing the logarithm gives about the median,
     which is the prediction with the least absolute error.
     """
-    days = hours_between(F.col("created_at"), F.col("completed_date")) / 24
+    days = days_between(F.col("created_at"), F.col("completed_date"))
     traits = {name: F.col(name) for name in (*CATEGORY_LEVELS, "severity_level")}
     traits["weekday"] = F.weekday(F.col("created_at").cast("date"))
     examples = materialize(

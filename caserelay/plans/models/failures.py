@@ -51,7 +51,8 @@ def predict_failures(attempts: DataFrame, training_end: datetime) -> DataFrame:
 
     (failure_share,) = training.agg(F.avg("label")).first()
     if failure_share in (None, 0.0, 1.0):
-        scored = later.withColumn("prediction", F.lit(0.5 if failure_share is None else failure_share))
+        constant = 0.5 if failure_share is None else failure_share
+        scored = later.withColumn("prediction", F.lit(constant))
     else:
         learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
         scored = learner.fit(training).transform(later)

@@ -11,7 +11,8 @@ from caserelay.workspace import Workspace
 def cases_per_detail(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List each case once per complaint record, and once if it has none."""
     table = Workspace(spark, data_dir, work_dir).table
-    return enrichment.once_per_detail(table("voc_master").select("id", "voc_no"), table("voc_detail"))
+    cases = table("voc_master").select("id", "voc_no")
+    return enrichment.once_per_detail(cases, table("voc_detail"))
 
 
 def mapped_cases(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

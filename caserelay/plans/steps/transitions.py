@@ -109,7 +109,9 @@ def updated_statuses(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def remaining_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def remaining_requests(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Preview the type change requests that are left once the feed's deletes have cascaded."""
     return delete_cases(Workspace(spark, data_dir, work_dir)).tables[REQUESTS]
 

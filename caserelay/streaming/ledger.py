@@ -22,7 +22,7 @@ def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def append_unseen(pending: Transaction, table: str, batch: DataFrame, *key: str) -> DataFrame:
-    """Append and return the rows whose ``key`` the table lacks, however long ago they first came."""
+    """Append and return the rows whose ``key`` the table lacks, so that repeats count once."""
     seen = pending.store.read_or_empty(table, batch.select(*key).schema)
     return pending.append(table, unseen(batch, seen))
 

@@ -64,7 +64,7 @@ def latest_notes(tracking: DataFrame, *values: str | Column) -> DataFrame:
 
 
 def with_latest_note(cases: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Add ``tracking_id``, ``detail`` and, in place of the case's own, the note's ``created_at``."""
+    """Add the note's ``tracking_id``, ``detail`` and ``created_at``, which replaces the case's."""
     return cases.drop("created_at").join(latest_notes(tracking, "detail"), "id", "left")
 
 

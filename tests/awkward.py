@@ -22,6 +22,7 @@ ANCHORS = (
 OFFSETS = (-3600, -900, -60, -0.001, 0, 0, 0.001, 10, 60, 60.001, 120, 900, 900.001, 3600)
 TEXTS = ("", " ", "a&b<c]]>d>", "ไฟดับ 🙂", 'say "x"\\\n', "\x01\x1f\x0b", "\\u001F", "%s {0}")
 STATUSES = ("OPEN", "OPEN", "CLOSED", "open", "", "WAITING")
+RUN_STATUSES = ("IN_PROGRESS", "COMPLETE", "COMPLETE", "ERROR", "e" * 21)
 NUMBER_STARTS = ("C", "C", "C", "C", "C24", "C_", "C77", 'C"ก&', "c", " C", "С", "🙂24", "R")
 
 
@@ -72,6 +73,7 @@ class _Draw(Random):
         }
 
     def case(self, n: int) -> dict:
+        main_case = self.one(None, uid(self.owner()), uid(n + 1), uid(n ^ 1))
         return rows.case(
             n,
             voc_no=self.number() if n else "C3",
@@ -79,10 +81,10 @@ class _Draw(Random):
             created_at=self.time(),
             updated_at=self.time(),
             is_deleted=self.one(True, False, None),
-            main_voc_master_id=self.one(None, uid(self.owner()), uid(n + 1), uid(n ^ 1)) if n else None,
+            main_voc_master_id=main_case if n else None,
             source_complaint_id=self.one(None, None, None, uid(self.owner())),
             run_date=self.maybe(self.time()),
-            run_status=self.maybe(self.one("IN_PROGRESS", "COMPLETE", "COMPLETE", "ERROR", "e" * 21)),
+            run_status=self.maybe(self.choice(RUN_STATUSES)),
             **self.path(),
         )
 
@@ -92,7 +94,7 @@ class _Draw(Random):
             n,
             self.owner(),
             phone=self.maybe(self.one(f"0{shared}", f"0-{shared}", "000", "-", "๑๒")),
-            email=self.maybe(self.one(f"é{shared}@x.test", f" É{shared}@X.test", " ", " A@x", "a@X")),
+            email=self.maybe(self.one(f"é{shared}@x", f" É{shared}@X", " ", " A@x", "a@X")),
             meter_number=self.maybe(self.one(f"0{shared}", "")),
             details=self.maybe(self.choice(TEXTS)),
             severity_level=self.maybe(self.randint(1, 5)),
@@ -121,7 +123,7 @@ class _Draw(Random):
     def request(self, n: int) -> dict:
         asked = self.path("new_{}_id", (0, 0, 1))
         asked |= {"new_request_type_id": "request_type-0", "new_topic_id": "topic-0"}
-        verdict = {"status": self.one("APPROVED", "REJECTED"), "approved_at": self.maybe(self.time())}
+        verdict = self.one({"status": "REJECTED"}, {}) | {"approved_at": self.maybe(self.time())}
         return rows.request(n, self.owner(), **self.path("current_{}_id"), **asked, **verdict)
 
     def change(self, n: int) -> dict:

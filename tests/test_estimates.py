@@ -59,7 +59,8 @@ def test_active_cases_are_within_five_percent_over_calendar_days(spark, tables):
 
 def test_a_heavy_value_is_found_even_if_it_comes_early_and_in_one_task(spark):
     number = F.col("id")
-    value = F.when(number < 100, "heavy").when(number < 199, "light").otherwise(number.cast("string"))
+    frequent = F.when(number < 100, "heavy").when(number < 199, "light")
+    value = F.coalesce(frequent, number.cast("string"))
     rows = spark.range(20_000, numPartitions=8).select(value.alias("key"))
     assert values(heavy_values(rows, ["key"], one_in=200)) == [("key", "heavy", 100)]
 

@@ -158,8 +158,9 @@ def test_findings_in_replies(evaluate):
 
 def test_times_ignore_the_daylight_saving_gap_of_the_session(evaluate):
     before, within = (times.timestamp_literal(datetime(2024, 3, 10, h, 30)) for h in (1, 2))
-    found = F.struct(times.hour_start(times.hour_number(within)), times.hours_between(before, within))
-    assert evaluate(found, [""]) == [(datetime(2024, 3, 10, 2), 1.0)]
+    hour = times.hour_start(times.hour_number(within))
+    found = F.struct(hour, times.millis_between(before, within))
+    assert evaluate(found, [""]) == [(datetime(2024, 3, 10, 2), 3_600_000)]
 
 
 def test_a_zoned_moment_is_taken_as_utc(evaluate):

@@ -20,7 +20,7 @@ def test_walks_end_where_stepping_one_link_at_a_time_does(spark, as_if_huge):
         return start, None, None, None
 
     walks = follow_links(spark.createDataFrame(links.items(), "id int, target int"))
-    assert values(walks, "id", "end", "before_end", "hops") == [walk(node) for node in sorted(links)]
+    assert values(walks, "id", "end", "before_end", "hops") == sorted(map(walk, links))
 
 
 def test_components_of_a_long_path_a_star_and_random_edges(spark):

@@ -48,8 +48,9 @@ def test_every_kind_of_default(spark):
         "day": Generated.NOW,
         "token": Generated.NEW_UUID,
     }
+    stored = spark.range(8)
     filled = fill_defaults(
-        rows, defaults, row_key="line", now=F.lit("today"), omitted="left_out", stored=spark.range(8)
+        rows, defaults, row_key="line", now=F.lit("today"), omitted="left_out", stored=stored
     )
     assert values(filled, "line", "id", "active", "day") == [
         (1, 8, True, "today"),

@@ -70,7 +70,7 @@ def test_a_stopped_merge_leaves_the_previous_cases(spark, tables, work_dir):
 def test_a_type_change_touches_only_its_case(spark, tables, work_dir):
     data = tables(
         voc_master=[claimed(1, **PATH), case(2, **PATH)],
-        voc_type_change_request=[request(1, 1, approved_at=at(9)), request(2, 7, approved_at=at(9))],
+        voc_type_change_request=[request(n, n, approved_at=at(9)) for n in (1, 7)],
     )
     case_updates.apply_type_changes(spark, data, work_dir)
     stored = Store(spark, work_dir).read("voc_master")

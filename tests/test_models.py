@@ -37,7 +37,8 @@ def test_an_attempt_sees_only_attempts_that_ended_before_it_began(spark, tables)
         attempt(4, 1, 11),
         attempt(5, 2, 9000, finished_at=at(8000), http_status=500),
     ]
-    signals = known_at_start(Workspace(spark, tables(delivery_attempts=log)).table("delivery_attempts"))
+    space = Workspace(spark, tables(delivery_attempts=log))
+    signals = known_at_start(space.table("delivery_attempts"))
     assert values(signals.where("first_try"), "attempt_id") == [1, 2, 3, 5]
     assert values(signals.where("last_failed"), "attempt_id") == [4]
     assert values(signals, "endpoint_risk") == [0.0] * 5

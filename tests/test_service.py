@@ -65,7 +65,7 @@ def test_other_modes_are_rejected(spark, tables):
         run_service("both", Workspace(spark, tables()))
 
 
-def test_each_claimed_case_is_sent_once_and_the_rest_is_set_aside(spark, tables, work_dir, endpoint):
+def test_claimed_cases_are_sent_once_and_the_rest_is_set_aside(spark, tables, work_dir, endpoint):
     messages = [message(seq, number) for seq, number in enumerate([2, 3, 3, 5, 4, 9])]
     messages += [message(6, 0, payload=None), message(7, 0, payload='{"vocMasterId":"x"}')]
     data = tables(voc_master=[claimed(2), claimed(3), claimed(5), case(4)], queue_messages=messages)
@@ -148,7 +148,8 @@ def test_a_released_case_of_another_prefix_stays_null(spark, tables, work_dir):
     recovery.restart_after_stop(spark, data, work_dir, now=at(60))
     space = Workspace(spark, data, work_dir)
     assert queued(space) == ["C1"]
-    assert values(space.cases(), "run_date", "run_status") == [(None, None), (at(60), "IN_PROGRESS")]
+    states = values(space.cases(), "run_date", "run_status")
+    assert states == [(None, None), (at(60), "IN_PROGRESS")]
 
 
 def test_logged_outcomes_are_applied_once(spark, tables, work_dir):

@@ -50,7 +50,8 @@ def largest_task(rows) -> int:
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, skewed, how):
     # The key's type differs on purpose, and every key comes twice.
     lookup = spark.range(200).select((F.col("id") % 100).cast("int").alias("key"), F.col("id") * 2)
-    assert values(lookup_join(skewed, lookup, ["key"], how)) == values(skewed.join(lookup, "key", how))
+    plain = skewed.join(lookup, "key", how)
+    assert values(lookup_join(skewed, lookup, ["key"], how)) == values(plain)
 
 
 def test_a_lookup_spreads_hot_and_null_keys(spark, as_if_huge, uncoalesced, skewed):

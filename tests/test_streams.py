@@ -76,7 +76,9 @@ def test_a_following_stream_retries_failures_while_nothing_arrives(spark, tables
     data = tables(voc_master=[case(3), case(5)])
     cadence = Cadence(follow=True, interval=timedelta(seconds=1))
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(sending.sync_stream, spark, data, sender=unpaced(endpoint), cadence=cadence)
+        job = pool.submit(
+            sending.sync_stream, spark, data, sender=unpaced(endpoint), cadence=cadence
+        )
         deadline = time.monotonic() + 120
         while len(list(endpoint.folder.glob("*.xml"))) < 4 and time.monotonic() < deadline:
             time.sleep(0.2)
