@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 # The wire format of the receiving system. Placeholders name the columns of a payload.
 ENVELOPE_TEMPLATE = """\
 <?xml version="1.0" encoding="utf-8"?>
-<soap:Envelope xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance" \
-xmlns:xsd="http://www.w3.org/2001/XMLSchema" \
-xmlns:soap="http://schemas.xmlsoap.org/soap/envelope/">
+<soap:Envelope xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance" xmlns:xsd="http://www.w3.org/2001/XMLSchema" xmlns:soap="http://schemas.xmlsoap.org/soap/envelope/">
   <soap:Body>
     <VocData>
       <VocNo>{voc_no}</VocNo>

@@ -100,13 +100,13 @@ def lookup_join(
     )
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows with other keys ahead of an aggregate, if that needs no shuffle.
+def narrow_to(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Drop rows with other keys ahead of an aggregate or a join, if that needs no shuffle.
 
-    With too many keys to broadcast, all rows stay: aggregating first and joining afterwards is
-    then both cheaper and immune to skew.
+    This keeps a small batch from shuffling a large table. With too many keys to broadcast, all
+    rows stay: aggregating first and joining afterwards is then cheaper, and immune to skew.
     """
-    if fits_broadcast(keys):
+    if keys is not None and fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return rows
 

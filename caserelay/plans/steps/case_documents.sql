@@ -24,9 +24,7 @@ texts AS (
     FROM sent_values
 )
 SELECT id, printf('<?xml version="1.0" encoding="utf-8"?>
-<soap:Envelope xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance"'
-|| ' xmlns:xsd="http://www.w3.org/2001/XMLSchema"'
-|| ' xmlns:soap="http://schemas.xmlsoap.org/soap/envelope/">
+<soap:Envelope xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance" xmlns:xsd="http://www.w3.org/2001/XMLSchema" xmlns:soap="http://schemas.xmlsoap.org/soap/envelope/">
   <soap:Body>
     <VocData>
       <VocNo>%s</VocNo>

@@ -124,7 +124,8 @@ def summary_incremental_refresh(
 def refresh_note_summary(store: Store, new_entries: DataFrame) -> DataFrame:
     """Upsert the summarised cases for which a new entry is later than the stored one."""
     with store.transaction() as pending:
-        held = store.read(NOTE_SUMMARY).select(
+        noted = new_entries.select(F.col("voc_master_id").alias("id"))
+        held = store.read(NOTE_SUMMARY, needed=noted).select(
             "id", "voc_no", F.struct("created_at", "tracking_id").alias("held")
         )
         # A case without a note holds a struct of nulls, which sorts before every entry.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caserelay.operators.picking import latest_per_key
+from caserelay.operators.skew import narrow_to
 from caserelay.sources.files import SharedFolder
 from caserelay.sources.tables import empty_table
 
@@ -57,15 +58,17 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of a table."""
-        return self._read_table(name, self._tables[name])
+    def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table; if few keys are ``needed``, perhaps only theirs."""
+        return self._read_table(name, self._tables[name], needed)
 
-    def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
+    def read_or_empty(
+        self, name: str, schema: StructType | str, needed: DataFrame | None = None
+    ) -> DataFrame:
         """The given columns of a table that may not have been written yet."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if name in self:
-            return self.read(name).select(fields.fieldNames())
+            return self.read(name, needed).select(fields.fieldNames())
         return empty_table(self.spark, fields)
 
     def folders(self, name: str) -> list[str]:
@@ -142,11 +145,11 @@ class Store:
         writer.parquet(self._folder(name, part))
         return part
 
-    def _read_table(self, name: str, table: _Table) -> DataFrame:
-        rows = self._read_parts(name, table)
+    def _read_table(self, name: str, table: _Table, needed: DataFrame | None) -> DataFrame:
+        rows = self._read_parts(name, table, needed)
         return rows.where(~F.col(REMOVED)).drop(REMOVED) if table.key else rows
 
-    def _read_parts(self, name: str, table: _Table) -> DataFrame:
+    def _read_parts(self, name: str, table: _Table, needed: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         columns = schema.fieldNames()
         rows = (
@@ -154,6 +157,7 @@ class Store:
             .option("basePath", f"{self.root}/{name}")
             .parquet(*(self._folder(name, part) for part in table.parts))
         )
+        rows = narrow_to(rows, needed)
         if table.key and len(table.parts) > 1:
             commit_order = F.array_position(F.lit(list(table.parts)), F.col(PART))
             rows = latest_per_key(rows.withColumn(PART, commit_order), table.key, [PART])
@@ -172,9 +176,9 @@ class Transaction:
         self.writes: list[tuple[str, _Table, bool]] = []
         self.marks: dict[str, int | str] = {}
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
         """A table as it will be once this transaction is committed."""
-        return self.store._read_table(name, self.store._tables_after(self)[name])
+        return self.store._read_table(name, self.store._tables_after(self)[name], needed)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0

@@ -49,8 +49,9 @@ def land_changes(pending: Transaction, changes: DataFrame) -> None:
     fresh = unseen(changes, landing_register(pending.store).select("change_id")).withColumns(
         {"received_day": F.col("received_at").cast("date"), "reason": defect()}
     )
-    usable = fresh.where(F.isnull("reason")).drop("reason").hint("rebalance", "received_day")
-    pending.append(LANDED_CHANGES, usable, partition_by=["received_day"])
+    usable = fresh.where(F.isnull("reason")).drop("reason")
+    by_day = usable.repartitionByRange("received_day", "change_id")
+    pending.append(LANDED_CHANGES, by_day, partition_by=["received_day"])
     pending.append(QUARANTINED_CHANGES, fresh.where(F.isnotnull("reason")))
 
 
@@ -72,7 +73,8 @@ def missed_edit_stream(
     def raise_alerts(pending: Transaction, changes: DataFrame) -> None:
         raised = space.store.read_or_empty(MISSED_EDITS, "change_id bigint")
         edits = changes.where(is_dated()).select("change_id", "id", "updated_at", "received_at")
-        pending.append(MISSED_EDITS, hidden_edits(unseen(edits, raised), space.cases()))
+        cases = space.cases(needed=edits.select("id"))
+        pending.append(MISSED_EDITS, hidden_edits(unseen(edits, raised), cases))
 
     changes = open_feed(space, "case_changes", cadence)
     run_stream(space.store, "missed_edits", changes, raise_alerts, cadence)

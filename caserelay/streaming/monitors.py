@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.attempts import is_accepted, is_finished
 from caserelay.functions.times import hour_number, hour_start, period_number
+from caserelay.operators.skew import narrow_to
 from caserelay.sources.store import Transaction
 from caserelay.streaming.ledger import add_to_totals, append_unseen, within_span
 from caserelay.streaming.runner import CATCH_UP, Cadence, open_feed, run_stream
@@ -54,14 +55,14 @@ def queue_intake_stream(
 
 def count_intake(pending: Transaction, messages: DataFrame, cases: DataFrame) -> None:
     """Add a batch to the hourly figures. A case counts in an hour when it is first named there."""
+    parsed = parse_messages(messages)
     stored = cases.select(F.col("id").alias("case_id"), F.lit(True).alias("stored"))
     kind = F.when(F.isnull("case_id"), "unusable").when(F.col("stored"), "known")
     named = pending.replace(
         INTAKE_BATCH,
-        parse_messages(messages)
-        .groupBy(hour_number(F.col("enqueued_at")).alias("hour"), "case_id")
+        parsed.groupBy(hour_number(F.col("enqueued_at")).alias("hour"), "case_id")
         .count()
-        .join(stored, "case_id", "left")
+        .join(narrow_to(stored, parsed.select("case_id")), "case_id", "left")
         .select("hour", "case_id", kind.otherwise("ghosts").alias("kind"), "count"),
     )
     known = named.where(F.col("kind") == "known").select("hour", "case_id")

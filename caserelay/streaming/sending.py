@@ -1,5 +1,6 @@
 """The streams that post documents. Without a sender they rehearse against a stand-in."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.cases import CATEGORY_LEVELS, has_prefix, is_out_of_date
 from caserelay.functions.times import timestamp_literal
 from caserelay.operators.picking import latest_per_key
+from caserelay.operators.skew import narrow_to
 from caserelay.sources.store import Transaction
 from caserelay.streaming.runner import CATCH_UP, Cadence, open_feed, run_stream
 from caserelay.sync.changes import LATEST_CHANGES, absorb_changes, merge_changes
@@ -36,7 +38,7 @@ def sync_stream(
 ) -> DataFrame:
     """Keep the outside system up to date from the change feed; show each case as last sent."""
     space = Workspace(spark, data_dir, work_dir)
-    apply = partial(sync_batch, space, sender=sender or unpaced(AcceptingEndpoint()))
+    apply = ChangeSync(space, sender or unpaced(AcceptingEndpoint()))
     changes = open_feed(space, "case_changes", cadence)
     run_stream(space.store, "sync", changes, apply, cadence, when_idle=True)
 
@@ -48,32 +50,50 @@ def sync_stream(
     return latest_per_key(sent, ["id"], ["store_version"]).drop("store_version").join(synced, "id")
 
 
-def sync_batch(space: Workspace, pending: Transaction, changes: DataFrame, sender: Sender) -> None:
-    """Merge a batch of changes, then send every case that is due, changed or not.
+@dataclass
+class ChangeSync:
+    """Merges each batch of changes and sends the cases that are then due.
 
-    A late change is dated before the last send, so ``run_date`` alone would hide it. A case that
-    was sent from this store therefore goes again whenever a new version of it wins.
+    The first batch of a run looks at all cases. After that a case can be due only if it has just
+    changed or was due in the batch before, so a small batch shuffles none of the large tables.
     """
-    newer = absorb_changes(pending, changes)
-    sent_before = stored_states(space.store)
-    replacing = newer.join(sent_before, "id", "left_semi").select(
-        "id", F.col("change_id").alias("new_change_id")
-    )
-    due = (
-        _current_cases(space, pending.read(LATEST_CHANGES))
-        .join(replacing, "id", "left")
-        .where(has_prefix() & (is_out_of_date() | (F.col("change_id") == F.col("new_change_id"))))
-        .select("id", "voc_no", "status", *CATEGORY_LEVELS, "updated_at")
-        .withColumn("run_date", timestamp_literal(sender.clock.now()))
-    )
-    claimed = pending.replace(DUE_CASES, due)
-    outgoing = payloads_for(space, claimed, claimed.select("id"))
-    send(pending, outgoing, sender, stamp=F.greatest("finished_at", "updated_at"))
 
+    space: Workspace
+    sender: Sender
+    last_due: DataFrame | None = None
+
+    def __call__(self, pending: Transaction, changes: DataFrame) -> None:
+        newer = absorb_changes(pending, changes)
+        due = self._due_after(pending, newer).select(
+            "id", "voc_no", "status", *CATEGORY_LEVELS, "updated_at"
+        )
+        claim_time = timestamp_literal(self.sender.clock.now())
+        claimed = pending.replace(DUE_CASES, due.withColumn("run_date", claim_time))
+        self.last_due = claimed.select("id")
+        outgoing = payloads_for(self.space, claimed, self.last_due)
+        send(pending, outgoing, self.sender, stamp=F.greatest("finished_at", "updated_at"))
+
+    def _due_after(self, pending: Transaction, newer: DataFrame) -> DataFrame:
+        """The due cases, and those sent from this store of which a ``newer`` version has won.
 
-def _current_cases(space: Workspace, latest_changes: DataFrame) -> DataFrame:
-    merged = merge_changes(space.table("voc_master"), latest_changes)
-    return with_stored_state(merged, space.store)
+        The latter are needed because a late change is dated before the last send.
+        """
+        needed = None if self.last_due is None else newer.select("id").union(self.last_due)
+        sent_before = stored_states(self.space.store, needed)
+        replacing = newer.join(sent_before, "id", "left_semi").select(
+            "id", F.col("change_id").alias("new_change_id")
+        )
+        is_replaced = F.col("change_id") == F.col("new_change_id")
+        current = _current_cases(self.space, pending.read(LATEST_CHANGES, needed), needed)
+        cases = current.join(replacing, "id", "left")
+        return cases.where(has_prefix() & (is_out_of_date() | is_replaced))
+
+
+def _current_cases(
+    space: Workspace, latest_changes: DataFrame, needed: DataFrame | None = None
+) -> DataFrame:
+    merged = merge_changes(narrow_to(space.table("voc_master"), needed), latest_changes)
+    return with_stored_state(merged, space.store, needed)
 
 
 def worker_stream(

@@ -47,7 +47,8 @@ def absorb_changes(pending: Transaction, changes: DataFrame) -> DataFrame:
 
     arrived = latest_changes(changes)
     version = F.struct(*VERSION_ORDER)
-    held = store.read_or_empty(LATEST_CHANGES, arrived.schema).select("id", version.alias("held"))
+    earlier = store.read_or_empty(LATEST_CHANGES, arrived.schema, needed=changes.select("id"))
+    held = earlier.select("id", version.alias("held"))
     newer = arrived.join(held, "id", "left").where(F.isnull("held") | (version > F.col("held")))
     return pending.upsert(LATEST_CHANGES, newer.drop("held"), ["id"])
 

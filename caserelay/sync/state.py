@@ -17,6 +17,7 @@ from caserelay.sources.store import Store, Transaction
 
 SYNC_STATE = "sync_state"
 STATE_COLUMNS = ("id", "run_date", "run_status")
+STATE_SCHEMA = "id string, run_date timestamp_ntz, run_status string"
 
 
 def claims(cases: DataFrame, now: datetime) -> DataFrame:
@@ -39,9 +40,9 @@ def save_state(pending: Transaction, states: DataFrame, all_cases: bool = False)
     return pending.upsert(SYNC_STATE, states.select(*STATE_COLUMNS), ["id"], whole_table=all_cases)
 
 
-def stored_states(store: Store) -> DataFrame:
+def stored_states(store: Store, needed: DataFrame | None = None) -> DataFrame:
     """The last state of every case that has been touched in ``store``."""
-    return store.read_or_empty(SYNC_STATE, "id string, run_date timestamp_ntz, run_status string")
+    return store.read_or_empty(SYNC_STATE, STATE_SCHEMA, needed)
 
 
 def with_state(cases: DataFrame, states: DataFrame) -> DataFrame:
@@ -49,9 +50,9 @@ def with_state(cases: DataFrame, states: DataFrame) -> DataFrame:
     return keyed_update(cases, states, "id").table
 
 
-def with_stored_state(cases: DataFrame, store: Store) -> DataFrame:
-    """The cases with the last state that was committed to ``store``."""
-    return with_state(cases, store.read(SYNC_STATE)) if SYNC_STATE in store else cases
+def with_stored_state(cases: DataFrame, store: Store, needed: DataFrame | None = None) -> DataFrame:
+    """The cases with their last committed state. ``needed``, if given, holds all their ids."""
+    return with_state(cases, stored_states(store, needed)) if SYNC_STATE in store else cases
 
 
 def _state(rows: DataFrame, run_date: Column, run_status: Column) -> DataFrame:

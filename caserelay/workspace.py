@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caserelay.operators.skew import narrow_to
 from caserelay.sources.schemas import declared_schema
 from caserelay.sources.scratch import new_work_dir
 from caserelay.sources.store import Store
@@ -28,6 +29,9 @@ class Workspace:
             return self.store.read(name).select(declared_schema(name).fieldNames())
         return self.source.read(name)
 
-    def cases(self) -> DataFrame:
-        """The cases with their current sync state."""
-        return with_stored_state(self.table("voc_master"), self.store)
+    def cases(self, needed: DataFrame | None = None) -> DataFrame:
+        """The cases with their current sync state.
+
+        If only a few ids are ``needed``, the other cases are dropped before any shuffle.
+        """
+        return with_stored_state(narrow_to(self.table("voc_master"), needed), self.store, needed)

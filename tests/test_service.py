@@ -60,6 +60,16 @@ def test_cases_that_always_fail_starve_a_limited_batch_only(spark, tables, endpo
     assert endpoint.received() == ["C5", "C5", "C5", "C8"]
 
 
+def test_a_rehearsal_cannot_complete_the_cases_of_a_live_store(spark, tables, work_dir, endpoint):
+    data = tables(voc_master=[case(5)])
+    space = Workspace(spark, data, work_dir)
+    dispatch(space, at(60))
+    work_off_outbox(space, unpaced(endpoint))
+    with pytest.raises(ValueError, match="holds live sends"):
+        delivering.redeliver_until_settled(spark, data, work_dir)
+    assert values(Workspace(spark, data, work_dir).cases(), "run_status") == ["ERROR"]
+
+
 def test_other_modes_are_rejected(spark, tables):
     with pytest.raises(ValueError, match="mode"):
         run_service("both", Workspace(spark, tables()))

@@ -57,6 +57,17 @@ def test_upserts_overwrite_with_nulls_remove_and_restore(spark, store):
     assert values(store.read("a")) == [(1, None), (3, "back"), (4, "x")]
 
 
+def test_needed_keys_are_picked_out_before_versions_are_compared(spark, store, capsys):
+    with store.transaction() as pending:
+        pending.upsert("a", pairs(spark, (0, "old"), (1, "old")), ["id"])
+        pending.upsert("a", pairs(spark, (0, "new")), ["id"])
+    rows = store.read("a", needed=spark.range(1))
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert values(rows) == [(0, "new")]
+
+
 def test_small_parts_are_merged_without_changing_the_rows(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
     for number in range(7):
