@@ -70,14 +70,13 @@ def missed_edit_stream(
     """Raise one alert for each late edit that its case's ``run_date`` hides from the dispatcher."""
     space = Workspace(spark, data_dir, work_dir)
 
-    def raise_alerts(pending: Transaction, changes: DataFrame) -> None:
+    def raise_alerts(pending: Transaction, edits: DataFrame) -> None:
         raised = space.store.read_or_empty(MISSED_EDITS, "change_id bigint")
-        edits = changes.where(is_dated()).select("change_id", "id", "updated_at", "received_at")
         cases = space.cases(needed=edits.select("id"))
         pending.append(MISSED_EDITS, hidden_edits(unseen(edits, raised), cases))
 
-    changes = open_feed(space, "case_changes", cadence)
-    run_stream(space.store, "missed_edits", changes, raise_alerts, cadence)
+    feed = _edit_feed(space, cadence, "received_at")
+    run_stream(space.store, "missed_edits", feed, raise_alerts, cadence)
     return space.store.read_or_empty(MISSED_EDITS, MISSED_EDIT_SCHEMA)
 
 
@@ -96,14 +95,13 @@ def edit_bursts_stream(
 ) -> DataFrame:
     """Collapse each case's rapid edits into bursts, for which one send is enough."""
     space = Workspace(spark, data_dir, work_dir)
-    changes = open_feed(space, "case_changes", cadence)
-    run_stream(space.store, "edit_bursts", changes, update_bursts, cadence)
+    feed = _edit_feed(space, cadence, "status")
+    run_stream(space.store, "edit_bursts", feed, update_bursts, cadence)
     return space.store.read_or_empty(BURSTS, BURST_SCHEMA)
 
 
-def update_bursts(pending: Transaction, changes: DataFrame) -> None:
+def update_bursts(pending: Transaction, edits: DataFrame) -> None:
     """Merge new edits with the stored bursts that they can reach; a late one may join two."""
-    edits = changes.where(is_dated()).select("change_id", "id", "updated_at", "status")
     fresh = append_unseen(pending, BURST_EDITS, edits, "change_id")
     (earliest,) = fresh.agg(F.min("updated_at")).first()
     if earliest is None:
@@ -137,3 +135,8 @@ def join_bursts(stored: DataFrame, arrived: DataFrame, max_gap: timedelta) -> Da
         .agg(F.min("burst_start").alias("burst_start"), F.sum("edits").alias("edits"), last)
         .select("id", "burst_start", "edits", "last.*")
     )
+
+
+def _edit_feed(space: Workspace, cadence: Cadence, *columns: str) -> DataFrame:
+    edits = open_feed(space, "case_changes", cadence).where(is_dated())
+    return edits.select("change_id", "id", "updated_at", *columns)

@@ -83,16 +83,14 @@ def failure_alert_stream(
 ) -> DataFrame:
     """Alert on sliding quarter-hours in which most deliveries fail."""
     space = Workspace(spark, data_dir, work_dir)
-    attempts = open_feed(space, "delivery_attempts", cadence)
-    run_stream(space.store, "failure_alerts", attempts, update_alerts, cadence)
+    attempts = open_feed(space, "delivery_attempts", cadence).where(is_finished())
+    finished = attempts.select("attempt_id", "finished_at", (~is_accepted()).alias("failed"))
+    run_stream(space.store, "failure_alerts", finished, update_alerts, cadence)
     return space.store.read_or_empty(FAILURE_ALERTS, ALERT_SCHEMA)
 
 
-def update_alerts(pending: Transaction, attempts: DataFrame) -> None:
+def update_alerts(pending: Transaction, finished: DataFrame) -> None:
     """Count new attempts in their own windows, however late, and raise or withdraw alerts."""
-    finished = attempts.where(is_finished()).select(
-        "attempt_id", "finished_at", (~is_accepted()).alias("failed")
-    )
     fresh = append_unseen(pending, COUNTED_ATTEMPTS, finished, "attempt_id")
     length, slide = (f"{span.total_seconds():.0f} seconds" for span in (ALERT_WINDOW, ALERT_SLIDE))
     counts = fresh.groupBy(F.window("finished_at", length, slide).start.alias("window_start")).agg(

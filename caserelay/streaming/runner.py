@@ -84,6 +84,7 @@ def run_stream(
 
     After a stop Spark offers the last batch again; it is skipped if it had been committed. With
     ``when_idle``, an interval or a whole run without new rows is applied as an empty batch.
+    Filters and column lists within ``apply`` do not reach the files, so put them on ``stream``.
     """
     last_batch = f"{job}.last_batch"
     turn, had_rows = Lock(), Event()

@@ -65,8 +65,9 @@ def test_a_rehearsal_cannot_complete_the_cases_of_a_live_store(spark, tables, wo
     space = Workspace(spark, data, work_dir)
     dispatch(space, at(60))
     work_off_outbox(space, unpaced(endpoint))
-    with pytest.raises(ValueError, match="holds live sends"):
-        delivering.redeliver_until_settled(spark, data, work_dir)
+    for rehearsal in (delivering.sync_cycle, delivering.redeliver_until_settled):
+        with pytest.raises(ValueError, match="holds live sends"):
+            rehearsal(spark, data, work_dir)
     assert values(Workspace(spark, data, work_dir).cases(), "run_status") == ["ERROR"]
 
 
