@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A message as the dispatcher writes it, with nothing in it that JSON would have to unescape.
+_HEAD, _MIDDLE, _TAIL = '{"vocMasterId":"', '","vocNo":"', '"}'
+_ID_LENGTH = 36
+_PLAIN_CHARACTER = r'[^"\\\x00-\x1F]'
+_PLAIN_MESSAGE = (
+    rf"\A\Q{_HEAD}\E{_PLAIN_CHARACTER}{{{_ID_LENGTH}}}"
+    rf"\Q{_MIDDLE}\E{_PLAIN_CHARACTER}*+\Q{_TAIL}\E\z"
+)
+
 # Control characters whose JSON escape holds a hexadecimal letter.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))
 
@@ -39,9 +48,17 @@ def job_run_message(job_id: Column) -> Column:
 def case_message_fields(payload: Column) -> Column:
     """The top-level ``vocMasterId`` and ``vocNo``; null unless the payload is one JSON object.
 
-    Spark's parser ignores whatever follows the first value, so the payload is parsed as the
-    first of exactly two array elements.
+    Nearly all messages are the dispatcher's own. Their fields are cut out without a JSON parser.
     """
+    plain = F.struct(
+        F.substring(payload, len(_HEAD) + 1, _ID_LENGTH).alias("vocMasterId"),
+        F.substring_index(F.substring_index(payload, '"', -2), '"', 1).alias("vocNo"),
+    )
+    return F.when(payload.rlike(_PLAIN_MESSAGE), plain).otherwise(_parsed_fields(payload))
+
+
+def _parsed_fields(payload: Column) -> Column:
+    """Spark ignores whatever follows a JSON value, so this parses the first of exactly two."""
     pair = F.from_json(
         F.concat(F.lit("["), payload, F.lit(",null]")),
         "array<struct<vocMasterId: string, vocNo: string>>",

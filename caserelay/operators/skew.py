@@ -4,6 +4,7 @@ A bounded sample tells which keys are too large for one task. It only decides ho
 divided: every row is processed, and results are the same whatever the sample holds.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -87,12 +88,11 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(key), how)
 
-    salts = max(hot.values())
     types = dict(rows.dtypes)
-    is_hot = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)).isin(list(hot))
+    salts = _salt_count(F.xxhash64(*(F.col(name).try_cast(types[name]) for name in key)), hot)
     # The salt depends on the row's content alone, so a retried task repeats its choice.
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salt = F.when(salts > 1, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+    every_salt = F.sequence(F.lit(0), salts - 1)
     return (
         rows.withColumn("_salt", salt)
         .join(lookup.withColumn("_salt", F.explode(every_salt)), [*key, "_salt"], how)
@@ -120,5 +120,14 @@ def repeat_rows(rows: DataFrame, copies: Column, spread: bool) -> DataFrame:
     return chunks.withColumn("_left", F.explode(_count_down(in_chunk, 1))).drop("_left")
 
 
+def _salt_count(key_hash: Column, hot: dict[int, int]) -> Column:
+    """A key's slices, rounded up to a power of two so that a few set lookups serve all keys."""
+    tiers = defaultdict(list)
+    for hashed, slices in hot.items():
+        tiers[2 ** (slices - 1).bit_length()].append(hashed)
+    counts = (F.when(key_hash.isin(hashes), salts) for salts, hashes in tiers.items())
+    return F.coalesce(*counts, F.lit(1))
+
+
 def _count_down(start: Column, step: int) -> Column:
     return F.sequence(F.greatest(start, F.lit(1)), F.lit(1), F.lit(-step))

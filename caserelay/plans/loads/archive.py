@@ -39,9 +39,7 @@ def archive_through(store: Store, entries: DataFrame, run_end: datetime) -> None
     with store.transaction() as pending:
         if run_end.isoformat() > store.mark(LOADED_THROUGH, ""):
             in_run = F.col("updated_at") <= timestamp_literal(run_end)
-            # Ranges gather each day into few files, yet split a day that is too large.
-            run = _not_loaded(store, entries).where(in_run).repartitionByRange("entry_day", "id")
-            pending.append(ARCHIVE, run, partition_by=["entry_day"])
+            pending.append_by_day(ARCHIVE, _not_loaded(store, entries).where(in_run), "entry_day")
             pending.mark(LOADED_THROUGH, run_end.isoformat())
 
 

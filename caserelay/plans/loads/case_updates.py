@@ -12,8 +12,15 @@ from caserelay.operators.picking import latest_per_key
 from caserelay.operators.timeline import Timeline, count_before, first_after
 from caserelay.operators.updates import keyed_update
 from caserelay.plans import SNAPSHOT_TIME
-from caserelay.sync.changes import LATEST_CHANGES, VERSION_ORDER, absorb_changes, merge_changes
+from caserelay.sync.changes import (
+    VERSION_ORDER,
+    current_versions,
+    merge_changes,
+    quarantine_unusable,
+    save_versions,
+)
 from caserelay.sync.enrichment import with_mapping
+from caserelay.sync.state import with_stored_state
 from caserelay.workspace import Workspace
 
 APPLIED_TYPE_CHANGES = "applied_type_changes"
@@ -30,9 +37,10 @@ def case_changes_merge(
     """
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
-        absorb_changes(pending, space.table("case_changes"))
-        merged = merge_changes(space.cases(), pending.read(LATEST_CHANGES))
-        stored = pending.replace("voc_master", merged)
+        changes = space.table("case_changes")
+        quarantine_unusable(pending, changes)
+        versions = with_stored_state(current_versions(space), space.store)
+        stored = save_versions(pending, merge_changes(versions, changes), all_cases=True)
     return stored.select(
         "id",
         "voc_no",

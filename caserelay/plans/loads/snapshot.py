@@ -19,7 +19,7 @@ def snapshot_load(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     for name in CASE_TABLES:
         source.verify(name)
     with Workspace(spark, source, work_dir).store.transaction() as pending:
-        copies = {name: pending.replace(name, source.read(name)) for name in CASE_TABLES}
+        copies = pending.replace_all({name: source.read(name) for name in CASE_TABLES})
     return reduce(DataFrame.union, (describe_columns(name, rows) for name, rows in copies.items()))
 
 

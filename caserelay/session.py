@@ -1,8 +1,10 @@
 """Spark session set-up."""
 
 import sys
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -29,3 +31,10 @@ def build_session(
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions at once, so that one's last tasks leave no executor idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

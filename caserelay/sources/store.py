@@ -8,17 +8,18 @@ overwritten or deleted.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caserelay.operators.picking import latest_per_key
-from caserelay.operators.skew import narrow_to
+from caserelay.operators.skew import fits_broadcast, narrow_to
+from caserelay.session import side_by_side
 from caserelay.sources.files import SharedFolder
 from caserelay.sources.tables import empty_table
 
@@ -29,6 +30,10 @@ REMOVED = "_removed"
 MERGE_FAN_IN = 16
 
 
+class WriteConflict(RuntimeError):
+    """Committing would undo what another job has committed meanwhile. Run the job again."""
+
+
 @dataclass(frozen=True)
 class _Table:
     """A table's entry in the manifest. ``parts`` maps folders, oldest first, to writes held."""
@@ -43,7 +48,8 @@ class Store:
     """The tables and progress marks under one folder.
 
     Jobs with different duties, such as a dispatcher and a worker, may share a store if its file
-    system renames atomically and refuses to overwrite. The later commit then wins, key by key.
+    system renames atomically and refuses to overwrite. The later upsert then wins, key by key.
+    Replacing a table or moving a mark that has changed meanwhile is a :class:`WriteConflict`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -62,6 +68,10 @@ class Store:
         """The committed rows of a table; if few keys are ``needed``, perhaps only theirs."""
         return self._read_table(name, self._tables[name], needed)
 
+    def read_with_removed(self, name: str, needed: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but a removed key shows the row that removed it."""
+        return self._read_parts(name, self._tables[name], needed).drop(REMOVED)
+
     def read_or_empty(
         self, name: str, schema: StructType | str, needed: DataFrame | None = None
     ) -> DataFrame:
@@ -105,6 +115,8 @@ class Store:
             self._marks = manifest["marks"]
 
     def _try_commit(self, pending: "Transaction") -> bool:
+        if overtaken := pending.overtaken():
+            raise WriteConflict(f"another job has changed {', '.join(overtaken)} in {self.root}")
         tables = {
             name: self._merge_small_parts(name, table)
             for name, table in self._tables_after(pending).items()
@@ -147,34 +159,35 @@ class Store:
 
     def _read_table(self, name: str, table: _Table, needed: DataFrame | None) -> DataFrame:
         rows = self._read_parts(name, table, needed)
-        return rows.where(~F.col(REMOVED)).drop(REMOVED) if table.key else rows
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED) if table.key else rows
 
     def _read_parts(self, name: str, table: _Table, needed: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        columns = schema.fieldNames()
-        rows = (
-            self.spark.read.schema(schema.add(PART, "string"))
-            .option("basePath", f"{self.root}/{name}")
-            .parquet(*(self._folder(name, part) for part in table.parts))
-        )
-        rows = narrow_to(rows, needed)
-        if table.key and len(table.parts) > 1:
-            commit_order = F.array_position(F.lit(list(table.parts)), F.col(PART))
-            rows = latest_per_key(rows.withColumn(PART, commit_order), table.key, [PART])
-        return rows.select(columns)
+        schema = StructType.fromJson(table.schema).add(PART, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+
+        def scan(parts: list[str]) -> DataFrame:
+            return narrow_to(reader.parquet(*(self._folder(name, part) for part in parts)), needed)
+
+        parts = list(table.parts)
+        if table.key and len(parts) > 1:
+            rows = _newest_per_key(scan(parts[:1]), scan(parts[1:]), table.key, parts)
+        else:
+            rows = scan(parts)
+        return rows.select(schema.fieldNames()[:-1])
 
 
 class Transaction:
     """Writes that become visible together.
 
-    Each method writes at once and returns the written rows, read back from storage. Later steps
-    can build on them without repeating the work, or the side effects, that produced them.
+    Every write happens at once. The rows that it returns are read back from storage, so later
+    steps can build on them without repeating the work, or the side effects, that produced them.
     """
 
     def __init__(self, store: Store):
         self.store = store
         self.writes: list[tuple[str, _Table, bool]] = []
         self.marks: dict[str, int | str] = {}
+        self._tables_before, self._marks_before = store._tables, store._marks
 
     def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
         """A table as it will be once this transaction is committed."""
@@ -184,12 +197,23 @@ class Transaction:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0
     ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, (), partition_by, replaces=True, rows_per_file=rows_per_file)
+        return self._write(
+            name, rows, partition_by=partition_by, replaces=True, rows_per_file=rows_per_file
+        )
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables, writing them at the same time."""
+        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.store.spark, writes)))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table."""
         return self._write(name, rows, partition_by=partition_by)
 
+    def append_by_day(self, name: str, rows: DataFrame, day: str) -> None:
+        """Add ``rows`` in one folder per ``day``. A large day is shared out over many tasks."""
+        self._add_part(name, rows.hint("rebalance", day), partition_by=[day])
+
     def upsert(
         self,
         name: str,
@@ -211,7 +235,19 @@ class Transaction:
         """Record progress that holds exactly when this transaction's writes do."""
         self.marks[name] = value
 
-    def _write(
+    def overtaken(self) -> list[str]:
+        """The tables replaced and the marks set here that others have changed since the start."""
+        tables, marks = self.store._tables, self.store._marks
+        replaced = (name for name, _, replaces in self.writes if replaces)
+        return [
+            *(name for name in replaced if tables.get(name) != self._tables_before.get(name)),
+            *(name for name in self.marks if marks.get(name) != self._marks_before.get(name)),
+        ]
+
+    def _write(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+        return self.store._read_parts(name, self._add_part(name, rows, **layout))
+
+    def _add_part(
         self,
         name: str,
         rows: DataFrame,
@@ -219,11 +255,27 @@ class Transaction:
         partition_by: Sequence[str] = (),
         replaces: bool = False,
         rows_per_file: int = 0,
-    ) -> DataFrame:
+    ) -> _Table:
         part = self.store._write_part(name, rows, partition_by, rows_per_file)
         written = _Table(rows.schema.jsonValue(), list(key), list(partition_by), {part: 1})
         self.writes.append((name, written, replaces))
-        return self.store._read_parts(name, written)
+        return written
+
+
+def _newest_per_key(
+    first: DataFrame, later: DataFrame, key: list[str], parts: list[str]
+) -> DataFrame:
+    """Each key's row from the last of ``parts`` that has one.
+
+    A large ``first`` part with few ``later`` rows is the usual case, and is not shuffled at all.
+    """
+    recency = F.array_position(F.lit(parts), F.col(PART))
+    newest = [F.max_by(name, recency).alias(name) for name in first.columns if name not in key]
+    overwritten = later.select(key)
+    if fits_broadcast(first) or not fits_broadcast(overwritten):
+        return first.unionByName(later).groupBy(key).agg(*newest)
+    untouched = first.join(F.broadcast(overwritten), key, "left_anti")
+    return untouched.unionByName(later.groupBy(key).agg(*newest))
 
 
 def _manifest_name(version: int) -> str:

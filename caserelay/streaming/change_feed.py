@@ -2,18 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caserelay.functions.cases import COMPLETE, has_prefix
 from caserelay.functions.changes import defect, is_dated
-from caserelay.functions.times import timestamp_literal
-from caserelay.operators.picking import latest_per_key
+from caserelay.functions.times import period_number, timestamp_literal
 from caserelay.operators.skew import lookup_join
-from caserelay.operators.timeline import Timeline, count_before, max_before
 from caserelay.sources.store import Store, Transaction
 from caserelay.streaming.ledger import append_unseen, unseen
-from caserelay.streaming.runner import CATCH_UP, Cadence, open_feed, run_stream
+from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.sync.dispatcher import TICK_INTERVAL
 from caserelay.workspace import Workspace
 
@@ -39,20 +37,21 @@ def change_landing_stream(
 ) -> DataFrame:
     """Land the at-least-once change feed exactly once: usable rows by day, bad ones set aside."""
     space = Workspace(spark, data_dir, work_dir)
-    changes = open_feed(space, "case_changes", cadence)
-    run_stream(space.store, "change_landing", changes, land_changes, cadence)
+    job = StreamJob(space, "change_landing", cadence)
+    job.run(job.feed("case_changes"), land_changes)
     return landing_register(space.store)
 
 
 def land_changes(pending: Transaction, changes: DataFrame) -> None:
-    """Append the changes that neither destination holds yet."""
-    fresh = unseen(changes, landing_register(pending.store).select("change_id")).withColumns(
+    """Append the changes that have not landed yet. All copies of one have the same destination."""
+    judged = changes.withColumns(
         {"received_day": F.col("received_at").cast("date"), "reason": defect()}
     )
-    usable = fresh.where(F.isnull("reason")).drop("reason")
-    by_day = usable.repartitionByRange("received_day", "change_id")
-    pending.append(LANDED_CHANGES, by_day, partition_by=["received_day"])
-    pending.append(QUARANTINED_CHANGES, fresh.where(F.isnotnull("reason")))
+    key = ("received_day", "change_id")
+    usable = judged.where(F.isnull("reason")).drop("reason")
+    fresh = unseen(pending.store, LANDED_CHANGES, usable, *key)
+    pending.append_by_day(LANDED_CHANGES, fresh, "received_day")
+    append_unseen(pending, QUARANTINED_CHANGES, judged.where(F.isnotnull("reason")), *key)
 
 
 def landing_register(store: Store) -> DataFrame:
@@ -71,23 +70,26 @@ def missed_edit_stream(
     space = Workspace(spark, data_dir, work_dir)
 
     def raise_alerts(pending: Transaction, edits: DataFrame) -> None:
-        raised = space.store.read_or_empty(MISSED_EDITS, "change_id bigint")
+        fresh = unseen(space.store, MISSED_EDITS, edits, "change_id")
         cases = space.cases(needed=edits.select("id"))
-        pending.append(MISSED_EDITS, hidden_edits(unseen(edits, raised), cases))
+        pending.append(MISSED_EDITS, hidden_edits(fresh, cases, keys_like=edits))
 
-    feed = _edit_feed(space, cadence, "received_at")
-    run_stream(space.store, "missed_edits", feed, raise_alerts, cadence)
+    job = StreamJob(space, "missed_edits", cadence)
+    job.run(_edit_feed(job, "received_at"), raise_alerts)
     return space.store.read_or_empty(MISSED_EDITS, MISSED_EDIT_SCHEMA)
 
 
-def hidden_edits(edits: DataFrame, cases: DataFrame) -> DataFrame:
+def hidden_edits(
+    edits: DataFrame, cases: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The edits that are newer than their completed case, yet not newer than its last send."""
     completed = cases.where(has_prefix() & (F.col("run_status") == COMPLETE)).select(
         "id", "voc_no", "run_date", F.col("updated_at").alias("stored_at")
     )
     edited_at = F.col("updated_at")
     is_hidden = (edited_at > F.col("stored_at")) & (edited_at <= F.col("run_date"))
-    return lookup_join(edits, completed, ["id"], "inner").where(is_hidden).drop("stored_at")
+    matched = lookup_join(edits, completed, ["id"], "inner", keys_like=keys_like)
+    return matched.where(is_hidden).drop("stored_at")
 
 
 def edit_bursts_stream(
@@ -95,8 +97,8 @@ def edit_bursts_stream(
 ) -> DataFrame:
     """Collapse each case's rapid edits into bursts, for which one send is enough."""
     space = Workspace(spark, data_dir, work_dir)
-    feed = _edit_feed(space, cadence, "status")
-    run_stream(space.store, "edit_bursts", feed, update_bursts, cadence)
+    job = StreamJob(space, "edit_bursts", cadence)
+    job.run(_edit_feed(job, "status"), update_bursts)
     return space.store.read_or_empty(BURSTS, BURST_SCHEMA)
 
 
@@ -106,37 +108,56 @@ def update_bursts(pending: Transaction, edits: DataFrame) -> None:
     (earliest,) = fresh.agg(F.min("updated_at")).first()
     if earliest is None:
         return
+    stored = pending.store.read_or_empty(BURSTS, BURST_SCHEMA, needed=fresh.select("id"))
     # Bursts are keyed by their end, so this filter reaches the stored files and skips old ones.
-    reachable = (
-        pending.store.read_or_empty(BURSTS, BURST_SCHEMA)
-        .where(F.col("burst_end") >= timestamp_literal(earliest - TICK_INTERVAL))
-        .join(fresh.select("id").distinct(), "id", "left_semi")
-    )
-    single = fresh.select("id", "updated_at", "updated_at", F.lit(1), "change_id", "status")
-    merged = join_bursts(reachable, single.toDF(*reachable.columns), TICK_INTERVAL)
-
-    # A stored burst is withdrawn unless a merged one has the same end.
-    offered = merged.unionByName(reachable.withColumn("edits", F.lit(0)))
-    key = ["id", "burst_end"]
-    pending.upsert(BURSTS, latest_per_key(offered, key, ["edits"]), key, F.col("edits") == 0)
+    reachable = stored.where(F.col("burst_end") >= timestamp_literal(earliest - TICK_INTERVAL))
+    changed = join_bursts(reachable, short_bursts(fresh, TICK_INTERVAL), TICK_INTERVAL)
+    pending.upsert(BURSTS, changed, ["id", "burst_end"], remove_where=F.col("absorbed"))
 
 
-def join_bursts(stored: DataFrame, arrived: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Fuse the bursts of a case that overlap or lie at most ``max_gap`` apart."""
-    timeline = Timeline(arrived, "id", ["burst_start", "last_change_id"])
-    pieces = timeline.scan(stored.unionByName(arrived), reach=max_before(F.col("burst_end")))
-    opens = F.isnull("reach") | (F.col("burst_start") - F.col("reach") > max_gap)
-    numbered = timeline.scan(pieces, opened=count_before(opens)).select(
-        *stored.columns, (F.col("opened") + opens.cast("int")).alias("burst_no")
-    )
-    last = F.max(F.struct("burst_end", "last_change_id", "last_status")).alias("last")
+def short_bursts(edits: DataFrame, max_gap: timedelta) -> DataFrame:
+    """One burst per case and period of length ``max_gap``, within which no gap can be longer."""
     return (
-        numbered.groupBy("id", "burst_no")
-        .agg(F.min("burst_start").alias("burst_start"), F.sum("edits").alias("edits"), last)
+        edits.groupBy("id", period_number(F.col("updated_at"), max_gap))
+        .agg(
+            F.min("updated_at").alias("burst_start"),
+            F.count("*").alias("edits"),
+            F.max(F.struct("updated_at", "change_id", "status")).alias("last"),
+        )
         .select("id", "burst_start", "edits", "last.*")
+        .toDF("id", "burst_start", "edits", "burst_end", "last_change_id", "last_status")
     )
 
 
-def _edit_feed(space: Workspace, cadence: Cadence, *columns: str) -> DataFrame:
-    edits = open_feed(space, "case_changes", cadence).where(is_dated())
-    return edits.select("change_id", "id", "updated_at", *columns)
+def join_bursts(stored: DataFrame, arrived: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The bursts that ``arrived`` ones open or extend, and the stored ones ``absorbed`` by them.
+
+    Each side has at most one row per case and ``max_gap`` of time, so it is the calendar that
+    bounds a case's window, however many edits the case has.
+    """
+    pieces = arrived.withColumn("is_new", F.lit(True)).unionByName(
+        stored.withColumn("is_new", F.lit(False))
+    )
+    in_order = Window.partitionBy("id").orderBy("burst_start", "last_change_id")
+    reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = pieces.withColumn("opens", F.col("burst_start") - reach > max_gap).withColumn(
+        "burst_no", F.count_if("opens").over(in_order)
+    )
+
+    burst = Window.partitionBy("id", "burst_no")
+    ending = F.struct("burst_end", "last_change_id")
+    fused = numbered.withColumns(
+        {
+            "burst_start": F.min("burst_start").over(burst),
+            "edits": F.sum("edits").over(burst),
+            "last": F.max(ending).over(burst),
+            "has_grown": F.bool_or("is_new").over(burst),
+        }
+    ).withColumn("absorbed", ~F.col("is_new") & (F.col("burst_end") < F.col("last.burst_end")))
+    changed = fused.where(F.col("has_grown") & ((ending == F.col("last")) | F.col("absorbed")))
+    return changed.select(*stored.columns, "absorbed")
+
+
+def _edit_feed(job: StreamJob, *values: str) -> DataFrame:
+    changes = job.feed("case_changes", "change_id", "op", "id", "updated_at", *values)
+    return changes.where(is_dated()).drop("op")

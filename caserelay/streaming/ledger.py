@@ -3,28 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caserelay.sources.store import Transaction
+from caserelay.sources.store import Store, Transaction
 
 
 def within_span(batch: DataFrame, column: str) -> Column:
-    """Whether the integer ``column`` lies in the range that ``batch`` covers.
+    """Whether ``column``, an integer or a date, lies in the range that ``batch`` covers.
 
-    Ids and hours rise with time, so file statistics let a scan skip all but recent history.
+    Ids, hours and days rise with time, so a scan can skip the files of all but recent history.
     """
     low, high = batch.agg(F.min(column), F.max(column)).first()
     return F.col(column).between(low, high)
 
 
-def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct rows of ``batch`` whose key, the columns of ``seen``, is not there yet."""
-    nearby = seen.where(within_span(batch, seen.columns[0]))
-    return batch.distinct().join(nearby, seen.columns, "left_anti")
+def unseen(store: Store, table: str, batch: DataFrame, *key: str) -> DataFrame:
+    """The distinct rows of ``batch`` whose ``key`` the stored table lacks.
+
+    Spark's streaming de-duplication sends all copies of a row to one task; this drops them first.
+    """
+    once = batch.distinct()
+    if table not in store:
+        return once
+    nearby = store.read(table).where(within_span(batch, key[0]))
+    return once.join(nearby, list(key), "left_anti").select(batch.columns)
 
 
 def append_unseen(pending: Transaction, table: str, batch: DataFrame, *key: str) -> DataFrame:
     """Append and return the rows whose ``key`` the table lacks, so that repeats count once."""
-    seen = pending.store.read_or_empty(table, batch.select(*key).schema)
-    return pending.append(table, unseen(batch, seen))
+    return pending.append(table, unseen(pending.store, table, batch, *key))
 
 
 def add_to_totals(pending: Transaction, table: str, counts: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from caserelay.functions.times import hour_number, hour_start, period_number
 from caserelay.operators.skew import narrow_to
 from caserelay.sources.store import Transaction
 from caserelay.streaming.ledger import add_to_totals, append_unseen, within_span
-from caserelay.streaming.runner import CATCH_UP, Cadence, open_feed, run_stream
+from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.sync.triage import parse_messages
 from caserelay.workspace import Workspace
 
@@ -47,8 +47,8 @@ def queue_intake_stream(
     def apply(pending: Transaction, messages: DataFrame) -> None:
         count_intake(pending, messages, space.table("voc_master"))
 
-    messages = open_feed(space, "queue_messages", cadence)
-    run_stream(space.store, "queue_intake", messages, apply, cadence)
+    job = StreamJob(space, "queue_intake", cadence)
+    job.run(job.feed("queue_messages", "enqueued_at", "payload"), apply)
     hours = space.store.read_or_empty(INTAKE_HOURS, INTAKE_SCHEMA)
     return hours.select(hour_start(F.col("hour")).alias("hour_start"), "*").drop("hour")
 
@@ -83,9 +83,9 @@ def failure_alert_stream(
 ) -> DataFrame:
     """Alert on sliding quarter-hours in which most deliveries fail."""
     space = Workspace(spark, data_dir, work_dir)
-    attempts = open_feed(space, "delivery_attempts", cadence).where(is_finished())
-    finished = attempts.select("attempt_id", "finished_at", (~is_accepted()).alias("failed"))
-    run_stream(space.store, "failure_alerts", finished, update_alerts, cadence)
+    job = StreamJob(space, "failure_alerts", cadence)
+    attempts = job.feed("delivery_attempts", "attempt_id", "finished_at", "http_status")
+    job.run(attempts.where(is_finished()), update_alerts)
     return space.store.read_or_empty(FAILURE_ALERTS, ALERT_SCHEMA)
 
 
@@ -94,7 +94,7 @@ def update_alerts(pending: Transaction, finished: DataFrame) -> None:
     fresh = append_unseen(pending, COUNTED_ATTEMPTS, finished, "attempt_id")
     length, slide = (f"{span.total_seconds():.0f} seconds" for span in (ALERT_WINDOW, ALERT_SLIDE))
     counts = fresh.groupBy(F.window("finished_at", length, slide).start.alias("window_start")).agg(
-        F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
+        F.count("*").alias("attempts"), F.count_if(~is_accepted()).alias("failures")
     )
     windows = add_to_totals(pending, ATTEMPT_WINDOWS, counts, "window_start").withColumns(
         {
@@ -111,11 +111,10 @@ def unserved_messages_stream(
 ) -> DataFrame:
     """Match the queue with the attempt log; keep the messages not taken up within 15 minutes."""
     space = Workspace(spark, data_dir, work_dir)
-    starts = open_feed(space, "delivery_attempts", cadence).select(
-        F.col("message_seq").alias("seq"), "started_at"
-    )
-    both = open_feed(space, "queue_messages", cadence).unionByName(starts, allowMissingColumns=True)
-    run_stream(space.store, "unserved_messages", both, update_unserved, cadence)
+    job = StreamJob(space, "unserved_messages", cadence)
+    starts = job.feed("delivery_attempts", "message_seq", "started_at").toDF("seq", "started_at")
+    events = job.feed("queue_messages").unionByName(starts, allowMissingColumns=True)
+    job.run(events, update_unserved)
     return space.store.read_or_empty(UNSERVED_MESSAGES, UNSERVED_SCHEMA)
 
 

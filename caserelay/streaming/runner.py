@@ -10,105 +10,118 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from caserelay.sources.files import SharedFolder
-from caserelay.sources.store import Store, Transaction
+from caserelay.sources.store import Transaction
 from caserelay.sources.tables import empty_table
 from caserelay.sync.dispatcher import TICK_INTERVAL
 from caserelay.workspace import Workspace
 
+# A file with fewer rows than this is not worth a task of its own.
+MIN_FILE_ROWS = 25_000
+
 
 @dataclass(frozen=True)
 class Cadence:
-    """When a stream's batches run.
+    """When a stream's batches run, and how much they take on.
 
     By default a job works off what has arrived, in about ``batches`` batches, and returns. With
-    ``follow`` it looks for new files every ``interval`` until its query is stopped.
+    ``follow`` it looks for new files every ``interval`` until its query is stopped. Either way a
+    batch reads at most ``max_files``, which bounds the work that a stop can undo.
     """
 
     follow: bool = False
     interval: timedelta = TICK_INTERVAL
     batches: int = 3
+    max_files: int = 10_000
 
 
 CATCH_UP = Cadence()
 
 
-def open_feed(space: Workspace, name: str, cadence: Cadence) -> DataFrame:
-    """A Parquet source table as a stream under its declared schema.
-
-    A folder is followed in place. A single file cannot be read in parts, so it is stored once as
-    several files, in its own row order.
-    """
-    rows = space.source.read(name)
-    folder = space.source.path(name)
-    if not SharedFolder(space.spark, folder).is_folder():
-        copy = f"feed_{name}"
-        if copy not in space.store:
-            with space.store.transaction() as pending:
-                pending.replace(copy, rows, rows_per_file=ceil(rows.count() / cadence.batches))
-        rows, (folder,) = space.store.read(copy), space.store.folders(copy)
-    reader = space.spark.readStream.schema(rows.schema)
-    if not cadence.follow:
-        files_per_batch = ceil(len(rows.inputFiles()) / cadence.batches)
-        reader = reader.option("maxFilesPerTrigger", max(1, files_per_batch))
-    return reader.parquet(folder)
-
-
-def start_query(
-    store: Store,
-    job: str,
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    cadence: Cadence,
-) -> StreamingQuery:
-    """Start a query whose checkpoint lies in the store, so that the two move together."""
-    seconds = cadence.interval.total_seconds()
-    trigger = {"processingTime": f"{seconds} seconds"} if cadence.follow else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_streams/{job}")
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def run_stream(
-    store: Store,
-    job: str,
-    stream: DataFrame,
-    apply: Callable[[Transaction, DataFrame], object],
-    cadence: Cadence,
-    when_idle: bool = False,
-) -> None:
-    """Run ``apply`` on every batch in a transaction of its own, until the stream ends.
-
-    After a stop Spark offers the last batch again; it is skipped if it had been committed. With
-    ``when_idle``, an interval or a whole run without new rows is applied as an empty batch.
-    Filters and column lists within ``apply`` do not reach the files, so put them on ``stream``.
-    """
-    last_batch = f"{job}.last_batch"
-    turn, had_rows = Lock(), Event()
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        with turn, store.transaction() as pending:
-            if number > store.mark(last_batch, -1):
-                had_rows.set()
-                apply(pending, batch)
-                pending.mark(last_batch, number)
-
-    def on_lull() -> None:
-        if when_idle and not had_rows.is_set():
+@dataclass(frozen=True)
+class StreamJob:
+    """A streaming query whose checkpoint lies in the store, so that the two move together."""
+
+    space: Workspace
+    name: str
+    cadence: Cadence
+
+    def feed(self, table: str, *columns: str) -> DataFrame:
+        """Some or all columns of a Parquet source table, as a stream under its declared schema.
+
+        A folder is followed in place. A stream takes whole files, so a table that is one file is
+        first stored as several.
+        """
+        source, cadence = self.space.source, self.cadence
+        rows, folder = source.read(table).select(*(columns or ["*"])), source.path(table)
+        if not SharedFolder(self.space.spark, folder).is_folder():
+            rows, folder = self._as_several_files(table, rows)
+        files = cadence.max_files
+        if not cadence.follow:
+            files = min(files, ceil(len(rows.inputFiles()) / cadence.batches))
+        reader = self.space.spark.readStream.option("maxFilesPerTrigger", max(1, files))
+        return reader.schema(rows.schema).parquet(folder)
+
+    def start(
+        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start the query. After a stop, Spark may offer its last batch again."""
+        interval = f"{self.cadence.interval.total_seconds()} seconds"
+        trigger = {"processingTime": interval} if self.cadence.follow else {"availableNow": True}
+        return (
+            stream.writeStream.foreachBatch(on_batch)
+            .outputMode("update")
+            .option("checkpointLocation", f"{self.space.store.root}/_streams/{self.name}")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def run(
+        self,
+        stream: DataFrame,
+        apply: Callable[[Transaction, DataFrame], object],
+        when_idle: bool = False,
+    ) -> None:
+        """Run ``apply`` on every batch in a transaction of its own, until the stream ends.
+
+        A batch that is offered again is skipped if it had been committed. With ``when_idle``, an
+        interval or a whole run without new rows is applied as an empty batch. Filters within
+        ``apply`` do not reach the files, so put them on ``stream``.
+        """
+        store, last_batch = self.space.store, f"{self.name}.last_batch"
+        turn, had_rows = Lock(), Event()
+
+        def on_batch(batch: DataFrame, number: int) -> None:
             with turn, store.transaction() as pending:
-                apply(pending, empty_table(store.spark, stream.schema))
-        had_rows.clear()
-
-    query = start_query(store, job, stream, on_batch, cadence)
-    try:
-        if cadence.follow:
-            while not query.awaitTermination(cadence.interval.total_seconds()):
+                if number > store.mark(last_batch, -1):
+                    had_rows.set()
+                    apply(pending, batch)
+                    pending.mark(last_batch, number)
+
+        def on_lull() -> None:
+            if when_idle and not had_rows.is_set():
+                with turn, store.transaction() as pending:
+                    apply(pending, empty_table(store.spark, stream.schema))
+            had_rows.clear()
+
+        query = self.start(stream, on_batch)
+        try:
+            if self.cadence.follow:
+                while not query.awaitTermination(self.cadence.interval.total_seconds()):
+                    on_lull()
+            else:
+                query.awaitTermination()
                 on_lull()
-        else:
-            query.awaitTermination()
-            on_lull()
-    finally:
-        query.stop()
+        finally:
+            query.stop()
+
+    def _as_several_files(self, table: str, rows: DataFrame) -> tuple[DataFrame, str]:
+        """Store ``rows`` once, as enough files for every batch to keep all cores busy."""
+        store, copy = self.space.store, f"{self.name}_feed_{table}"
+        if copy not in store:
+            batch_rows = ceil(rows.count() / self.cadence.batches)
+            cores = self.space.spark.sparkContext.defaultParallelism
+            files = max(1, min(cores, batch_rows // MIN_FILE_ROWS))
+            with store.transaction() as pending:
+                pending.replace(copy, rows, rows_per_file=ceil(batch_rows / files))
+        (folder,) = store.folders(copy)
+        return store.read(copy), folder

@@ -6,16 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.functions.cases import CATEGORY_LEVELS, has_prefix, is_out_of_date
+from caserelay.functions.cases import ERROR, has_prefix, is_out_of_date
 from caserelay.functions.times import timestamp_literal
 from caserelay.operators.picking import latest_per_key
-from caserelay.operators.skew import narrow_to
 from caserelay.sources.store import Transaction
-from caserelay.streaming.runner import CATCH_UP, Cadence, open_feed, run_stream
-from caserelay.sync.changes import LATEST_CHANGES, absorb_changes, merge_changes
+from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
+from caserelay.sync.changes import (
+    CASES,
+    KEPT,
+    current_versions,
+    is_deletion,
+    merge_changes,
+    quarantine_unusable,
+    save_versions,
+)
 from caserelay.sync.delivery import Sender, unpaced
 from caserelay.sync.endpoints import AcceptingEndpoint, MixedEndpoint
-from caserelay.sync.state import stored_states, with_stored_state
+from caserelay.sync.state import stored_states, with_state
 from caserelay.sync.worker import (
     HANDLED_MESSAGES,
     handle_messages,
@@ -25,8 +32,6 @@ from caserelay.sync.worker import (
 )
 from caserelay.workspace import Workspace
 
-DUE_CASES = "due_cases"
-
 
 def sync_stream(
     spark: SparkSession,
@@ -38,62 +43,53 @@ def sync_stream(
 ) -> DataFrame:
     """Keep the outside system up to date from the change feed; show each case as last sent."""
     space = Workspace(spark, data_dir, work_dir)
+    job = StreamJob(space, "sync", cadence)
     apply = ChangeSync(space, sender or unpaced(AcceptingEndpoint()))
-    changes = open_feed(space, "case_changes", cadence)
-    run_stream(space.store, "sync", changes, apply, cadence, when_idle=True)
+    job.run(job.feed("case_changes"), apply, when_idle=True)
 
     sent = read_outcomes(space.store).select(
-        "id", "store_version", "voc_no", "status", "updated_at", "cc_code", "detail"
+        "id", "store_version", "voc_no", "status", "updated_at", "cc_code", "detail", "run_status"
     )
-    current = _current_cases(space, space.store.read(LATEST_CHANGES))
-    synced = current.where(has_prefix()).select("id", "run_status")
-    return latest_per_key(sent, ["id"], ["store_version"]).drop("store_version").join(synced, "id")
+    last_sent = latest_per_key(sent, ["id"], ["store_version"]).drop("store_version")
+    return last_sent.join(space.table(CASES).where(has_prefix()), "id", "left_semi")
 
 
 @dataclass
 class ChangeSync:
-    """Merges each batch of changes and sends the cases that are then due.
+    """Merges each batch of changes into the stored cases, and sends those that are then due.
 
     The first batch of a run looks at all cases. After that a case can be due only if it has just
-    changed or was due in the batch before, so a small batch shuffles none of the large tables.
+    changed or ``failed`` in the batch before, so a small batch shuffles none of the large tables.
     """
 
     space: Workspace
     sender: Sender
-    last_due: DataFrame | None = None
+    failed: DataFrame | None = None
 
     def __call__(self, pending: Transaction, changes: DataFrame) -> None:
-        newer = absorb_changes(pending, changes)
-        due = self._due_after(pending, newer).select(
-            "id", "voc_no", "status", *CATEGORY_LEVELS, "updated_at"
-        )
-        claim_time = timestamp_literal(self.sender.clock.now())
-        claimed = pending.replace(DUE_CASES, due.withColumn("run_date", claim_time))
-        self.last_due = claimed.select("id")
-        outgoing = payloads_for(self.space, claimed, self.last_due)
-        send(pending, outgoing, self.sender, stamp=F.greatest("finished_at", "updated_at"))
-
-    def _due_after(self, pending: Transaction, newer: DataFrame) -> DataFrame:
-        """The due cases, and those sent from this store of which a ``newer`` version has won.
-
-        The latter are needed because a late change is dated before the last send.
-        """
-        needed = None if self.last_due is None else newer.select("id").union(self.last_due)
-        sent_before = stored_states(self.space.store, needed)
-        replacing = newer.join(sent_before, "id", "left_semi").select(
-            "id", F.col("change_id").alias("new_change_id")
+        quarantine_unusable(pending, changes)
+        merged = self._merged(changes)
+        is_first_copy = CASES not in self.space.store
+        if not is_first_copy:
+            merged = merged.where((F.col("outcome") != KEPT) | F.col("due"))
+        due = save_versions(pending, merged, all_cases=is_first_copy).where("due")
+
+        claimed = due.withColumn("run_date", timestamp_literal(self.sender.clock.now()))
+        outgoing = payloads_for(self.space, claimed, due.select("id"))
+        outcomes = send(pending, outgoing, self.sender, F.greatest("finished_at", "updated_at"))
+        self.failed = outcomes.where(F.col("run_status") == ERROR).select("id")
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        """The cases that the batch may concern, in their new version, and whether each is due."""
+        needed = None if self.failed is None else changes.select("id").union(self.failed)
+        versions = with_state(
+            current_versions(self.space, needed).withColumn("tried_here", F.lit(False)),
+            stored_states(self.space.store, needed).withColumn("tried_here", F.lit(True)),
         )
-        is_replaced = F.col("change_id") == F.col("new_change_id")
-        current = _current_cases(self.space, pending.read(LATEST_CHANGES, needed), needed)
-        cases = current.join(replacing, "id", "left")
-        return cases.where(has_prefix() & (is_out_of_date() | is_replaced))
-
-
-def _current_cases(
-    space: Workspace, latest_changes: DataFrame, needed: DataFrame | None = None
-) -> DataFrame:
-    merged = merge_changes(narrow_to(space.table("voc_master"), needed), latest_changes)
-    return with_stored_state(merged, space.store, needed)
+        # A late change is dated before the last send, so its time alone would not make it due.
+        supersedes_sent = F.col("tried_here") & (F.col("outcome") != KEPT)
+        due = has_prefix() & ~is_deletion() & (is_out_of_date() | supersedes_sent)
+        return merge_changes(versions, changes).withColumn("due", due).drop("tried_here")
 
 
 def worker_stream(
@@ -106,8 +102,9 @@ def worker_stream(
 ) -> DataFrame:
     """Consume the queue as a stream, sending each claimed case once; count what each case got."""
     space = Workspace(spark, data_dir, work_dir)
+    job = StreamJob(space, "worker", cadence)
     apply = partial(handle_messages, space, sender=sender or unpaced(MixedEndpoint()))
-    run_stream(space.store, "worker", open_feed(space, "queue_messages", cadence), apply, cadence)
+    job.run(job.feed("queue_messages"), apply)
 
     handled = space.store.read_or_empty(HANDLED_MESSAGES, "case_id string")
     named = handled.groupBy("case_id").count().toDF("id", "messages")

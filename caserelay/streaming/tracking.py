@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.operators.picking import latest_per_key
-from caserelay.streaming.runner import CATCH_UP, Cadence, open_feed, start_query
+from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.workspace import Workspace
 
 LATEST_ENTRIES = "latest_entries"
@@ -33,9 +33,9 @@ def latest_tracking_stream(
     Spark's state store holds one row per case, so a batch costs only as much as its own rows.
     """
     space = Workspace(spark, data_dir, work_dir)
-    entries = open_feed(space, "voc_tracking", cadence).select(
-        "voc_master_id", F.col("id").alias("tracking_id"), "status", "detail", "created_at"
-    )
+    job = StreamJob(space, "latest_tracking", cadence)
+    feed = job.feed("voc_tracking", "voc_master_id", "id", "status", "detail", "created_at")
+    entries = feed.withColumnRenamed("id", "tracking_id")
     latest = latest_per_key(
         entries, ["voc_master_id"], ["created_at", "tracking_id"], F.count("*").alias("entries")
     )
@@ -47,7 +47,7 @@ def latest_tracking_stream(
             pending.upsert(LATEST_ENTRIES, changed, ["voc_master_id"])
 
     with _default_settings(spark, STATE_ON_DISK):
-        query = start_query(space.store, "latest_tracking", latest, upsert, cadence)
+        query = job.start(latest, upsert)
     query.awaitTermination()
     return space.store.read_or_empty(LATEST_ENTRIES, LATEST_ENTRY_SCHEMA)
 

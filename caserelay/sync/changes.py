@@ -1,8 +1,9 @@
-"""Merging the change feed into the cases, so that the order of arrival does not matter.
+"""Merging the change feed into the stored cases, so that the order of arrival does not matter.
 
-Of all versions of a case the one with the greatest ``updated_at`` wins. Ties go to the stored
-row, and then to the greatest ``change_id``. The store keeps the winning change of each case,
-deletes included, so that an older change that arrives later cannot bring a case back.
+Of all versions of a case the one with the greatest ``updated_at`` wins. Ties go to a row that no
+change wrote, and then to the greatest ``change_id``. A deleted case stays behind as a marker that
+readers do not see, so that an older change cannot bring it back. The markers last until another
+job rewrites the whole case table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,24 @@ from caserelay.functions.cases import CATEGORY_LEVELS
 from caserelay.functions.changes import DELETE, merge_obstacle
 from caserelay.operators.defaults import fill_defaults
 from caserelay.operators.picking import latest_per_key
+from caserelay.operators.skew import narrow_to
 from caserelay.sources.rules import CASE_DEFAULTS
+from caserelay.sources.schemas import declared_schema
 from caserelay.sources.store import Transaction
+from caserelay.workspace import Workspace
 
-LATEST_CHANGES = "latest_changes"
+CASES = "voc_master"
 UNUSABLE_CHANGES = "unusable_changes"
 
 # The columns of a case that a change carries. The others, such as the sync state, are kept.
 CARRIED_COLUMNS = ("voc_no", "status", *CATEGORY_LEVELS, "created_at", "updated_at", "is_deleted")
 VERSION_ORDER = ("updated_at", "change_id")
+KEPT = "kept"
+
+
+def is_deletion() -> Column:
+    """Whether a version is the marker of a deleted case. Never null."""
+    return F.col("op").eqNullSafe(DELETE)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -38,42 +48,41 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["id"], VERSION_ORDER)
 
 
-def absorb_changes(pending: Transaction, changes: DataFrame) -> DataFrame:
-    """Quarantine the unusable changes; store and return those that beat all earlier ones."""
-    store = pending.store
+def quarantine_unusable(pending: Transaction, changes: DataFrame) -> None:
+    """Set aside the changes that cannot be merged, each once and with its ``reason``."""
     unusable = changes.withColumn("reason", merge_obstacle()).dropna(subset=["reason"]).distinct()
-    quarantined = store.read_or_empty(UNUSABLE_CHANGES, "change_id bigint")
+    quarantined = pending.store.read_or_empty(UNUSABLE_CHANGES, "change_id bigint")
     pending.append(UNUSABLE_CHANGES, unusable.join(quarantined, "change_id", "left_anti"))
 
-    arrived = latest_changes(changes)
-    version = F.struct(*VERSION_ORDER)
-    earlier = store.read_or_empty(LATEST_CHANGES, arrived.schema, needed=changes.select("id"))
-    held = earlier.select("id", version.alias("held"))
-    newer = arrived.join(held, "id", "left").where(F.isnull("held") | (version > F.col("held")))
-    return pending.upsert(LATEST_CHANGES, newer.drop("held"), ["id"])
-
-
-def merge_changes(cases: DataFrame, latest: DataFrame) -> DataFrame:
-    """The cases that remain after each one's ``latest`` change has been weighed.
-
-    Adds ``outcome`` (kept, updated or inserted) and the ``change_id`` that won, if one did.
-    """
-    change = F.col("change")
-    offered = latest.select("id", F.struct("change_id", "op", *CARRIED_COLUMNS).alias("change"))
-    is_new = F.isnull("updated_at")
-    wins = change.isNotNull() & (is_new | (change["updated_at"] > F.col("updated_at")))
-
-    def value(name: str) -> Column:
-        if name not in CARRIED_COLUMNS:
-            return F.col(name)
-        return F.when(wins, change[name]).otherwise(F.col(name)).alias(name)
-
-    return (
-        cases.join(offered, "id", "full")
-        .where(~wins | (change["op"] != DELETE))
-        .select(
-            *map(value, cases.columns),
-            F.when(is_new, "inserted").when(wins, "updated").otherwise("kept").alias("outcome"),
-            F.when(wins, change["change_id"]).alias("change_id"),
-        )
-    )
+
+def current_versions(space: Workspace, needed: DataFrame | None = None) -> DataFrame:
+    """The cases and the markers, each with the ``change_id`` and ``op`` that wrote it, if any."""
+    if CASES in space.store:
+        rows = space.store.read_with_removed(CASES, needed)
+    else:
+        rows = narrow_to(space.source.read(CASES), needed)
+    if "change_id" not in rows.columns:
+        unknown = F.lit(None)
+        rows = rows.withColumns({"change_id": unknown.cast("bigint"), "op": unknown.cast("string")})
+    return rows.select(*declared_schema(CASES).fieldNames(), "change_id", "op")
+
+
+def merge_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The winning version of each case, with its ``outcome``: kept, updated or inserted."""
+    offered = ("change_id", "op", *CARRIED_COLUMNS)
+    latest = latest_changes(changes).select("id", F.struct(*offered).alias("change"))
+
+    change, stored_at = F.col("change"), F.col("updated_at")
+    wins_tie = (change["updated_at"] == stored_at) & (change["change_id"] > F.col("change_id"))
+    wins = stored_at.isNull() | (change["updated_at"] > stored_at) | wins_tie
+    was_absent = stored_at.isNull() | is_deletion()
+    outcome = F.when(wins & was_absent, "inserted").when(wins, "updated").otherwise(KEPT)
+    values = {name: F.when(wins, change[name]).otherwise(F.col(name)) for name in offered}
+    weighed = versions.join(latest, "id", "full").withColumns({**values, "outcome": outcome})
+    return weighed.drop("change")
+
+
+def save_versions(pending: Transaction, versions: DataFrame, all_cases: bool) -> DataFrame:
+    """Upsert versions into the stored cases, and return those that are not deletions."""
+    stored = pending.upsert(CASES, versions, ["id"], is_deletion(), whole_table=all_cases)
+    return stored.where(~is_deletion())

@@ -23,15 +23,15 @@ class Workspace:
         self.source = ParquetSource(spark, source) if isinstance(source, str) else source
         self.store = Store(spark, work_dir or new_work_dir(spark))
 
-    def table(self, name: str) -> DataFrame:
-        """The stored version of a table if a job has written one, else the source's."""
+    def table(self, name: str, needed: DataFrame | None = None) -> DataFrame:
+        """The stored version of a table if a job has written one, else the source's.
+
+        If only a few keys are ``needed``, the other rows are dropped before any shuffle.
+        """
         if name in self.store:
-            return self.store.read(name).select(declared_schema(name).fieldNames())
-        return self.source.read(name)
+            return self.store.read(name, needed).select(declared_schema(name).fieldNames())
+        return narrow_to(self.source.read(name), needed)
 
     def cases(self, needed: DataFrame | None = None) -> DataFrame:
-        """The cases with their current sync state.
-
-        If only a few ids are ``needed``, the other cases are dropped before any shuffle.
-        """
-        return with_stored_state(narrow_to(self.table("voc_master"), needed), self.store, needed)
+        """The cases with their current sync state; ``needed`` is as for :meth:`table`."""
+        return with_stored_state(self.table("voc_master", needed), self.store, needed)
