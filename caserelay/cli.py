@@ -1,13 +1,17 @@
-"""The command line: run any job, or one turn of the dispatcher or the worker."""
+"""The command line: run any job, or one turn of the service on files or on the database."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from caserelay.catalog import all_jobs
 from caserelay.functions.times import as_utc, utc_now
+from caserelay.plans.cycles.database import sync_database
 from caserelay.session import build_session
+from caserelay.sources.database import Database
 from caserelay.streaming.runner import Cadence
 from caserelay.sync.delivery import MIN_ATTEMPT_TIME, Sender
 from caserelay.sync.dispatcher import BATCH_SIZE
@@ -15,15 +19,33 @@ from caserelay.sync.endpoints import Endpoint, HttpEndpoint
 from caserelay.sync.service import DISPATCHER, WORKER, run_service
 from caserelay.workspace import Workspace
 
+# Dating a send by its claim keeps a case due if it is edited while the batch is under way.
+STAMP = "claimed_at"
+
 
 def seconds(text: str) -> timedelta:
     """A length of time given in seconds."""
     return timedelta(seconds=float(text))
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of ``NAME=VALUE``."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ValueError("expected NAME=VALUE")
+    return name, value
+
+
+def properties_file(path: str) -> dict[str, str]:
+    """The ``NAME=VALUE`` lines of a file, which keeps a password off the command line."""
+    lines = Path(path).read_text(encoding="utf-8").splitlines()
+    return dict(assignment(line) for line in lines if line and not line.startswith("#"))
+
+
 # How the text after ``--set NAME=`` is read, by the type of the job's setting.
 SETTING_READERS: dict[object, Callable[[str], object]] = {
     str: str,
+    str | None: str,
     int: int,
     int | None: int,
     bool: lambda text: ["false", "true"].index(text) == 1,
@@ -40,44 +62,45 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or in the process's arguments."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
-    elif arguments.command == "run":
-        job = all_jobs()[arguments.job]
+    if arguments.command == "run":
         try:
-            settings = read_settings(job, arguments.set)
+            arguments.settings = read_settings(all_jobs()[arguments.job], arguments.set)
         except ValueError as problem:
             parser.error(str(problem))
-        _run_job(job, settings, arguments)
-    else:
-        _run_service(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    arguments.carry_out(arguments)
 
 
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
     parser = ArgumentParser(prog="caserelay", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
 
-    run = commands.add_parser("run", help="run one job")
+    def command(name: str, carry_out: Callable[[Namespace], None], purpose: str) -> ArgumentParser:
+        options = commands.add_parser(name, help=purpose)
+        options.set_defaults(carry_out=carry_out)
+        return options
+
+    command("list", _list_jobs, "list the jobs")
+    run = command("run", _run_job, "run one job")
+    dispatcher = command(DISPATCHER, _run_dispatcher, "queue and claim due cases")
+    worker = command(WORKER, _run_worker, "send what the dispatcher has queued")
+    database = command("database", _run_on_database, "claim and send the database's due cases")
+
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting")
     run.add_argument("--output", help="a new folder for the result; otherwise its start is shown")
-
-    dispatcher = commands.add_parser(DISPATCHER, help="queue and claim due cases")
-    dispatcher.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="0 for no limit")
-
-    worker = commands.add_parser(WORKER, help="send what the dispatcher has queued")
-    worker.add_argument("--endpoint", required=True, type=HttpEndpoint, help="the SOAP address")
-    worker.add_argument("--workers", type=int, default=1, help="calls under way at any time")
-    worker.add_argument("--min-seconds", type=seconds, default=MIN_ATTEMPT_TIME, help="per call")
     worker.add_argument("--commit-every", type=int, help="messages per commit; default all")
-    worker.add_argument("--verbatim", action="store_true", help="do not escape markup in values")
-
-    for command in (run, dispatcher, worker):
-        command.add_argument("--data", required=True, help="the folder of the source tables")
-        command.add_argument("--work", required=command is not run, help="the store's folder")
+    _add_database_options(database)
+
+    for one in (run, dispatcher, worker):
+        one.add_argument("--data", required=True, help="the folder of the source tables")
+        one.add_argument("--work", required=one is not run, help="the store's folder")
+    for one in (dispatcher, database):
+        one.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="0 for no limit")
+    for one in (worker, database):
+        _add_sender_options(one)
     return parser
 
 
@@ -89,8 +112,7 @@ def read_settings(job: Callable, assignments: Sequence[str]) -> dict[str, object
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in SETTING_READERS
     }
     settings = {"now": utc_now()} if "now" in readers else {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
+    for name, text in map(assignment, assignments):
         if name not in readers:
             known = ", ".join(readers) or "none"
             raise ValueError(f"{job.__name__} has no setting {name!r}; its settings: {known}")
@@ -98,27 +120,82 @@ def read_settings(job: Callable, assignments: Sequence[str]) -> dict[str, object
     return settings
 
 
-def _run_job(job: Callable, settings: dict[str, object], arguments: Namespace) -> None:
-    result = job(build_session(), arguments.data, arguments.work, **settings)
+def _add_sender_options(command: ArgumentParser) -> None:
+    option = command.add_argument
+    option("--endpoint", required=True, type=HttpEndpoint, help="the SOAP address")
+    option("--workers", type=int, default=1, help="calls under way at any time")
+    option("--min-seconds", type=seconds, default=MIN_ATTEMPT_TIME, help="per call")
+    option("--verbatim", action="store_true", help="do not escape markup in values")
+
+
+def _add_database_options(command: ArgumentParser) -> None:
+    option = command.add_argument
+    option("--url", required=True, help="the JDBC address")
+    option("--properties", type=properties_file, default={}, help="a file of JDBC properties")
+    option("--connections", type=int, default=Database.connections, help="per table")
+    option("--key-type", default=Database.key_type, help="the SQL type of a case's id")
+    option(
+        "--column",
+        type=assignment,
+        action="append",
+        default=[],
+        metavar="NAME=THEIRS",
+        help="the database's name for a column",
+    )
+    option("--work", help="a folder that keeps each cycle's copy and outcomes")
+
+
+def _list_jobs(_: Namespace) -> None:
+    for name, job in sorted(all_jobs().items()):
+        print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(arguments: Namespace) -> None:
+    job = all_jobs()[arguments.job]
+    result = job(build_session(), arguments.data, arguments.work, **arguments.settings)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
 
 
-def _run_service(arguments: Namespace) -> None:
+def _run_dispatcher(arguments: Namespace) -> None:
+    space = _verified_workspace(arguments)
+    queued = run_service(DISPATCHER, space, batch_size=arguments.batch_size or None)
+    print(f"{queued} messages queued")
+
+
+def _run_worker(arguments: Namespace) -> None:
+    space, sender = _verified_workspace(arguments), _sender(arguments)
+    handled = run_service(
+        WORKER, space, sender=sender, stamp=STAMP, commit_every=arguments.commit_every
+    )
+    print(f"{handled} messages handled")
+
+
+def _run_on_database(arguments: Namespace) -> None:
+    database = Database(
+        build_session(),
+        arguments.url,
+        arguments.properties,
+        arguments.connections,
+        dict(arguments.column),
+        arguments.key_type,
+    )
+    outcomes = sync_database(
+        database, _sender(arguments), utc_now(), arguments.batch_size or None, arguments.work, STAMP
+    )
+    print(f"{outcomes.count()} cases sent")
+
+
+def _verified_workspace(arguments: Namespace) -> Workspace:
     space = Workspace(build_session(), arguments.data, arguments.work)
     # A column that the files lack would be read as null and sent as empty.
     for name in ("voc_master", "voc_mapping", "voc_tracking"):
         space.source.verify(name)
-    if arguments.command == DISPATCHER:
-        queued = run_service(DISPATCHER, space, batch_size=arguments.batch_size or None)
-        print(f"{queued} messages queued")
-        return
+    return space
+
+
+def _sender(arguments: Namespace) -> Sender:
     escape = not arguments.verbatim
-    sender = Sender(arguments.endpoint, arguments.min_seconds, arguments.workers, escape=escape)
-    # Dating a send by its claim keeps a case due if it is edited while the batch is under way.
-    handled = run_service(
-        WORKER, space, sender=sender, stamp="claimed_at", commit_every=arguments.commit_every
-    )
-    print(f"{handled} messages handled")
+    return Sender(arguments.endpoint, arguments.min_seconds, arguments.workers, escape=escape)

@@ -10,7 +10,6 @@ from caserelay.operators import referential
 from caserelay.operators.referential import ForeignKey, Propagated
 from caserelay.operators.skew import narrow_to
 from caserelay.sources.rules import FOREIGN_KEYS, REQUESTS
-from caserelay.sources.store import Store
 from caserelay.workspace import Workspace
 
 
@@ -19,17 +18,18 @@ def delete_cases_cascade(
 ) -> DataFrame:
     """Apply the feed's hard deletes, with their requests, and count the history left behind."""
     space = Workspace(spark, data_dir, work_dir)
-    result = delete_cases(space)
     existed = F.col("outcome") == "deleted"
-    report = _with_row_counts(
-        result.verdicts,
-        "id",
-        existed,
-        requests_removed=space.table(REQUESTS).select("voc_master_id"),
-        details_orphaned=space.table("voc_detail").select("voc_master_id"),
-        tracking_orphaned=space.table("voc_tracking").select("voc_master_id"),
-    )
-    _store_together(space.store, result)
+    with space.store.transaction() as pending:
+        result = delete_cases(space)
+        pending.replace_all(result.tables)
+        report = _with_row_counts(
+            result.verdicts,
+            "id",
+            existed,
+            requests_removed=space.table(REQUESTS).select("voc_master_id"),
+            details_orphaned=space.table("voc_detail").select("voc_master_id"),
+            tracking_orphaned=space.table("voc_tracking").select("voc_master_id"),
+        )
     return report.withColumn("outcome", existed).withColumnRenamed("outcome", "existed")
 
 
@@ -44,12 +44,14 @@ def delete_categories_restrict(
 ) -> DataFrame:
     """Purge the inactive sub-issues that no request asks for, clearing mere mentions of them."""
     space = Workspace(spark, data_dir, work_dir)
-    requests = space.table(REQUESTS)
     is_retired = (F.col("kind") == "sub_issue") & ~F.col("is_active")
-    retired = space.table("voc_categories").where(is_retired).select("id", "code")
     links = [link for link in FOREIGN_KEYS if link.column.endswith("_sub_issue_id")]
-    asked = retired.select("id")
-    result = referential.propagate_delete(space.table, "voc_categories", asked, links)
+    with space.store.transaction() as pending:
+        requests = space.table(REQUESTS)
+        retired = space.table("voc_categories").where(is_retired).select("id", "code")
+        asked = retired.select("id")
+        result = referential.propagate_delete(space.table, "voc_categories", asked, links)
+        pending.replace_all(result.tables)
 
     blocked = F.col("outcome") == "blocked"
     report = _with_row_counts(
@@ -62,7 +64,6 @@ def delete_categories_restrict(
         nulled_requests=requests.select("current_sub_issue_id"),
         dangling_cases=space.table("voc_master").select("sub_issue"),
     )
-    _store_together(space.store, result)
     return retired.join(report, "id").join(cleared.drop("outcome"), "id")
 
 
@@ -85,24 +86,19 @@ def propagate_key_change(
         # The stored sync state is kept by case id, so it has to move with the case.
         return space.cases() if name == "voc_master" else space.table(name)
 
-    result = referential.propagate_key_change(table, "voc_master", asked, foreign_keys)
-    report = _with_row_counts(
-        result.verdicts,
-        "old_id",
-        F.col("outcome") == "applied",
-        requests_moved=space.table(REQUESTS).select("voc_master_id"),
-        tracking_orphaned=space.table("voc_tracking").select("voc_master_id"),
-    )
-    _store_together(space.store, result)
+    with space.store.transaction() as pending:
+        result = referential.propagate_key_change(table, "voc_master", asked, foreign_keys)
+        pending.replace_all(result.tables)
+        report = _with_row_counts(
+            result.verdicts,
+            "old_id",
+            F.col("outcome") == "applied",
+            requests_moved=space.table(REQUESTS).select("voc_master_id"),
+            tracking_orphaned=space.table("voc_tracking").select("voc_master_id"),
+        )
     return report.replace("unknown", "unknown_case", "outcome")
 
 
-def _store_together(store: Store, result: Propagated) -> None:
-    with store.transaction() as pending:
-        for name, rows in result.tables.items():
-            pending.replace(name, rows)
-
-
 def _with_row_counts(
     verdicts: DataFrame, key: str, counted: Column, **holders: DataFrame
 ) -> DataFrame:

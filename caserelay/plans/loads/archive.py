@@ -1,17 +1,22 @@
 """The archive of case history, filed by the day that each entry is dated."""
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.times import timestamp_literal
+from caserelay.sources.scratch import temporary_copy
 from caserelay.sources.store import Store
 from caserelay.workspace import Workspace
 
 ARCHIVE = "tracking_archive"
 LOADED_THROUGH = "tracking_archive.loaded_through"
 
+# Each run may have to scan the whole history. More runs than this share one copy, sorted by month.
+MAX_DIRECT_RUNS = 3
+
 
 def tracking_incremental_load(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -19,16 +24,21 @@ def tracking_incremental_load(
     """Archive the history that is not archived yet, month by month, and describe each day."""
     space = Workspace(spark, data_dir, work_dir)
     entries = space.table("voc_tracking").withColumn("entry_day", F.col("created_at").cast("date"))
-    for run_end in pending_runs(space.store, entries):
-        archive_through(space.store, entries, run_end)
+    catch_up(space.store, entries)
     return describe_days(space.store.read_or_empty(ARCHIVE, entries.schema))
 
 
-def pending_runs(store: Store, entries: DataFrame) -> list[datetime]:
-    """The last write of each calendar month that is still to be loaded, oldest first."""
+def catch_up(store: Store, entries: DataFrame) -> None:
+    """Carry out one run for each calendar month of writes that is still to be loaded."""
     month = F.trunc(F.col("updated_at").cast("date"), "month")
-    months = _not_loaded(store, entries).groupBy(month).agg(F.max("updated_at").alias("last"))
-    return sorted(row.last for row in months.collect())
+    waiting = _not_loaded(store, entries).withColumn("month", month)
+    months = waiting.groupBy("month").agg(F.max("updated_at").alias("last_write"))
+    run_ends = sorted(row.last_write for row in months.collect())
+    is_long = len(run_ends) > MAX_DIRECT_RUNS
+    with temporary_copy(waiting, "month") if is_long else nullcontext(waiting) as rows:
+        for run_end in run_ends:
+            of_month = rows.where(F.col("month") == run_end.date().replace(day=1))
+            archive_through(store, of_month.drop("month"), run_end)
 
 
 def archive_through(store: Store, entries: DataFrame, run_end: datetime) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.keys import numeric_key
 from caserelay.functions.messages import job_message
 from caserelay.operators.picking import first_per_key
-from caserelay.sync.triage import parse_messages, with_case_standing
+from caserelay.sync.triage import named_cases, parse_messages, with_case_standing
 from caserelay.workspace import Workspace
 
 
@@ -60,4 +60,5 @@ def _parsed(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFra
 
 def _with_standing(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
     space = Workspace(spark, data_dir, work_dir)
-    return with_case_standing(space.table("queue_messages"), space.cases())
+    messages = space.table("queue_messages")
+    return with_case_standing(messages, named_cases(messages, space.cases()))

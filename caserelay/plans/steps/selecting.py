@@ -1,12 +1,11 @@
 """The steps that read and choose cases."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caserelay.functions.cases import SYNCED_PREFIX, has_prefix, is_out_of_date
 from caserelay.sources.tables import ParquetSource
 from caserelay.sync.dispatcher import BATCH_SIZE, pick_due
-from caserelay.sync.triage import parse_messages
+from caserelay.sync.triage import named_cases
 from caserelay.workspace import Workspace
 
 
@@ -43,5 +42,4 @@ def oldest_due_cases(
 def queued_cases(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Look up, by key, every case that some queued message names."""
     space = Workspace(spark, data_dir, work_dir)
-    named = parse_messages(space.table("queue_messages")).select(F.col("case_id").alias("id"))
-    return space.cases().join(named.distinct(), "id", "left_semi")
+    return named_cases(space.table("queue_messages"), space.cases()).drop("seq")

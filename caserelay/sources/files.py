@@ -1,5 +1,7 @@
 """Small files on whatever file system Spark itself writes to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,9 +45,22 @@ class SharedFolder:
             raise OSError(f"could not create {name} in {self._root}")
         return False
 
-    def temporary_subfolder(self) -> str:
+    def application_subfolder(self) -> str:
         """Make a new subfolder that goes away when this application ends."""
-        made = self._to_path(self._root, f"scratch-{uuid4().hex}")
-        self._files.mkdirs(made)
+        made = self._new_subfolder()
         self._files.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new subfolder that goes away when the block ends."""
+        made = self._new_subfolder()
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
+    def _new_subfolder(self):
+        made = self._to_path(self._root, f"scratch-{uuid4().hex}")
+        self._files.mkdirs(made)
+        return made

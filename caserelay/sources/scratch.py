@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ def new_work_dir(spark: SparkSession) -> str:
 
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused path for data that is needed only while this application runs."""
-    return f"{SharedFolder(spark, shared_root(spark)).temporary_subfolder()}/rows"
+    return f"{SharedFolder(spark, shared_root(spark)).application_subfolder()}/rows"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor. Unlike a checkpoint it is columnar and has a
     true size, so later steps can prune columns and choose their joins.
     """
-    path = new_scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    return _copy_to(new_scratch_path(rows.sparkSession), rows)
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for one block only, so that endless streams leave nothing behind."""
+    spark = rows.sparkSession
+    with SharedFolder(spark, shared_root(spark)).temporary_subfolder() as folder:
+        yield _copy_to(f"{folder}/rows", rows, *partition_by)
+
+
+def _copy_to(path: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

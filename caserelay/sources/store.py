@@ -7,6 +7,7 @@ overwritten or deleted.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from caserelay.session import side_by_side
 from caserelay.sources.files import SharedFolder
 from caserelay.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 PART = "part"
 REMOVED = "_removed"
 
@@ -126,6 +129,8 @@ class Store:
         if not self._commits.publish_text(_manifest_name(self.version + 1), json.dumps(manifest)):
             return False
         self.version, self._tables, self._marks = self.version + 1, tables, marks
+        written = sorted({name for name, _, _ in pending.writes})
+        log.info("%s version %d: wrote %s, marks %s", self.root, self.version, written, marks)
         return True
 
     def _tables_after(self, pending: "Transaction") -> dict[str, _Table]:

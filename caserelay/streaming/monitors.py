@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from caserelay.functions.attempts import is_accepted, is_finished
 from caserelay.functions.times import hour_number, hour_start, period_number
 from caserelay.operators.skew import narrow_to
+from caserelay.sources.scratch import temporary_copy
 from caserelay.sources.store import Transaction
 from caserelay.streaming.ledger import add_to_totals, append_unseen, within_span
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.sync.triage import parse_messages
 from caserelay.workspace import Workspace
 
-INTAKE_BATCH = "intake_last_batch"
 INTAKE_CASES = "intake_cases"
 INTAKE_HOURS = "intake_hours"
 COUNTED_ATTEMPTS = "counted_attempts"
@@ -45,7 +45,8 @@ def queue_intake_stream(
     space = Workspace(spark, data_dir, work_dir)
 
     def apply(pending: Transaction, messages: DataFrame) -> None:
-        count_intake(pending, messages, space.table("voc_master"))
+        with temporary_copy(hourly_mentions(messages, space.table("voc_master"))) as mentions:
+            count_intake(pending, mentions)
 
     job = StreamJob(space, "queue_intake", cadence)
     job.run(job.feed("queue_messages", "enqueued_at", "payload"), apply)
@@ -53,22 +54,25 @@ def queue_intake_stream(
     return hours.select(hour_start(F.col("hour")).alias("hour_start"), "*").drop("hour")
 
 
-def count_intake(pending: Transaction, messages: DataFrame, cases: DataFrame) -> None:
-    """Add a batch to the hourly figures. A case counts in an hour when it is first named there."""
+def hourly_mentions(messages: DataFrame, cases: DataFrame) -> DataFrame:
+    """The ``count`` of messages per ``hour`` and ``case_id``, and the ``kind`` they are of."""
     parsed = parse_messages(messages)
     stored = cases.select(F.col("id").alias("case_id"), F.lit(True).alias("stored"))
     kind = F.when(F.isnull("case_id"), "unusable").when(F.col("stored"), "known")
-    named = pending.replace(
-        INTAKE_BATCH,
+    return (
         parsed.groupBy(hour_number(F.col("enqueued_at")).alias("hour"), "case_id")
         .count()
         .join(narrow_to(stored, parsed.select("case_id")), "case_id", "left")
-        .select("hour", "case_id", kind.otherwise("ghosts").alias("kind"), "count"),
+        .select("hour", "case_id", kind.otherwise("ghosts").alias("kind"), "count")
     )
-    known = named.where(F.col("kind") == "known").select("hour", "case_id")
+
+
+def count_intake(pending: Transaction, mentions: DataFrame) -> None:
+    """Add a batch to the hourly figures. A case counts in an hour when it is first named there."""
+    known = mentions.where(F.col("kind") == "known").select("hour", "case_id")
     first_named = append_unseen(pending, INTAKE_CASES, known, "hour", "case_id")
     counts = (
-        named.union(first_named.select("hour", "case_id", F.lit("cases"), F.lit(1)))
+        mentions.union(first_named.select("hour", "case_id", F.lit("cases"), F.lit(1)))
         .groupBy("hour")
         .pivot("kind", ["unusable", "ghosts", "known", "cases"])
         .sum("count")

@@ -75,7 +75,7 @@ class ChangeSync:
         due = save_versions(pending, merged, all_cases=is_first_copy).where("due")
 
         claimed = due.withColumn("run_date", timestamp_literal(self.sender.clock.now()))
-        outgoing = payloads_for(self.space, claimed, due.select("id"))
+        outgoing = payloads_for(self.space, claimed)
         outcomes = send(pending, outgoing, self.sender, F.greatest("finished_at", "updated_at"))
         self.failed = outcomes.where(F.col("run_status") == ERROR).select("id")
 

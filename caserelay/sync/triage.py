@@ -19,19 +19,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return messages.select("*", fields).withColumn("case_id", uuid_key(F.col("raw_id")))
 
 
-def with_case_standing(messages: DataFrame, cases: DataFrame) -> DataFrame:
-    """Parse messages and add what is known of the case they name.
+def named_cases(messages: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cases that some message names, each with the ``seq`` of the first that does."""
+    named = parse_messages(messages).groupBy(F.col("case_id").alias("id"))
+    return cases.join(named.agg(F.min("seq").alias("seq")), "id")
+
+
+def with_case_standing(messages: DataFrame, named: DataFrame) -> DataFrame:
+    """Parse messages and add what their :func:`named_cases` say of the case each one names.
 
     ``claimed`` is null when there is no such case; ``first_seq`` is its earliest message.
     """
+    known = named.select("id", is_claimed(), "seq").toDF("case_id", "claimed", "first_seq")
     parsed = parse_messages(messages)
-    firsts = parsed.groupBy("case_id").agg(F.min("seq").alias("first_seq"))
-    stored = cases.select(F.col("id").alias("case_id"), is_claimed().alias("claimed"))
-    known = firsts.join(stored, "case_id")
     return lookup_join(parsed, known, ["case_id"], keys_like=messages, derive=parse_messages)
 
 
-def triage(messages: DataFrame, cases: DataFrame) -> DataFrame:
+def triage(messages: DataFrame, named: DataFrame) -> DataFrame:
     """Add ``case_id``, a ``verdict`` and its ``destination``: accepted or quarantine.
 
     One message per claimed case is accepted: its send ends the claim, so later ones in the same
@@ -45,6 +49,6 @@ def triage(messages: DataFrame, cases: DataFrame) -> DataFrame:
         .when(F.col("seq") > F.col("first_seq"), "duplicate")
         .otherwise(ACCEPTED)
     )
-    judged = with_case_standing(messages, cases).withColumn("verdict", verdict)
+    judged = with_case_standing(messages, named).withColumn("verdict", verdict)
     destination = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise(QUARANTINE)
     return judged.select(*messages.columns, "case_id", "verdict", destination.alias("destination"))
