@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A message as the dispatcher writes it, with nothing in it that JSON would have to unescape.
-_HEAD, _MIDDLE, _TAIL = '{"vocMasterId":"', '","vocNo":"', '"}'
-_ID_LENGTH = 36
-_PLAIN_CHARACTER = r'[^"\\\x00-\x1F]'
-_PLAIN_MESSAGE = (
-    rf"\A\Q{_HEAD}\E{_PLAIN_CHARACTER}{{{_ID_LENGTH}}}"
-    rf"\Q{_MIDDLE}\E{_PLAIN_CHARACTER}*+\Q{_TAIL}\E\z"
-)
+_PLAIN_MESSAGE = r'\A\{"vocMasterId":"[^"\\\x00-\x1F]*+","vocNo":"[^"\\\x00-\x1F]*+"\}\z'
+_IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 
 # Control characters whose JSON escape holds a hexadecimal letter.
 _LETTERED_CONTROLS = (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))
@@ -48,13 +43,16 @@ def job_run_message(job_id: Column) -> Column:
 def case_message_fields(payload: Column) -> Column:
     """The top-level ``vocMasterId`` and ``vocNo``; null unless the payload is one JSON object.
 
-    Nearly all messages are the dispatcher's own. Their fields are cut out without a JSON parser.
+    Nearly all messages are the dispatcher's own, and are simply cut at their quotes. The parser
+    is several times slower, and slower still on text that it has to refuse.
     """
-    plain = F.struct(
-        F.substring(payload, len(_HEAD) + 1, _ID_LENGTH).alias("vocMasterId"),
-        F.substring_index(F.substring_index(payload, '"', -2), '"', 1).alias("vocNo"),
+    case_id, voc_no = (
+        F.substring_index(F.substring_index(payload, '"', closing_quote), '"', -1)
+        for closing_quote in (4, 8)
     )
-    return F.when(payload.rlike(_PLAIN_MESSAGE), plain).otherwise(_parsed_fields(payload))
+    plain = F.struct(case_id.alias("vocMasterId"), voc_no.alias("vocNo"))
+    parsed = F.when(payload.rlike(_IN_BRACES), _parsed_fields(payload))
+    return F.when(payload.rlike(_PLAIN_MESSAGE), plain).otherwise(parsed)
 
 
 def _parsed_fields(payload: Column) -> Column:

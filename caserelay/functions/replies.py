@@ -33,15 +33,23 @@ def _findings(bodies: pa.Array) -> pa.Array:
 
 def _finding(body: str) -> tuple[str | None, str | None, str | None]:
     try:
-        root = _parse_without_prefixes(body)
+        fault = _first_fault(body)
     except expat.ExpatError:
         return "unreadable", None, None
-    fault = root.find("Body/Fault") if root.tag == "Envelope" else None
     if fault is None:
         return None, None, None
     return "soap_fault", _child_text(fault, "faultcode"), _child_text(fault, "faultstring")
 
 
+def _first_fault(body: str) -> Element | None:
+    if "Fault" not in body and "<!ENTITY" not in body:
+        # Most replies cannot hold a fault, and checking their form is much faster without a tree.
+        expat.ParserCreate().Parse(body, True)
+        return None
+    root = _parse_without_prefixes(body)
+    return root.find("Body/Fault") if root.tag == "Envelope" else None
+
+
 def _parse_without_prefixes(body: str) -> Element:
     tree = TreeBuilder()
     parser = expat.ParserCreate()

@@ -57,6 +57,7 @@ def check_columns(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """List the missing, over-long and unknown values of stored cases and incoming changes.
 
     Both tables are stored as ``checked_<table>``, with clean and failing rows in separate folders.
+    Rows are checked where they are read, and only the findings are shuffled to drop repeats.
     """
     space = Workspace(spark, data_dir, work_dir)
     change_rules = [
@@ -65,7 +66,7 @@ def check_columns(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     ]
     checks = [
         ("voc_master", space.cases(), "id", [*CASE_RULES, *SYNC_STATE_RULES]),
-        ("case_changes", space.table("case_changes").distinct(), "change_id", change_rules),
+        ("case_changes", space.table("case_changes"), "change_id", change_rules),
     ]
     findings = []
     with space.store.transaction() as pending:
@@ -79,7 +80,7 @@ def check_columns(spark: SparkSession, data_dir: str, work_dir: str | None = Non
                     F.inline("violations"),
                 )
             )
-    return reduce(DataFrame.union, findings)
+    return reduce(DataFrame.union, findings).distinct()
 
 
 def check_references(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

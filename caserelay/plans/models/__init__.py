@@ -1 +1,5 @@
-"""Models that help to plan and to improve the sync."""
+"""Models that help to plan and to improve the sync.
+
+A job that is given a ``work_dir`` keeps its fitted model there, and with ``retrain=False`` it
+scores with that model instead of fitting another.
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.cases import CATEGORY_LEVELS
 from caserelay.functions.times import days_between
 from caserelay.operators.picking import first_per_key
+from caserelay.plans.models.fitting import Fit, fit_afresh, fit_and_keep
 from caserelay.sources.scratch import materialize
 from caserelay.workspace import Workspace
 
@@ -33,14 +34,15 @@ def is_held_out() -> Column:
 
 
 def topic_suggestion_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, retrain: bool = True
 ) -> DataFrame:
     """Suggest a topic, from the complaint text, for cases that lack one and for held-out cases."""
-    table = Workspace(spark, data_dir, work_dir).table
-    return suggest_topics(table("voc_master"), table("voc_detail"))
+    space = Workspace(spark, data_dir, work_dir)
+    fit = fit_and_keep(space.store, "topic", retrain) if work_dir else fit_afresh
+    return suggest_topics(space.table("voc_master"), space.table("voc_detail"), fit)
 
 
-def suggest_topics(cases: DataFrame, details: DataFrame) -> DataFrame:
+def suggest_topics(cases: DataFrame, details: DataFrame, fit: Fit = fit_afresh) -> DataFrame:
     """Multinomial naive Bayes over the words of each case's first non-empty complaint."""
     texts = _first_detail(details.where(F.col("details") != ""), "details")
     words = F.regexp_extract_all(F.lower("details"), F.lit(WORD_PATTERN), 0).alias("words")
@@ -48,17 +50,15 @@ def suggest_topics(cases: DataFrame, details: DataFrame) -> DataFrame:
     is_asked = is_held_out() | F.isnull("topic")
     training, asked = examples.where(~is_asked), examples.where(is_asked)
 
-    if training.isEmpty():
+    stages = [
+        StringIndexer(inputCol="topic", outputCol="label"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
+        NaiveBayes(smoothing=WORD_SMOOTHING),
+    ]
+    model = fit(Pipeline(stages=stages), training)
+    if model is None:
         topic, confidence = F.lit(None).cast("string"), F.lit(0.0)
     else:
-        stages = [
-            StringIndexer(inputCol="topic", outputCol="label"),
-            HashingTF(
-                inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True
-            ),
-            NaiveBayes(smoothing=WORD_SMOOTHING),
-        ]
-        model = Pipeline(stages=stages).fit(training)
         asked = model.transform(asked)
         topic = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
         confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
@@ -68,14 +68,15 @@ def suggest_topics(cases: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def resolution_time_model(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, retrain: bool = True
 ) -> DataFrame:
     """Predict the days that open and held-out cases take, and so how long they need syncing."""
-    table = Workspace(spark, data_dir, work_dir).table
-    return predict_durations(table("voc_master"), table("voc_detail"))
+    space = Workspace(spark, data_dir, work_dir)
+    fit = fit_and_keep(space.store, "resolution_time", retrain) if work_dir else fit_afresh
+    return predict_durations(space.table("voc_master"), space.table("voc_detail"), fit)
 
 
-def predict_durations(cases: DataFrame, details: DataFrame) -> DataFrame:
+def predict_durations(cases: DataFrame, details: DataFrame, fit: Fit = fit_afresh) -> DataFrame:
     """A ridge regression of the logarithm of the duration on categories, severity and weekday.
 
     Durations are skewed and the effects multiply. Undoing the logarithm gives about the median,
@@ -91,7 +92,6 @@ def predict_durations(cases: DataFrame, details: DataFrame) -> DataFrame:
             F.array(*(F.concat_ws("=", F.lit(k), v) for k, v in traits.items())).alias("traits"),
         )
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=CATEGORY_BUCKETS)
     is_asked = is_held_out() | F.isnull("actual_days")
     # Least squares needs only the mean label of equal rows, so the cases are read just once.
     groups = materialize(
@@ -103,13 +103,17 @@ def predict_durations(cases: DataFrame, details: DataFrame) -> DataFrame:
         )
     )
     asked = examples.where(is_asked)
-    if groups.isEmpty():
+    stages = [
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=CATEGORY_BUCKETS),
+        LinearRegression(
+            weightCol="weight", regParam=DURATION_REGULARISATION, maxIter=DURATION_ITERATIONS
+        ),
+    ]
+    model = fit(Pipeline(stages=stages), groups)
+    if model is None:
         predicted = F.lit(0.0)
     else:
-        learner = LinearRegression(
-            weightCol="weight", regParam=DURATION_REGULARISATION, maxIter=DURATION_ITERATIONS
-        )
-        asked = learner.fit(hashing.transform(groups)).transform(hashing.transform(asked))
+        asked = model.transform(asked)
         predicted = F.greatest(F.exp("prediction") - DURATION_OFFSET_DAYS, F.lit(0.0))
     return asked.select("id", "actual_days", predicted.alias("predicted_days"))
 

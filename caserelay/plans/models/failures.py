@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from caserelay.functions.attempts import is_accepted, is_finished
 from caserelay.functions.times import period_number, timestamp_literal
 from caserelay.operators.skew import lookup_join
 from caserelay.operators.timeline import Timeline, count_before, last_before
+from caserelay.plans.models.fitting import Fit, fit_afresh, fit_and_keep
 from caserelay.sources.scratch import materialize
 from caserelay.sync.attempt_log import distinct_attempts
 from caserelay.workspace import Workspace
@@ -29,13 +31,17 @@ def delivery_failure_model(
     work_dir: str | None = None,
     *,
     training_end: datetime = TRAINING_END,
+    retrain: bool = True,
 ) -> DataFrame:
     """Learn from the earlier attempts how likely each later one was to fail."""
-    attempts = Workspace(spark, data_dir, work_dir).table("delivery_attempts")
-    return predict_failures(attempts, training_end)
+    space = Workspace(spark, data_dir, work_dir)
+    fit = fit_and_keep(space.store, "delivery_failure", retrain) if work_dir else fit_afresh
+    return predict_failures(space.table("delivery_attempts"), training_end, fit)
 
 
-def predict_failures(attempts: DataFrame, training_end: datetime) -> DataFrame:
+def predict_failures(
+    attempts: DataFrame, training_end: datetime, fit: Fit = fit_afresh
+) -> DataFrame:
     """A logistic regression on the hour of day, the case's record and the endpoint's health."""
     hours = [F.col("hour") == hour for hour in range(24)]
     signals = [*hours, *map(F.col, ("first_try", "last_failed", "case_risk", "endpoint_risk"))]
@@ -50,12 +56,15 @@ def predict_failures(attempts: DataFrame, training_end: datetime) -> DataFrame:
     later = examples.where(F.col("started_at") >= cutoff)
 
     (failure_share,) = training.agg(F.avg("label")).first()
-    if failure_share in (None, 0.0, 1.0):
+    learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
+    # Attempts that all ended alike teach nothing.
+    instructive = training.limit(0) if failure_share in (0.0, 1.0) else training
+    model = fit(Pipeline(stages=[learner]), instructive)
+    if model is None:
         constant = 0.5 if failure_share is None else failure_share
         scored = later.withColumn("prediction", F.lit(constant))
     else:
-        learner = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-3)
-        scored = learner.fit(training).transform(later)
+        scored = model.transform(later)
     return scored.select("attempt_id", "failed", F.col("prediction").alias("failure_chance"))
 
 

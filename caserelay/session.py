@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.speculation": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -121,6 +121,7 @@ def test_only_a_whole_json_object_is_a_message(evaluate):
         '{"vocMasterId": "a"} trailing': None,
         '{"vocMasterId": "a"}]': None,
         '{"vocMasterId": "a"},{}': None,
+        '{"vocMasterId": "a"},null]': None,
         '{"vocMasterId": "a", "vocNo": "C': None,
         '{"vocMasterId": "a", "n": NaN}': None,
         '[{"vocMasterId": "a"}]': None,
@@ -131,6 +132,19 @@ def test_only_a_whole_json_object_is_a_message(evaluate):
     assert found == list(expected.values())
 
 
+def test_plain_messages_are_read_like_a_standard_parser_reads_them(evaluate):
+    texts = ["", "C1", "ไฟ🙂", "a,b:{c}", "\\u0041", '\\"', "\\", "\t", '","vocNo":"', '"}']
+    payloads = [f'{{"vocMasterId":"{a}","vocNo":"{b}"}}' for a in texts for b in texts]
+
+    def parse(payload: str) -> tuple | None:
+        try:
+            return tuple(json.loads(payload).values())
+        except ValueError:
+            return None
+
+    assert evaluate(case_message_fields(F.col("text")), payloads) == list(map(parse, payloads))
+
+
 def test_only_2xx_completes_a_case(evaluate):
     found = evaluate(classify_outcome(), [199, 200, 299, 300, None], "http_status int")
     assert found == ["ERROR", "COMPLETE", "COMPLETE", "ERROR", "ERROR"]

@@ -101,3 +101,12 @@ def test_the_archive_resumes_and_files_backdated_entries_under_their_day(spark,
         assert values(days, "entries", "late_entries") == [(4, 3)]
     files = Store(spark, work_dir).read(ARCHIVE).inputFiles()
     assert all("entry_day=2024-01-10" in path for path in files)
+
+
+def test_a_long_backfill_still_commits_month_by_month(spark, tables, work_dir):
+    data = tables(voc_tracking=[note(n, 1, updated_at=at(30 * n * DAY)) for n in range(5)])
+    with stopped_at_commit(3):
+        tracking_incremental_load(spark, data, work_dir)
+    assert values(Store(spark, work_dir).read(ARCHIVE), "id") == [uid(0), uid(1)]
+    assert values(tracking_incremental_load(spark, data, work_dir), "entries") == [5]
+    assert Store(spark, work_dir).version == 5

@@ -9,7 +9,7 @@ from caserelay.plans.models.failures import delivery_failure_model, known_at_sta
 from caserelay.plans.models.intake import FORECAST_START, case_intake_forecast
 from caserelay.workspace import Workspace
 from tests.comparing import run_sql
-from tests.rows import at, attempt, case, detail, values
+from tests.rows import at, attempt, case, detail, values, write_tables
 
 
 @pytest.fixture
@@ -83,6 +83,22 @@ def test_one_training_case_is_enough_to_give_answers(spark, tables):
     assert values(topic_suggestion_model(spark, data), "suggested_topic") == ["power"]
 
 
+def test_kept_models_score_new_cases_without_training(spark, tables, tmp_path, work_dir):
+    earlier = tables(
+        voc_master=[case(1, topic="power")],
+        voc_detail=[detail(1, 1, details="dark", completed_date=at(2 * 86_400))],
+    )
+    later = write_tables(
+        tmp_path / "later", voc_master=[case(2)], voc_detail=[detail(2, 2, details="dark")]
+    )
+    for job, column, expected in (
+        (topic_suggestion_model, "suggested_topic", "power"),
+        (resolution_time_model, "predicted_days", pytest.approx(2)),
+    ):
+        job(spark, earlier, work_dir)
+        assert values(job(spark, later, work_dir, retrain=False), column) == [expected]
+
+
 def test_the_forecast_beats_a_flat_line(spark, sample):
     week = case_intake_forecast(spark, sample).toPandas()
     error = (week.actual_cases - week.forecast_cases).abs().mean()

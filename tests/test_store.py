@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from caserelay.sources import store as store_module
-from caserelay.sources.scratch import materialize, shared_root
-from caserelay.sources.store import Store
+from caserelay.sources.scratch import materialize, shared_root, temporary_copy
+from caserelay.sources.store import Store, WriteConflict
 from tests.doubles import stopped_at_commit
 from tests.rows import values
+from tests.settings import applied
 
 
 @pytest.fixture
@@ -55,6 +56,22 @@ def test_upserts_overwrite_with_nulls_remove_and_restore(spark, store):
     with store.transaction() as pending:
         pending.upsert("a", pairs(spark, (3, "back")), ["id"], gone)
     assert values(store.read("a")) == [(1, None), (3, "back"), (4, "x")]
+    assert (2, "gone") in values(store.read_with_removed("a"))
+
+
+def test_a_large_table_is_not_shuffled_for_a_few_upserts(spark, store, capsys):
+    large = spark.range(50_000).select(F.col("id").cast("int"), F.uuid().alias("value"))
+    with store.transaction() as pending:
+        pending.replace("a", large)
+        rows = pairs(spark, (1, None), (2, "gone"), (-1, "new"))
+        pending.upsert("a", rows, ["id"], remove_where=F.col("value") == "gone")
+    with applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        merged = store.read("a")
+        merged.explain()
+        assert values(merged.where("id < 4"), "id") == [-1, 0, 1, 3]
+        assert values(merged.where("abs(id) = 1")) == [(-1, "new"), (1, None)]
+    plan = capsys.readouterr().out
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning")
 
 
 def test_needed_keys_are_picked_out_before_versions_are_compared(spark, store, capsys):
@@ -93,6 +110,39 @@ def test_overlapping_writers_keep_each_others_work(spark, store):
     assert store.mark("quick") == 1
 
 
+def test_a_rewrite_cannot_undo_what_was_committed_meanwhile(spark, store):
+    with pytest.raises(WriteConflict, match="changed a"), store.transaction() as slow:
+        slow.replace("a", spark.range(5))
+        with Store(spark, store.root).transaction() as quick:
+            quick.append("a", spark.range(1))
+    assert values(store.read("a"), "id") == [0]
+
+
+def test_two_runs_of_one_job_cannot_both_record_the_same_progress(spark, store):
+    with pytest.raises(WriteConflict, match="last_seq"), store.transaction() as slow:
+        slow.append("a", spark.range(1))
+        slow.mark("last_seq", 1)
+        with Store(spark, store.root).transaction() as quick:
+            quick.append("a", spark.range(1))
+            quick.mark("last_seq", 1)
+    assert values(store.read("a"), "id") == [0]
+
+
+def test_of_tables_written_side_by_side_none_counts_if_one_fails(spark, store):
+    failing = spark.range(1).select(F.raise_error("made to fail").cast("int").alias("id"))
+    with pytest.raises(Exception, match="made to fail"), store.transaction() as pending:
+        pending.replace_all({"a": spark.range(1), "b": failing})
+    assert "a" not in Store(spark, store.root)
+
+
+def test_a_temporary_copy_lasts_as_long_as_its_block(spark):
+    with temporary_copy(spark.range(3)) as copy:
+        files = [Path(path.removeprefix("file://")) for path in copy.inputFiles()]
+        assert values(copy, "id") == [0, 1, 2]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_an_empty_transaction_writes_nothing(store):
     with store.transaction():
         pass

@@ -14,6 +14,7 @@ from caserelay.sources.store import Store
 from caserelay.streaming import change_feed, monitors, sending, tracking
 from caserelay.streaming.runner import Cadence
 from caserelay.sync.delivery import unpaced
+from caserelay.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql
 from tests.doubles import stopped_at_commit
@@ -72,6 +73,29 @@ def test_only_new_versions_are_sent_after_a_restart(spark, tables, work_dir, end
     assert endpoint.received() == ["C3", "C3", "C4", "C9"]
 
 
+def test_streamed_changes_reach_the_stored_cases(spark, tables, work_dir, endpoint):
+    settled = {"run_date": at(100), "run_status": "COMPLETE"}
+    data = tables(
+        voc_master=[case(3, **settled), case(4, **settled), case(8, voc_no="R8")],
+        case_changes=[change(1, 3, 10, op="DELETE"), change(2, 4, 10, op="DELETE")],
+    )
+    run = partial(sending.sync_stream, spark, data, work_dir, sender=unpaced(endpoint))
+    run()
+    add_file(data, "case_changes", [change(3, 3, 20, op="INSERT", status="BACK"), change(4, 9)])
+    run()
+
+    cases = Workspace(spark, data, work_dir).cases()
+    assert values(cases, "voc_no", "status") == [("C3", "BACK"), ("C9", "OPEN"), ("R8", "OPEN")]
+    # The case that came back kept its sync state, which is later than its new version.
+    assert endpoint.received() == ["C9"]
+
+
+def test_a_long_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, work_dir):
+    data = write_tables(tmp_path / "tables", files=2, case_changes=[change(1, 1), change(2, 1)])
+    change_feed.missed_edit_stream(spark, data, work_dir, cadence=Cadence(batches=1, max_files=1))
+    assert Store(spark, work_dir).mark("missed_edits.last_batch") == 1
+
+
 def test_a_following_stream_retries_failures_while_nothing_arrives(spark, tables, endpoint):
     data = tables(voc_master=[case(3), case(5)])
     cadence = Cadence(follow=True, interval=timedelta(seconds=1))
@@ -108,6 +132,20 @@ def test_a_late_edit_joins_two_bursts(spark, tables, work_dir):
     assert values(run().drop("id")) == [(at(0), at(120), 3, 3, None)]
 
 
+def test_a_late_edit_at_the_end_of_a_burst_leaves_one_burst(spark, tables, work_dir):
+    data = tables(case_changes=[change(5, 1, 30, status="A"), change(6, 2, 30, status="B")])
+    run = partial(change_feed.edit_bursts_stream, spark, data, work_dir)
+    run()
+    add_file(data, "case_changes", [change(1, 1, 30, status="C"), change(9, 2, 30, status="D")])
+    assert values(run(), "edits", "last_change_id", "last_status") == [(2, 5, "A"), (2, 9, "D")]
+
+
+def test_a_flood_of_edits_reaches_the_window_as_one_row_a_minute(spark, tables):
+    data = tables(case_changes=[change(number, 1, number / 10) for number in range(1200)])
+    edits = Workspace(spark, data).table("case_changes")
+    assert values(change_feed.short_bursts(edits, timedelta(minutes=1)), "edits") == [600, 600]
+
+
 def test_late_successes_withdraw_an_alert(spark, tables, work_dir):
     data = tables(delivery_attempts=[attempt(number, 1, http_status=500) for number in range(3)])
     run = partial(monitors.failure_alert_stream, spark, data, work_dir)
