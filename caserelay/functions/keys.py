@@ -10,7 +10,7 @@ NUMBER_PATTERN = r"\A[0-9]{1,18}\z"
 
 def uuid_key(text: Column) -> Column:
     """A hyphenated UUID in either letter case, as lower case. Nothing is trimmed."""
-    return F.when(text.rlike(UUID_PATTERN), F.lower(text))
+    return F.when(text.rlike(UUID_PATTERN), F.translate(text, "ABCDEF", "abcdef"))
 
 
 def numeric_key(text: Column) -> Column:

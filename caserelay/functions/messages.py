@@ -3,10 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caserelay.functions.keys import uuid_key
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A message as the dispatcher writes it, with nothing in it that JSON would have to unescape.
-_PLAIN_MESSAGE = r'\A\{"vocMasterId":"[^"\\\x00-\x1F]*+","vocNo":"[^"\\\x00-\x1F]*+"\}\z'
+_PLAIN_MESSAGE = (
+    r'\A\{"vocMasterId":"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"'
+    r',"vocNo":"\w*+"\}\z'
+)
+_PLAIN_ID_START, _PLAIN_ID_LENGTH = len('{"vocMasterId":"') + 1, 36
 _IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 
 # Control characters whose JSON escape holds a hexadecimal letter.
@@ -41,18 +47,15 @@ def job_run_message(job_id: Column) -> Column:
 
 
 def case_message_fields(payload: Column) -> Column:
-    """The top-level ``vocMasterId`` and ``vocNo``; null unless the payload is one JSON object.
+    """A struct of the top-level ``vocMasterId`` and ``vocNo``, and the ``case_id`` that is meant.
 
-    Nearly all messages are the dispatcher's own, and are simply cut at their quotes. The parser
-    is several times slower, and slower still on text that it has to refuse.
+    It is null unless the payload is one JSON object. Nearly all messages are the dispatcher's
+    own and are simply cut apart; the parser is slow, most of all on text that it has to refuse.
     """
-    case_id, voc_no = (
-        F.substring_index(F.substring_index(payload, '"', closing_quote), '"', -1)
-        for closing_quote in (4, 8)
-    )
-    plain = F.struct(case_id.alias("vocMasterId"), voc_no.alias("vocNo"))
-    parsed = F.when(payload.rlike(_IN_BRACES), _parsed_fields(payload))
-    return F.when(payload.rlike(_PLAIN_MESSAGE), plain).otherwise(parsed)
+    case_id = F.substring(payload, _PLAIN_ID_START, _PLAIN_ID_LENGTH)
+    voc_no = F.substring_index(F.substring_index(payload, '"', -2), '"', 1)
+    plain = F.when(payload.rlike(_PLAIN_MESSAGE), _fields(case_id, voc_no, case_id))
+    return plain.when(payload.rlike(_IN_BRACES), _parsed_fields(payload))
 
 
 def _parsed_fields(payload: Column) -> Column:
@@ -62,5 +65,14 @@ def _parsed_fields(payload: Column) -> Column:
         "array<struct<vocMasterId: string, vocNo: string>>",
         STRICT_JSON,
     )
-    # Inside the lambda the parsed pair is a variable, so the text is parsed once for both uses.
-    return F.transform(F.array(pair), lambda items: F.when(F.size(items) == 2, items[0]))[0]
+
+    def first_of(items: Column) -> Column:
+        raw_id = items[0]["vocMasterId"]
+        return F.when(F.size(items) == 2, _fields(raw_id, items[0]["vocNo"], uuid_key(raw_id)))
+
+    # Inside the lambda the parsed pair is a variable, so the text is parsed once for all uses.
+    return F.transform(F.array(pair), first_of)[0]
+
+
+def _fields(raw_id: Column, voc_no: Column, case_id: Column) -> Column:
+    return F.struct(raw_id.alias("vocMasterId"), voc_no.alias("vocNo"), case_id.alias("case_id"))

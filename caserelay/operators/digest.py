@@ -14,6 +14,7 @@ from caserelay.operators.skew import lookup_join
 
 KEYS_PER_BLOCK = 24
 WORDS = tuple(f"word_{number}" for number in range(8))
+BLOCK_BYTES = 8 * (len(WORDS) + 1)
 
 
 class Digest(NamedTuple):
@@ -23,9 +24,9 @@ class Digest(NamedTuple):
     size: int
 
 
-def build_digest(rows: DataFrame, key: str) -> Digest:
-    """Summarise the values of column ``key``."""
-    size = max(1, ceil(rows.count() / KEYS_PER_BLOCK))
+def build_digest(rows: DataFrame, key: str, size: int | None = None) -> Digest:
+    """Summarise the values of column ``key`` in ``size`` blocks, or in as many as they need."""
+    size = size or max(1, ceil(rows.count() / KEYS_PER_BLOCK))
     words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
     return Digest(rows.groupBy(_block(key, size).alias("block")).agg(*words), size)
 
@@ -33,11 +34,19 @@ def build_digest(rows: DataFrame, key: str) -> Digest:
 def probe_digest(rows: DataFrame, key: str, digest: Digest, name: str) -> DataFrame:
     """Add a flag ``name`` that is true for every summarised key and false for nearly all others."""
     placed = rows.withColumn("block", _block(key, digest.size))
-    hits = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()]
-    found = F.least(*hits).eqNullSafe(True).alias(name)
+    found = _has_bits(key).eqNullSafe(True).alias(name)
     return lookup_join(placed, digest.blocks, ["block"]).select(*rows.columns, found)
 
 
+def matches_block(key: str, size: int) -> Column:
+    """The condition for joining rows to those blocks of a digest that may hold their key."""
+    return (F.col("block") == _block(key, size)) & _has_bits(key)
+
+
+def _has_bits(key: str) -> Column:
+    return F.least(*(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()))
+
+
 def _block(key: str, size: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(size))
 

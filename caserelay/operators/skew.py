@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A slice is the share of one key's rows that goes to one task.
@@ -56,10 +56,15 @@ def hot_keys(rows: DataFrame, key: Sequence[str], derive: Derive | None = None)
     return dict(sizes.where(F.col("slices") >= 2).collect())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether Spark's size estimate is within ``max_bytes`` or the session's broadcast limit."""
     if max_bytes is None:
-        max_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        max_bytes = broadcast_limit(rows.sparkSession)
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
 
 
@@ -100,17 +105,6 @@ def lookup_join(
     )
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """Drop rows with other keys ahead of an aggregate or a join, if that needs no shuffle.
-
-    This keeps a small batch from shuffling a large table. With too many keys to broadcast, all
-    rows stay: aggregating first and joining afterwards is then cheaper, and immune to skew.
-    """
-    if keys is not None and fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows
-
-
 def repeat_rows(rows: DataFrame, copies: Column, spread: bool) -> DataFrame:
     """Each row ``copies`` times, at least once. ``spread`` shares the copying out over tasks."""
     chunks = rows.withColumn("_left", F.explode(_count_down(copies, COPIES_PER_CHUNK)))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.changes import DELETE, REKEY
 from caserelay.operators import referential
+from caserelay.operators.narrowing import narrowing_to
 from caserelay.operators.referential import ForeignKey, Propagated
-from caserelay.operators.skew import narrow_to
 from caserelay.sources.rules import FOREIGN_KEYS, REQUESTS
 from caserelay.workspace import Workspace
 
@@ -108,9 +108,9 @@ def _with_row_counts(
     may repeat one key any number of times.
     """
     report = verdicts.where(counted)
-    keys = report.select(key)
+    narrow = narrowing_to(report.select(key))
     for name, holder in holders.items():
-        counts = narrow_to(holder.toDF(key), keys).groupBy(key).agg(F.count("*").alias(name))
+        counts = narrow(holder.toDF(key)).groupBy(key).agg(F.count("*").alias(name))
         report = report.join(counts, key, "left")
     whole = report.unionByName(verdicts.where(~counted), allowMissingColumns=True)
     return whole.fillna(0, list(holders)).select(*verdicts.columns, *holders)

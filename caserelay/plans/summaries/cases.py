@@ -10,6 +10,7 @@ from caserelay.functions.cases import SYNCED_PREFIX, has_prefix
 from caserelay.functions.envelope import soap_envelope
 from caserelay.functions.keys import uuid_key
 from caserelay.functions.times import timestamp_literal
+from caserelay.operators.narrowing import narrowing_to
 from caserelay.sources.store import Store
 from caserelay.sync.enrichment import (
     SUMMARY_COLUMNS,
@@ -125,7 +126,7 @@ def refresh_note_summary(store: Store, new_entries: DataFrame) -> DataFrame:
     """Upsert the summarised cases for which a new entry is later than the stored one."""
     with store.transaction() as pending:
         noted = new_entries.select(F.col("voc_master_id").alias("id"))
-        held = store.read(NOTE_SUMMARY, needed=noted).select(
+        held = store.read(NOTE_SUMMARY, narrowing_to(noted)).select(
             "id", "voc_no", F.struct("created_at", "tracking_id").alias("held")
         )
         # A case without a note holds a struct of nulls, which sorts before every entry.

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caserelay.operators.skew import fits_broadcast, narrow_to
+from caserelay.operators.narrowing import Narrow, keep_all
+from caserelay.operators.skew import fits_broadcast
 from caserelay.session import side_by_side
 from caserelay.sources.files import SharedFolder
 from caserelay.sources.tables import empty_table
@@ -67,21 +68,21 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
-        """The committed rows of a table; if few keys are ``needed``, perhaps only theirs."""
-        return self._read_table(name, self._tables[name], needed)
+    def read(self, name: str, narrow: Narrow = keep_all) -> DataFrame:
+        """The committed rows of a table. ``narrow`` drops keys before versions are compared."""
+        return self._read_table(name, self._tables[name], narrow)
 
-    def read_with_removed(self, name: str, needed: DataFrame | None = None) -> DataFrame:
+    def read_with_removed(self, name: str, narrow: Narrow = keep_all) -> DataFrame:
         """Like :meth:`read`, but a removed key shows the row that removed it."""
-        return self._read_parts(name, self._tables[name], needed).drop(REMOVED)
+        return self._read_parts(name, self._tables[name], narrow).drop(REMOVED)
 
     def read_or_empty(
-        self, name: str, schema: StructType | str, needed: DataFrame | None = None
+        self, name: str, schema: StructType | str, narrow: Narrow = keep_all
     ) -> DataFrame:
         """The given columns of a table that may not have been written yet."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if name in self:
-            return self.read(name, needed).select(fields.fieldNames())
+            return self.read(name, narrow).select(fields.fieldNames())
         return empty_table(self.spark, fields)
 
     def folders(self, name: str) -> list[str]:
@@ -162,16 +163,16 @@ class Store:
         writer.parquet(self._folder(name, part))
         return part
 
-    def _read_table(self, name: str, table: _Table, needed: DataFrame | None) -> DataFrame:
-        rows = self._read_parts(name, table, needed)
+    def _read_table(self, name: str, table: _Table, narrow: Narrow) -> DataFrame:
+        rows = self._read_parts(name, table, narrow)
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED) if table.key else rows
 
-    def _read_parts(self, name: str, table: _Table, needed: DataFrame | None = None) -> DataFrame:
+    def _read_parts(self, name: str, table: _Table, narrow: Narrow = keep_all) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(PART, "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
 
         def scan(parts: list[str]) -> DataFrame:
-            return narrow_to(reader.parquet(*(self._folder(name, part) for part in parts)), needed)
+            return narrow(reader.parquet(*(self._folder(name, part) for part in parts)))
 
         parts = list(table.parts)
         if table.key and len(parts) > 1:
@@ -194,9 +195,9 @@ class Transaction:
         self.marks: dict[str, int | str] = {}
         self._tables_before, self._marks_before = store._tables, store._marks
 
-    def read(self, name: str, needed: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table as it will be once this transaction is committed."""
-        return self.store._read_table(name, self.store._tables_after(self)[name], needed)
+        return self.store._read_table(name, self.store._tables_after(self)[name], keep_all)
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.cases import COMPLETE, has_prefix
 from caserelay.functions.changes import defect, is_dated
 from caserelay.functions.times import period_number, timestamp_literal
+from caserelay.operators.narrowing import narrowing_to
 from caserelay.operators.skew import lookup_join
 from caserelay.sources.store import Store, Transaction
 from caserelay.streaming.ledger import append_unseen, unseen
@@ -71,7 +72,7 @@ def missed_edit_stream(
 
     def raise_alerts(pending: Transaction, edits: DataFrame) -> None:
         fresh = unseen(space.store, MISSED_EDITS, edits, "change_id")
-        cases = space.cases(needed=edits.select("id"))
+        cases = space.cases(narrowing_to(edits.select("id")))
         pending.append(MISSED_EDITS, hidden_edits(fresh, cases, keys_like=edits))
 
     job = StreamJob(space, "missed_edits", cadence)
@@ -108,7 +109,7 @@ def update_bursts(pending: Transaction, edits: DataFrame) -> None:
     (earliest,) = fresh.agg(F.min("updated_at")).first()
     if earliest is None:
         return
-    stored = pending.store.read_or_empty(BURSTS, BURST_SCHEMA, needed=fresh.select("id"))
+    stored = pending.store.read_or_empty(BURSTS, BURST_SCHEMA, narrowing_to(fresh.select("id")))
     # Bursts are keyed by their end, so this filter reaches the stored files and skips old ones.
     reachable = stored.where(F.col("burst_end") >= timestamp_literal(earliest - TICK_INTERVAL))
     changed = join_bursts(reachable, short_bursts(fresh, TICK_INTERVAL), TICK_INTERVAL)

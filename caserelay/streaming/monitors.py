@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.attempts import is_accepted, is_finished
 from caserelay.functions.times import hour_number, hour_start, period_number
-from caserelay.operators.skew import narrow_to
+from caserelay.operators.narrowing import narrowing_to
 from caserelay.sources.scratch import temporary_copy
 from caserelay.sources.store import Transaction
 from caserelay.streaming.ledger import add_to_totals, append_unseen, within_span
@@ -57,12 +57,13 @@ def queue_intake_stream(
 def hourly_mentions(messages: DataFrame, cases: DataFrame) -> DataFrame:
     """The ``count`` of messages per ``hour`` and ``case_id``, and the ``kind`` they are of."""
     parsed = parse_messages(messages)
-    stored = cases.select(F.col("id").alias("case_id"), F.lit(True).alias("stored"))
+    narrow = narrowing_to(parsed.select("case_id"))
+    stored = narrow(cases.select(F.col("id").alias("case_id"), F.lit(True).alias("stored")))
     kind = F.when(F.isnull("case_id"), "unusable").when(F.col("stored"), "known")
     return (
         parsed.groupBy(hour_number(F.col("enqueued_at")).alias("hour"), "case_id")
         .count()
-        .join(narrow_to(stored, parsed.select("case_id")), "case_id", "left")
+        .join(stored, "case_id", "left")
         .select("hour", "case_id", kind.otherwise("ghosts").alias("kind"), "count")
     )
 

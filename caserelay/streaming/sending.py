@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.cases import ERROR, has_prefix, is_out_of_date
 from caserelay.functions.times import timestamp_literal
+from caserelay.operators.narrowing import keep_all, narrowing_to
 from caserelay.operators.picking import latest_per_key
 from caserelay.sources.store import Transaction
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
@@ -81,10 +82,11 @@ class ChangeSync:
 
     def _merged(self, changes: DataFrame) -> DataFrame:
         """The cases that the batch may concern, in their new version, and whether each is due."""
-        needed = None if self.failed is None else changes.select("id").union(self.failed)
+        changed = changes.select("id")
+        narrow = keep_all if self.failed is None else narrowing_to(changed.union(self.failed))
         versions = with_state(
-            current_versions(self.space, needed).withColumn("tried_here", F.lit(False)),
-            stored_states(self.space.store, needed).withColumn("tried_here", F.lit(True)),
+            current_versions(self.space, narrow).withColumn("tried_here", F.lit(False)),
+            stored_states(self.space.store, narrow).withColumn("tried_here", F.lit(True)),
         )
         # A late change is dated before the last send, so its time alone would not make it due.
         supersedes_sent = F.col("tried_here") & (F.col("outcome") != KEPT)

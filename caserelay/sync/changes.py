@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from caserelay.functions.cases import CATEGORY_LEVELS
 from caserelay.functions.changes import DELETE, merge_obstacle
 from caserelay.operators.defaults import fill_defaults
+from caserelay.operators.narrowing import Narrow, keep_all
 from caserelay.operators.picking import latest_per_key
-from caserelay.operators.skew import narrow_to
 from caserelay.sources.rules import CASE_DEFAULTS
 from caserelay.sources.schemas import declared_schema
 from caserelay.sources.store import Transaction
@@ -55,12 +55,12 @@ def quarantine_unusable(pending: Transaction, changes: DataFrame) -> None:
     pending.append(UNUSABLE_CHANGES, unusable.join(quarantined, "change_id", "left_anti"))
 
 
-def current_versions(space: Workspace, needed: DataFrame | None = None) -> DataFrame:
+def current_versions(space: Workspace, narrow: Narrow = keep_all) -> DataFrame:
     """The cases and the markers, each with the ``change_id`` and ``op`` that wrote it, if any."""
     if CASES in space.store:
-        rows = space.store.read_with_removed(CASES, needed)
+        rows = space.store.read_with_removed(CASES, narrow)
     else:
-        rows = narrow_to(space.source.read(CASES), needed)
+        rows = narrow(space.source.read(CASES))
     if "change_id" not in rows.columns:
         unknown = F.lit(None)
         rows = rows.withColumns({"change_id": unknown.cast("bigint"), "op": unknown.cast("string")})

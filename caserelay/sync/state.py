@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.attempts import classify_outcome
 from caserelay.functions.cases import IN_PROGRESS
 from caserelay.functions.times import timestamp_literal
+from caserelay.operators.narrowing import Narrow, keep_all
 from caserelay.operators.updates import keyed_update
 from caserelay.sources.store import Store, Transaction
 
@@ -40,9 +41,9 @@ def save_state(pending: Transaction, states: DataFrame, all_cases: bool = False)
     return pending.upsert(SYNC_STATE, states.select(*STATE_COLUMNS), ["id"], whole_table=all_cases)
 
 
-def stored_states(store: Store, needed: DataFrame | None = None) -> DataFrame:
+def stored_states(store: Store, narrow: Narrow = keep_all) -> DataFrame:
     """The last state of every case that has been touched in ``store``."""
-    return store.read_or_empty(SYNC_STATE, STATE_SCHEMA, needed)
+    return store.read_or_empty(SYNC_STATE, STATE_SCHEMA, narrow)
 
 
 def with_state(cases: DataFrame, states: DataFrame) -> DataFrame:
@@ -50,9 +51,9 @@ def with_state(cases: DataFrame, states: DataFrame) -> DataFrame:
     return keyed_update(cases, states, "id").table
 
 
-def with_stored_state(cases: DataFrame, store: Store, needed: DataFrame | None = None) -> DataFrame:
-    """The cases with their last committed state. ``needed``, if given, holds all their ids."""
-    return with_state(cases, stored_states(store, needed)) if SYNC_STATE in store else cases
+def with_stored_state(cases: DataFrame, store: Store, narrow: Narrow = keep_all) -> DataFrame:
+    """The cases with their last committed state. ``narrow`` must keep all their ids."""
+    return with_state(cases, stored_states(store, narrow)) if SYNC_STATE in store else cases
 
 
 def _state(rows: DataFrame, run_date: Column, run_status: Column) -> DataFrame:

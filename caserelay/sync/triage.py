@@ -15,14 +15,19 @@ QUARANTINE = "quarantine"
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the payload's ``raw_id`` and ``raw_voc_no``, and ``case_id`` if that id is a UUID."""
     # Filters cannot be pushed through a generator, so each payload is parsed only once.
-    fields = F.inline(F.array(case_message_fields(F.col("payload")))).alias("raw_id", "raw_voc_no")
-    return messages.select("*", fields).withColumn("case_id", uuid_key(F.col("raw_id")))
+    fields = F.inline(F.array(case_message_fields(F.col("payload"))))
+    return messages.select("*", fields.alias("raw_id", "raw_voc_no", "case_id"))
 
 
-def named_cases(messages: DataFrame, cases: DataFrame) -> DataFrame:
-    """The cases that some message names, each with the ``seq`` of the first that does."""
+def first_mentions(messages: DataFrame) -> DataFrame:
+    """Each ``id`` that some message names, with the ``seq`` of the first that does."""
     named = parse_messages(messages).groupBy(F.col("case_id").alias("id"))
-    return cases.join(named.agg(F.min("seq").alias("seq")), "id")
+    return named.agg(F.min("seq").alias("seq"))
+
+
+def named_cases(messages: DataFrame, cases: DataFrame) -> DataFrame:
+    """The cases that some message names, each with the ``seq`` of its first mention."""
+    return cases.join(first_mentions(messages), "id")
 
 
 def with_case_standing(messages: DataFrame, named: DataFrame) -> DataFrame:

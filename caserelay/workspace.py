@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caserelay.operators.skew import narrow_to
+from caserelay.operators.narrowing import Narrow, keep_all
 from caserelay.sources.schemas import declared_schema
 from caserelay.sources.scratch import new_work_dir
 from caserelay.sources.store import Store
@@ -23,15 +23,12 @@ class Workspace:
         self.source = ParquetSource(spark, source) if isinstance(source, str) else source
         self.store = Store(spark, work_dir or new_work_dir(spark))
 
-    def table(self, name: str, needed: DataFrame | None = None) -> DataFrame:
-        """The stored version of a table if a job has written one, else the source's.
-
-        If only a few keys are ``needed``, the other rows are dropped before any shuffle.
-        """
+    def table(self, name: str, narrow: Narrow = keep_all) -> DataFrame:
+        """The stored version of a table if a job has written one, else the source's."""
         if name in self.store:
-            return self.store.read(name, needed).select(declared_schema(name).fieldNames())
-        return narrow_to(self.source.read(name), needed)
+            return self.store.read(name, narrow).select(declared_schema(name).fieldNames())
+        return narrow(self.source.read(name))
 
-    def cases(self, needed: DataFrame | None = None) -> DataFrame:
-        """The cases with their current sync state; ``needed`` is as for :meth:`table`."""
-        return with_stored_state(self.table("voc_master", needed), self.store, needed)
+    def cases(self, narrow: Narrow = keep_all) -> DataFrame:
+        """The cases with their current sync state. ``narrow`` drops ids before any shuffle."""
+        return with_stored_state(self.table("voc_master", narrow), self.store, narrow)

@@ -8,7 +8,7 @@ import pytest
 from caserelay.session import build_session
 from tests.doubles import RecordingEndpoint
 from tests.rows import write_tables
-from tests.settings import AS_IF_HUGE, applied
+from tests.settings import AS_IF_HUGE, SHORT_RUNS, applied
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            **SHORT_RUNS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -132,15 +132,17 @@ def test_only_a_whole_json_object_is_a_message(evaluate):
     assert found == list(expected.values())
 
 
-def test_plain_messages_are_read_like_a_standard_parser_reads_them(evaluate):
-    texts = ["", "C1", "ไฟ🙂", "a,b:{c}", "\\u0041", '\\"', "\\", "\t", '","vocNo":"', '"}']
+def test_messages_are_read_like_a_standard_parser_reads_them(evaluate):
+    key = "abcdef00-0000-4000-8000-000000000001"
+    texts = [key, key.upper(), "", "C1", "ไฟ🙂", "\\u0041", '\\"', "\\", "\t", '","vocNo":"', '"}']
     payloads = [f'{{"vocMasterId":"{a}","vocNo":"{b}"}}' for a in texts for b in texts]
 
     def parse(payload: str) -> tuple | None:
         try:
-            return tuple(json.loads(payload).values())
+            raw_id, voc_no = json.loads(payload).values()
         except ValueError:
             return None
+        return raw_id, voc_no, key if raw_id.lower() == key else None
 
     assert evaluate(case_message_fields(F.col("text")), payloads) == list(map(parse, payloads))
 

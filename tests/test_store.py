@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from caserelay.operators.narrowing import narrowing_to
 from caserelay.sources import store as store_module
 from caserelay.sources.scratch import materialize, shared_root, temporary_copy
 from caserelay.sources.store import Store, WriteConflict
@@ -78,7 +79,7 @@ def test_needed_keys_are_picked_out_before_versions_are_compared(spark, store, c
     with store.transaction() as pending:
         pending.upsert("a", pairs(spark, (0, "old"), (1, "old")), ["id"])
         pending.upsert("a", pairs(spark, (0, "new")), ["id"])
-    rows = store.read("a", needed=spark.range(1))
+    rows = store.read("a", narrowing_to(spark.range(1)))
     rows.explain()
     plan = capsys.readouterr().out
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
