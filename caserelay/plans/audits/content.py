@@ -12,6 +12,7 @@ from caserelay.sync.enrichment import (
     payloads,
     status_codes,
     with_detail_count,
+    with_mapping,
 )
 from caserelay.workspace import Workspace
 
@@ -48,6 +49,37 @@ def doubtful_paths(cases: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def outdated_mapping_names(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Find the category names in sent descriptions that differ from those in the category tree."""
+    table = Workspace(spark, data_dir, work_dir).table
+    synced = table("voc_master").where(has_prefix())
+    return differing_names(synced, table("voc_mapping"), table("voc_categories"))
+
+
+def differing_names(cases: DataFrame, mapping: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each level of a mapping row in use whose name is not its category's, and the cases hit."""
+    paths = cases.groupBy(*CATEGORY_LEVELS).agg(F.count("*").alias("cases"))
+    used = with_mapping(paths, mapping).select("mapping_id", "cases")
+    levels = [
+        F.struct(
+            F.lit(level).alias("kind"),
+            F.col(f"{level}_id").alias("category_id"),
+            F.col(f"{level}_name").alias("sent_name"),
+        )
+        for level in CATEGORY_LEVELS
+    ]
+    sent = mapping.select(F.col("id").alias("mapping_id"), F.inline(F.array(*levels)))
+    current = categories.select("kind", "id", "name").toDF("kind", "category_id", "current_name")
+    return (
+        sent.join(current, ["kind", "category_id"])
+        .where(~F.col("sent_name").eqNullSafe(F.col("current_name")))
+        .join(used, "mapping_id")
+        .select(*sent.columns, "current_name", "cases")
+    )
+
+
 def status_translation_gaps(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

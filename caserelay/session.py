@@ -1,8 +1,9 @@
 """Spark session set-up."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,8 +36,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
-    """Run independent Spark actions at once, so that one's last tasks leave no executor idle."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once, so that no executor waits while one is planned.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -210,7 +210,7 @@ class Transaction:
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, writing them at the same time."""
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
-        return dict(zip(tables, side_by_side(self.store.spark, writes)))
+        return dict(zip(tables, side_by_side(self.store.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table."""

@@ -1,6 +1,7 @@
 """Streams that land and watch the change feed."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from caserelay.functions.changes import defect, is_dated
 from caserelay.functions.times import period_number, timestamp_literal
 from caserelay.operators.narrowing import narrowing_to
 from caserelay.operators.skew import lookup_join
+from caserelay.session import side_by_side
 from caserelay.sources.store import Store, Transaction
 from caserelay.streaming.ledger import append_unseen, unseen
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
@@ -50,9 +52,14 @@ def land_changes(pending: Transaction, changes: DataFrame) -> None:
     )
     key = ("received_day", "change_id")
     usable = judged.where(F.isnull("reason")).drop("reason")
-    fresh = unseen(pending.store, LANDED_CHANGES, usable, *key)
-    pending.append_by_day(LANDED_CHANGES, fresh, "received_day")
-    append_unseen(pending, QUARANTINED_CHANGES, judged.where(F.isnotnull("reason")), *key)
+    bad = judged.where(F.isnotnull("reason"))
+
+    def land() -> None:
+        fresh = unseen(pending.store, LANDED_CHANGES, usable, *key)
+        pending.append_by_day(LANDED_CHANGES, fresh, "received_day")
+
+    quarantine = partial(append_unseen, pending, QUARANTINED_CHANGES, bad, *key)
+    side_by_side(pending.store.spark, land, quarantine)
 
 
 def landing_register(store: Store) -> DataFrame:

@@ -10,6 +10,7 @@ from caserelay.functions.cases import ERROR, has_prefix, is_out_of_date
 from caserelay.functions.times import timestamp_literal
 from caserelay.operators.narrowing import keep_all, narrowing_to
 from caserelay.operators.picking import latest_per_key
+from caserelay.session import side_by_side
 from caserelay.sources.store import Transaction
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.sync.changes import (
@@ -68,7 +69,10 @@ class ChangeSync:
     failed: DataFrame | None = None
 
     def __call__(self, pending: Transaction, changes: DataFrame) -> None:
-        quarantine_unusable(pending, changes)
+        steps = (quarantine_unusable, self._merge_and_send)
+        side_by_side(self.space.spark, *(partial(step, pending, changes) for step in steps))
+
+    def _merge_and_send(self, pending: Transaction, changes: DataFrame) -> None:
         merged = self._merged(changes)
         is_first_copy = CASES not in self.space.store
         if not is_first_copy:

@@ -10,14 +10,6 @@ from caserelay.operators.skew import MIN_SLICE_ROWS_SETTING
 # Makes a few rows take the paths of a very large table: no broadcasts, and hot keys are split.
 AS_IF_HUGE = {MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# On so few rows the time goes into compiling and loading classes, not into running them.
-SHORT_RUNS = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
-    "spark.sql.artifact.isolation.enabled": "false",
-}
-
 
 @contextmanager
 def applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
