@@ -42,3 +42,8 @@ def narrowing_to(keys: DataFrame) -> Narrow:
         return keep_all
     blocks, matches = build_digest(keys, key, size).blocks, matches_block(key, size)
     return lambda rows: rows.join(F.broadcast(blocks), matches, "left_semi")
+
+
+def narrow_if_large(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to ``keys``, unless they are so few that it would cost more than it saves."""
+    return rows if fits_broadcast(rows) else narrowing_to(keys)(rows)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caserelay.operators.narrowing import narrow_if_large
 from caserelay.sources.store import Store, Transaction
 
 
@@ -18,13 +19,15 @@ def within_span(batch: DataFrame, column: str) -> Column:
 def unseen(store: Store, table: str, batch: DataFrame, *key: str) -> DataFrame:
     """The distinct rows of ``batch`` whose ``key`` the stored table lacks.
 
-    Spark's streaming de-duplication sends all copies of a row to one task; this drops them first.
+    The key's first column should rise with time, and its last be the most selective. Spark's
+    streaming de-duplication sends all copies of a row to one task; this drops them first.
     """
     once = batch.distinct()
     if table not in store:
         return once
-    nearby = store.read(table).where(within_span(batch, key[0]))
-    return once.join(nearby, list(key), "left_anti").select(batch.columns)
+    nearby = store.read(table).where(within_span(batch, key[0])).select(*key)
+    candidates = narrow_if_large(nearby, batch.select(key[-1]))
+    return once.join(candidates, list(key), "left_anti").select(batch.columns)
 
 
 def append_unseen(pending: Transaction, table: str, batch: DataFrame, *key: str) -> DataFrame:

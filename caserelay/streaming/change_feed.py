@@ -12,8 +12,8 @@ from caserelay.functions.times import period_number, timestamp_literal
 from caserelay.operators.narrowing import narrowing_to
 from caserelay.operators.skew import lookup_join
 from caserelay.session import side_by_side
+from caserelay.sources.ledger import append_unseen, unseen
 from caserelay.sources.store import Store, Transaction
-from caserelay.streaming.ledger import append_unseen, unseen
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.sync.dispatcher import TICK_INTERVAL
 from caserelay.workspace import Workspace

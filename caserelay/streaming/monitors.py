@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.attempts import is_accepted, is_finished
 from caserelay.functions.times import hour_number, hour_start, period_number
-from caserelay.operators.narrowing import narrowing_to
+from caserelay.operators.narrowing import narrow_if_large
+from caserelay.sources.ledger import add_to_totals, append_unseen, within_span
 from caserelay.sources.scratch import temporary_copy
 from caserelay.sources.store import Transaction
-from caserelay.streaming.ledger import add_to_totals, append_unseen, within_span
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.sync.triage import parse_messages
 from caserelay.workspace import Workspace
@@ -57,8 +57,8 @@ def queue_intake_stream(
 def hourly_mentions(messages: DataFrame, cases: DataFrame) -> DataFrame:
     """The ``count`` of messages per ``hour`` and ``case_id``, and the ``kind`` they are of."""
     parsed = parse_messages(messages)
-    narrow = narrowing_to(parsed.select("case_id"))
-    stored = narrow(cases.select(F.col("id").alias("case_id"), F.lit(True).alias("stored")))
+    ids = narrow_if_large(cases.select(F.col("id").alias("case_id")), parsed.select("case_id"))
+    stored = ids.withColumn("stored", F.lit(True))
     kind = F.when(F.isnull("case_id"), "unusable").when(F.col("stored"), "known")
     return (
         parsed.groupBy(hour_number(F.col("enqueued_at")).alias("hour"), "case_id")
@@ -142,15 +142,19 @@ def update_unserved(pending: Transaction, events: DataFrame) -> None:
         "seq", "enqueued_at", (F.col("enqueued_at") + SERVICE_TIME).alias("deadline"), "payload"
     )
     in_span = within_span(events, "seq")
+    waiting, takes = (
+        narrow_if_large(rows.where(in_span), events.select("seq"))
+        for rows in (stored, pending.read(MESSAGE_TAKES))
+    )
     open_messages = arrived.withColumn("is_new", F.lit(True)).unionByName(
-        stored.where(in_span), allowMissingColumns=True
+        waiting, allowMissingColumns=True
     )
     first, last = (
         F.col(start).between(F.col("enqueued_at"), F.col("deadline"))
         for start in ("first_start", "last_start")
     )
     judged = (
-        open_messages.join(pending.read(MESSAGE_TAKES).where(in_span), "seq", "left")
+        open_messages.join(takes, "seq", "left")
         .groupBy(*open_messages.columns)
         .agg(F.bool_or(first | last).eqNullSafe(True).alias("served"))
     )

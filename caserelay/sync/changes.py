@@ -14,6 +14,7 @@ from caserelay.functions.changes import DELETE, merge_obstacle
 from caserelay.operators.defaults import fill_defaults
 from caserelay.operators.narrowing import Narrow, keep_all
 from caserelay.operators.picking import latest_per_key
+from caserelay.sources.ledger import append_unseen
 from caserelay.sources.rules import CASE_DEFAULTS
 from caserelay.sources.schemas import declared_schema
 from caserelay.sources.store import Transaction
@@ -50,9 +51,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def quarantine_unusable(pending: Transaction, changes: DataFrame) -> None:
     """Set aside the changes that cannot be merged, each once and with its ``reason``."""
-    unusable = changes.withColumn("reason", merge_obstacle()).dropna(subset=["reason"]).distinct()
-    quarantined = pending.store.read_or_empty(UNUSABLE_CHANGES, "change_id bigint")
-    pending.append(UNUSABLE_CHANGES, unusable.join(quarantined, "change_id", "left_anti"))
+    unusable = changes.withColumn("reason", merge_obstacle()).dropna(subset=["reason"])
+    append_unseen(pending, UNUSABLE_CHANGES, unusable, "change_id")
 
 
 def current_versions(space: Workspace, narrow: Narrow = keep_all) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caserelay.functions.cases import is_claimed
-from caserelay.functions.keys import uuid_key
 from caserelay.functions.messages import case_message_fields
 from caserelay.operators.skew import lookup_join
 
