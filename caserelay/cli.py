@@ -45,13 +45,13 @@ def properties_file(path: str) -> dict[str, str]:
 # How the text after ``--set NAME=`` is read, by the type of the job's setting.
 SETTING_READERS: dict[object, Callable[[str], object]] = {
     str: str,
-    str | None: str,
     int: int,
     int | None: int,
     bool: lambda text: ["false", "true"].index(text) == 1,
     Sequence[str]: lambda text: text.split(","),
     datetime: lambda text: as_utc(datetime.fromisoformat(text)),
     timedelta: seconds,
+    timedelta | None: seconds,
     Endpoint | None: HttpEndpoint,
     Sender | None: lambda url: Sender(HttpEndpoint(url)),
     Cadence: lambda text: Cadence(follow=True, interval=seconds(text)),

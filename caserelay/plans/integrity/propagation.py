@@ -10,6 +10,7 @@ from caserelay.operators import referential
 from caserelay.operators.narrowing import narrowing_to
 from caserelay.operators.referential import ForeignKey, Propagated
 from caserelay.sources.rules import FOREIGN_KEYS, REQUESTS
+from caserelay.sync.changes import keep_deletions
 from caserelay.workspace import Workspace
 
 
@@ -22,6 +23,7 @@ def delete_cases_cascade(
     with space.store.transaction() as pending:
         result = delete_cases(space)
         pending.replace_all(result.tables)
+        keep_deletions(space, pending)
         report = _with_row_counts(
             result.verdicts,
             "id",
@@ -89,6 +91,7 @@ def propagate_key_change(
     with space.store.transaction() as pending:
         result = referential.propagate_key_change(table, "voc_master", asked, foreign_keys)
         pending.replace_all(result.tables)
+        keep_deletions(space, pending)
         report = _with_row_counts(
             result.verdicts,
             "old_id",

@@ -15,6 +15,7 @@ from caserelay.plans import SNAPSHOT_TIME
 from caserelay.sync.changes import (
     VERSION_ORDER,
     current_versions,
+    keep_deletions,
     merge_changes,
     quarantine_unusable,
     save_versions,
@@ -64,6 +65,7 @@ def apply_type_changes(
         moves = pending.replace(APPLIED_TYPE_CHANGES, approved_moves(cases, requests, mapping))
         updates = moves.select("id", *CATEGORY_LEVELS, "updated_at")
         pending.replace("voc_master", keyed_update(cases, updates, "id").table)
+        keep_deletions(space, pending)
     return moves
 
 

@@ -4,7 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caserelay.functions.attempts import is_finished
+from caserelay.operators.numbering import number_rows
 from caserelay.operators.picking import latest_per_key
+from caserelay.sources.schemas import declared_schema
+from caserelay.sources.store import Store
+from caserelay.sync.worker import read_outcomes
+
+
+def own_attempts(store: Store) -> DataFrame:
+    """The sends recorded in ``store``, as a ``delivery_attempts`` table for any of the reports.
+
+    No reply's body is kept, and a send that no message asked for has no ``message_seq``.
+    """
+    columns = declared_schema("delivery_attempts").fieldNames()
+    sends = read_outcomes(store).withColumns(
+        {
+            "message_seq": F.col("seq"),
+            "voc_master_id": F.col("id"),
+            "worker": F.col("worker").cast("string"),
+            "response_body": F.lit(None).cast("string"),
+        }
+    )
+    unnumbered = sends.select("store_version", *(name for name in columns if name != "attempt_id"))
+    order = ["store_version", "started_at", "voc_master_id"]
+    return number_rows(unnumbered, order, "attempt_id").rows.select(columns)
 
 
 def distinct_attempts(attempts: DataFrame, *columns: str | Column) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Of all versions of a case the one with the greatest ``updated_at`` wins. Ties go to a row that no
 change wrote, and then to the greatest ``change_id``. A deleted case stays behind as a marker that
-readers do not see, so that an older change cannot bring it back. The markers last until another
-job rewrites the whole case table.
+readers do not see, so that an older change cannot bring it back.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -86,3 +85,11 @@ def save_versions(pending: Transaction, versions: DataFrame, all_cases: bool) ->
     """Upsert versions into the stored cases, and return those that are not deletions."""
     stored = pending.upsert(CASES, versions, ["id"], is_deletion(), whole_table=all_cases)
     return stored.where(~is_deletion())
+
+
+def keep_deletions(space: Workspace, pending: Transaction) -> None:
+    """Carry the markers of deleted cases over to the case table that ``pending`` has rewritten."""
+    if CASES in space.store and "op" in space.store.read(CASES).columns:
+        markers = current_versions(space).where(is_deletion())
+        still_free = markers.join(pending.read(CASES), "id", "left_anti")
+        save_versions(pending, still_free, all_cases=False)

@@ -1,6 +1,7 @@
 """The dispatcher and the worker: what they send and store, also across stops."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from caserelay.functions.cases import is_due
 from caserelay.plans.cycles import delivering, recovery
 from caserelay.plans.cycles.dispatching import dispatch_backlog, dispatch_cycle
+from caserelay.plans.deliveries.per_case import episodes
+from caserelay.sources.schemas import declared_schema
+from caserelay.sources.store import Store
+from caserelay.sync.attempt_log import own_attempts
 from caserelay.sync.clocks import RehearsalClock
 from caserelay.sync.delivery import unpaced
 from caserelay.sync.dispatcher import dispatch, read_outbox
@@ -81,7 +86,8 @@ def test_claimed_cases_are_sent_once_and_the_rest_is_set_aside(spark, tables, wo
     messages += [message(6, 0, payload=None), message(7, 0, payload='{"vocMasterId":"x"}')]
     data = tables(voc_master=[claimed(2), claimed(3), claimed(5), case(4)], queue_messages=messages)
 
-    result = delivering.delivery_cycle(spark, data, work_dir, endpoint=endpoint)
+    settings = {"endpoint": endpoint, "min_attempt_time": timedelta(0)}
+    result = delivering.delivery_cycle(spark, data, work_dir, **settings)
     for _ in range(2):
         assert values(result, "voc_no", "seq", "http_status", "run_status") == [
             ("C2", 0, None, "ERROR"),
@@ -100,10 +106,29 @@ def test_claimed_cases_are_sent_once_and_the_rest_is_set_aside(spark, tables, wo
     state = ("id", "run_date", "run_status")
     assert values(space.cases().where("voc_no <> 'C4'"), *state) == values(result, *state)
 
-    assert delivering.delivery_cycle(spark, data, work_dir, endpoint=endpoint).isEmpty()
+    assert delivering.delivery_cycle(spark, data, work_dir, **settings).isEmpty()
     assert endpoint.received() == ["C2", "C3", "C5"]
 
 
+def test_a_real_endpoint_is_paced_by_default(spark, tables, endpoint):
+    with patch.object(delivering, "handle_messages") as handle:
+        delivering.delivery_cycle(spark, tables(), endpoint=endpoint)
+    sender = handle.call_args.args[-1]
+    assert (sender.workers, sender.min_attempt_time) == (1, timedelta(seconds=10))
+
+
+def test_the_reports_can_read_the_sends_of_the_service_itself(spark, tables, work_dir):
+    delivering.redeliver_until_settled(spark, tables(voc_master=[case(4), case(5)]), work_dir)
+    log = own_attempts(Store(spark, work_dir))
+    assert log.schema.simpleString() == declared_schema("delivery_attempts").simpleString()
+    assert values(log, "attempt_id", "voc_master_id", "http_status", "reply_ms") == [
+        (1, uid(4), 200, 0),
+        (2, uid(5), 500, 0),
+        (3, uid(5), 200, 0),
+    ]
+    assert values(episodes(log), "attempts", "delivered") == [(1, True), (2, True)]
+
+
 def test_only_unrecorded_sends_go_again_after_a_stop(spark, tables, endpoint):
     space = Workspace(spark, tables(voc_master=[case(3), case(4)]))
     dispatch(space, at(60))

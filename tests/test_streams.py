@@ -10,6 +10,7 @@ import pytest
 
 from caserelay.catalog import all_jobs
 from caserelay.definitions import definition
+from caserelay.plans.loads.case_updates import apply_type_changes
 from caserelay.sources.store import Store
 from caserelay.streaming import change_feed, monitors, sending, tracking
 from caserelay.streaming.runner import Cadence
@@ -81,7 +82,10 @@ def test_streamed_changes_reach_the_stored_cases(spark, tables, work_dir, endpoi
     )
     run = partial(sending.sync_stream, spark, data, work_dir, sender=unpaced(endpoint))
     run()
-    add_file(data, "case_changes", [change(3, 3, 20, op="INSERT", status="BACK"), change(4, 9)])
+    # This rewrites the case table, which must not make the stream forget its deletions.
+    apply_type_changes(spark, data, work_dir)
+    back, too_old = change(3, 3, 20, op="INSERT", status="BACK"), change(4, 4, 5)
+    add_file(data, "case_changes", [back, too_old, change(5, 9)])
     run()
 
     cases = Workspace(spark, data, work_dir).cases()
