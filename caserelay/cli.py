@@ -13,7 +13,7 @@ from caserelay.plans.cycles.database import sync_database
 from caserelay.session import build_session
 from caserelay.sources.database import Database
 from caserelay.streaming.runner import Cadence
-from caserelay.sync.delivery import MIN_ATTEMPT_TIME, Sender
+from caserelay.sync.delivery import CALLS_PER_COMMIT, MIN_ATTEMPT_TIME, Sender
 from caserelay.sync.dispatcher import BATCH_SIZE
 from caserelay.sync.endpoints import Endpoint, HttpEndpoint
 from caserelay.sync.service import DISPATCHER, WORKER, run_service
@@ -91,7 +91,6 @@ def build_parser() -> ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting")
     run.add_argument("--output", help="a new folder for the result; otherwise its start is shown")
-    worker.add_argument("--commit-every", type=int, help="messages per commit; default all")
     _add_database_options(database)
 
     for one in (run, dispatcher, worker):
@@ -125,6 +124,7 @@ def _add_sender_options(command: ArgumentParser) -> None:
     option("--endpoint", required=True, type=HttpEndpoint, help="the SOAP address")
     option("--workers", type=int, default=1, help="calls under way at any time")
     option("--min-seconds", type=seconds, default=MIN_ATTEMPT_TIME, help="per call")
+    option("--commit-every", type=int, default=CALLS_PER_COMMIT, help="calls per worker; 0 for all")
     option("--verbatim", action="store_true", help="do not escape markup in values")
 
 
@@ -167,9 +167,7 @@ def _run_dispatcher(arguments: Namespace) -> None:
 
 def _run_worker(arguments: Namespace) -> None:
     space, sender = _verified_workspace(arguments), _sender(arguments)
-    handled = run_service(
-        WORKER, space, sender=sender, stamp=STAMP, commit_every=arguments.commit_every
-    )
+    handled = run_service(WORKER, space, sender=sender, stamp=STAMP)
     print(f"{handled} messages handled")
 
 
@@ -197,5 +195,10 @@ def _verified_workspace(arguments: Namespace) -> Workspace:
 
 
 def _sender(arguments: Namespace) -> Sender:
-    escape = not arguments.verbatim
-    return Sender(arguments.endpoint, arguments.min_seconds, arguments.workers, escape=escape)
+    return Sender(
+        arguments.endpoint,
+        arguments.min_seconds,
+        arguments.workers,
+        escape=not arguments.verbatim,
+        commit_every=arguments.commit_every or None,
+    )

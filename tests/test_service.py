@@ -14,7 +14,7 @@ from caserelay.sources.schemas import declared_schema
 from caserelay.sources.store import Store
 from caserelay.sync.attempt_log import own_attempts
 from caserelay.sync.clocks import RehearsalClock
-from caserelay.sync.delivery import unpaced
+from caserelay.sync.delivery import Sender, unpaced
 from caserelay.sync.dispatcher import dispatch, read_outbox
 from caserelay.sync.endpoints import AcceptingEndpoint
 from caserelay.sync.service import run_service
@@ -132,10 +132,12 @@ def test_the_reports_can_read_the_sends_of_the_service_itself(spark, tables, wor
 def test_only_unrecorded_sends_go_again_after_a_stop(spark, tables, endpoint):
     space = Workspace(spark, tables(voc_master=[case(3), case(4)]))
     dispatch(space, at(60))
+    one_by_one = Sender(endpoint, timedelta(0), commit_every=1)
     with stopped_at_commit(2):
-        work_off_outbox(space, unpaced(endpoint), commit_every=1)
-    assert work_off_outbox(space, unpaced(endpoint)) == 1
-    assert work_off_outbox(space, unpaced(endpoint)) == 0
+        work_off_outbox(space, one_by_one)
+    assert values(space.cases(), "run_status") == ["COMPLETE", "IN_PROGRESS"]
+    assert work_off_outbox(space, one_by_one) == 2
+    assert work_off_outbox(space, one_by_one) == 0
     assert endpoint.received() == ["C3", "C4", "C4"]
     assert values(space.cases(), "run_status") == ["COMPLETE"] * 2
 

@@ -14,7 +14,7 @@ from caserelay.plans.loads.case_updates import apply_type_changes
 from caserelay.sources.store import Store
 from caserelay.streaming import change_feed, monitors, sending, tracking
 from caserelay.streaming.runner import Cadence
-from caserelay.sync.delivery import unpaced
+from caserelay.sync.delivery import Sender, unpaced
 from caserelay.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql
@@ -94,6 +94,18 @@ def test_streamed_changes_reach_the_stored_cases(spark, tables, work_dir, endpoi
     assert endpoint.received() == ["C9"]
 
 
+def test_a_paced_stream_keeps_the_sends_of_a_batch_that_it_did_not_finish(
+    spark, tables, work_dir, endpoint
+):
+    data = tables(voc_master=[case(8), case(4, updated_at=at(1)), case(3, updated_at=at(2))])
+    sender = Sender(endpoint, timedelta(0), commit_every=2)
+    with stopped_at_commit(2):
+        sending.sync_stream(spark, data, work_dir, sender=sender)
+    result = sending.sync_stream(spark, data, work_dir, sender=sender)
+    assert values(result, "run_status") == ["COMPLETE"] * 3
+    assert endpoint.received() == ["C3", "C3", "C4", "C8"]
+
+
 def test_a_long_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, work_dir):
     data = write_tables(tmp_path / "tables", files=2, case_changes=[change(1, 1), change(2, 1)])
     change_feed.missed_edit_stream(spark, data, work_dir, cadence=Cadence(batches=1, max_files=1))
