@@ -11,6 +11,7 @@ from caserelay.functions.envelope import soap_envelope
 from caserelay.functions.keys import uuid_key
 from caserelay.functions.times import timestamp_literal
 from caserelay.operators.narrowing import narrowing_to
+from caserelay.sources.scratch import materialize
 from caserelay.sources.store import Store
 from caserelay.sync.enrichment import (
     SUMMARY_COLUMNS,
@@ -124,13 +125,13 @@ def summary_incremental_refresh(
 
 def refresh_note_summary(store: Store, new_entries: DataFrame) -> DataFrame:
     """Upsert the summarised cases for which a new entry is later than the stored one."""
+    candidates = materialize(latest_notes(new_entries, "detail"))
     with store.transaction() as pending:
-        noted = new_entries.select(F.col("voc_master_id").alias("id"))
-        held = store.read(NOTE_SUMMARY, narrowing_to(noted)).select(
+        held = store.read(NOTE_SUMMARY, narrowing_to(candidates.select("id"))).select(
             "id", "voc_no", F.struct("created_at", "tracking_id").alias("held")
         )
         # A case without a note holds a struct of nulls, which sorts before every entry.
-        later = held.join(latest_notes(new_entries, "detail"), "id").where(
+        later = held.join(candidates, "id").where(
             F.struct("created_at", "tracking_id") > F.col("held")
         )
         changed = pending.replace(

@@ -13,9 +13,9 @@ from tests.settings import AS_IF_HUGE, applied
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which must not show in any result."""
+    """A session that retries tasks, in a zone whose daylight saving must show in no result."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,5 +1,6 @@
 """Stand-ins that let tests watch executors post, and stop a job at a chosen moment."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,16 @@ class RecordingEndpoint:
         return sorted(document.findtext(f".//{element}") for document in documents)
 
 
+class CrashingEndpoint(RecordingEndpoint):
+    """Ends the process that posts the very first document, as the loss of an executor would."""
+
+    def post(self, body: bytes, content_type: str) -> int:
+        status = super().post(body, content_type)
+        if len(list(self.folder.glob("*.xml"))) == 1:
+            os._exit(1)
+        return status
+
+
 @contextmanager
 def stopped_at_commit(number: int = 1) -> Iterator[None]:
     """Fail the block when its n-th commit is due, after that commit's data has been written."""

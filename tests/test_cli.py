@@ -1,10 +1,13 @@
 """The command line. The endpoint's address is made up and never called."""
 
+import re
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from caserelay import cli
+from caserelay.catalog import all_jobs
 from caserelay.functions.times import utc_now
 from caserelay.plans.cycles.recovery import rescue_stale
 from caserelay.streaming.sending import sync_stream
@@ -21,6 +24,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "List every job record as it is stored." in capsys.readouterr().out
 
 
+def test_the_manual_lists_every_job():
+    manual = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", manual, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_a_job_runs_with_settings_and_writes_its_result(spark, tables, tmp_path):
     data, output = tables(voc_master=[case(1), case(2, voc_no="R2")]), str(tmp_path / "out")
     cli.main(["run", "case_summary", "--data", data, "--set", "prefix=R", "--output", output])

@@ -19,9 +19,9 @@ from caserelay.sync.dispatcher import dispatch, read_outbox
 from caserelay.sync.endpoints import AcceptingEndpoint
 from caserelay.sync.service import run_service
 from caserelay.sync.triage import parse_messages
-from caserelay.sync.worker import HANDLED_MESSAGES, work_off_outbox
+from caserelay.sync.worker import HANDLED_MESSAGES, read_outcomes, work_off_outbox
 from caserelay.workspace import Workspace
-from tests.doubles import stopped_at_commit
+from tests.doubles import CrashingEndpoint, stopped_at_commit
 from tests.rows import at, attempt, case, claimed, message, note, uid, values, write_tables
 
 
@@ -142,6 +142,14 @@ def test_only_unrecorded_sends_go_again_after_a_stop(spark, tables, endpoint):
     assert values(space.cases(), "run_status") == ["COMPLETE"] * 2
 
 
+def test_a_lost_task_sends_again_but_is_recorded_once(spark, tables, tmp_path):
+    space, endpoint = Workspace(spark, tables(voc_master=[case(3)])), CrashingEndpoint(tmp_path)
+    dispatch(space, at(60))
+    work_off_outbox(space, unpaced(endpoint))
+    assert endpoint.received() == ["C3", "C3"]
+    assert values(read_outcomes(space.store), "run_status") == ["COMPLETE"]
+
+
 def test_a_cycle_takes_two_commits_however_many_cases_are_due(spark, tables, work_dir):
     data = tables(voc_master=[case(number) for number in range(12)])
     delivering.sync_cycle(spark, data, work_dir)
