@@ -46,14 +46,19 @@ def latest_tracking_stream(
         with space.store.transaction() as pending:
             pending.upsert(LATEST_ENTRIES, changed, ["voc_master_id"])
 
-    with _default_settings(spark, STATE_ON_DISK):
+    # Adaptive execution cannot resize state, and 200 stores suit neither a laptop nor a cluster.
+    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with _default_settings(spark, STATE_ON_DISK | one_store_per_core):
         query = job.start(latest, upsert)
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     return space.store.read_or_empty(LATEST_ENTRIES, LATEST_ENTRY_SCHEMA)
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
     """Apply, for a while, those of the settings that the session leaves open."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
