@@ -59,16 +59,21 @@ def case_message_fields(payload: Column) -> Column:
 
 
 def _parsed_fields(payload: Column) -> Column:
-    """Spark ignores whatever follows a JSON value, so this parses the first of exactly two."""
+    """Spark ignores whatever follows a JSON value, so this parses the first of exactly two.
+
+    The second holds the payload's own digest, which no payload can supply by ending the list early.
+    """
+    seal = F.sha2(payload, 256)
     pair = F.from_json(
-        F.concat(F.lit("["), payload, F.lit(",null]")),
+        F.concat(F.lit("["), payload, F.lit(',{"vocNo":"'), seal, F.lit('"}]')),
         "array<struct<vocMasterId: string, vocNo: string>>",
         STRICT_JSON,
     )
 
     def first_of(items: Column) -> Column:
         raw_id = items[0]["vocMasterId"]
-        return F.when(F.size(items) == 2, _fields(raw_id, items[0]["vocNo"], uuid_key(raw_id)))
+        is_sealed = (F.size(items) == 2) & (F.get(items, 1)["vocNo"] == seal)
+        return F.when(is_sealed, _fields(raw_id, items[0]["vocNo"], uuid_key(raw_id)))
 
     # Inside the lambda the parsed pair is a variable, so the text is parsed once for all uses.
     return F.transform(F.array(pair), first_of)[0]

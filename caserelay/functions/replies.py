@@ -28,7 +28,8 @@ def reply_finding(body: Column) -> Column:
 
 def _findings(bodies: pa.Array) -> pa.Array:
     shape = pa.struct([(name, pa.string()) for name in FINDING_FIELDS])
-    return pa.array([_finding(body or "") for body in bodies.to_pylist()], shape)
+    coded = bodies.fill_null("").dictionary_encode()
+    return pa.array(map(_finding, coded.dictionary.to_pylist()), shape).take(coded.indices)
 
 
 def _finding(body: str) -> tuple[str | None, str | None, str | None]:

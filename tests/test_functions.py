@@ -122,6 +122,8 @@ def test_only_a_whole_json_object_is_a_message(evaluate):
         '{"vocMasterId": "a"}]': None,
         '{"vocMasterId": "a"},{}': None,
         '{"vocMasterId": "a"},null]': None,
+        '{"vocMasterId": "a"},{}]}': None,
+        '{"vocMasterId": "a"},{"vocNo":""}]}': None,
         '{"vocMasterId": "a", "vocNo": "C': None,
         '{"vocMasterId": "a", "n": NaN}': None,
         '[{"vocMasterId": "a"}]': None,
