@@ -7,7 +7,7 @@ WITH last_finished AS (
 settled AS (
     SELECT id, finished_at FROM voc_master
     JOIN last_finished ON voc_master_id = id
-    WHERE run_status = 'IN_PROGRESS' AND NOT ok
+    WHERE run_status = 'IN_PROGRESS' AND (run_date IS NULL OR run_date < finished_at) AND NOT ok
 )
 SELECT id, finished_at AS run_date, 'ERROR' AS run_status FROM settled
 UNION ALL

@@ -68,14 +68,14 @@ def state_after_claims(
 def state_after_successes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Preview the sync state with claimed cases completed if their last logged attempt passed."""
+    """Preview the sync state with cases completed whose last attempt since their claim passed."""
     return _state_after_results(Workspace(spark, data_dir, work_dir), is_accepted())
 
 
 def state_after_failures(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Preview the sync state with claimed cases in error if their last logged attempt failed."""
+    """Preview the sync state with cases in error whose last attempt since their claim failed."""
     return _state_after_results(Workspace(spark, data_dir, work_dir), ~is_accepted())
 
 
@@ -119,5 +119,6 @@ def remaining_requests(
 def _state_after_results(space: Workspace, chosen: Column) -> DataFrame:
     cases = space.cases()
     last = last_finished_attempts(space.table("delivery_attempts")).where(chosen)
-    awaited = last.join(cases.where(is_claimed()), "id", "left_semi")
+    since_claim = F.isnull("run_date") | (F.col("run_date") < F.col("finished_at"))
+    awaited = last.join(cases.where(is_claimed()), "id").where(since_claim)
     return with_state(cases, results(awaited)).select(*STATE_COLUMNS)
