@@ -106,10 +106,18 @@ def lookup_join(
 
 
 def repeat_rows(rows: DataFrame, copies: Column, spread: bool) -> DataFrame:
-    """Each row ``copies`` times, at least once. ``spread`` shares the copying out over tasks."""
-    chunks = rows.withColumn("_left", F.explode(_count_down(copies, COPIES_PER_CHUNK)))
+    """Each row ``copies`` times, at least once.
+
+    ``spread`` shares out over tasks the copying of those rows, and only those, that need very many.
+    """
+    chunk_starts = F.explode(_count_down(copies, COPIES_PER_CHUNK))
     if spread:
-        chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        needs_many = (copies > COPIES_PER_CHUNK).eqNullSafe(True)
+        chunks = rows.where(needs_many).withColumn("_left", chunk_starts).repartition(tasks)
+        chunks = rows.where(~needs_many).withColumn("_left", chunk_starts).union(chunks)
+    else:
+        chunks = rows.withColumn("_left", chunk_starts)
     in_chunk = F.least(F.col("_left"), F.lit(COPIES_PER_CHUNK))
     return chunks.withColumn("_left", F.explode(_count_down(in_chunk, 1))).drop("_left")
 

@@ -72,11 +72,6 @@ def count_before(condition: Column) -> Scan:
     )
 
 
-def max_before(value: Column) -> Scan:
-    """The greatest ``value`` among the earlier rows."""
-    return Scan(value, running=F.max, whole=lambda _: F.max(value), merge=F.greatest)
-
-
 class Timeline:
     """The rows of each non-null ``key`` in a strict ``order``, sliced where a key is long.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caserelay.functions.times import seconds_between
 from caserelay.operators.timeline import Timeline, last_before
+from caserelay.sources.scratch import materialize
 from caserelay.workspace import Workspace
 
 ACTIVITY_SPANS = (1, 7, 30)
@@ -25,6 +26,9 @@ def status_moves(tracking: DataFrame) -> DataFrame:
     timeline = Timeline(entries, "voc_master_id", ["created_at", "id"])
     compared = timeline.scan(entries, from_status=last_before(F.col("status")))
     stays = compared.where(~F.col("status").eqNullSafe(F.col("from_status")))
+    if timeline.long_keys:
+        # A sliced scan reads its input twice, so two in a row would read the history four times.
+        stays = materialize(stays)
     moves = timeline.scan(stays, since=last_before(F.col("created_at")))
     seconds = seconds_between(F.col("since"), F.col("created_at"))
     return (

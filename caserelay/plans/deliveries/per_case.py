@@ -124,19 +124,23 @@ def note_at_send_time(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def notes_as_sent(attempts: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Each attempt with the last note dated at or before its start, however old."""
-    notes = tracking.select(
-        CASE, F.col("created_at").alias("at"), F.col("id").alias("event_id"), "detail"
-    )
-    note = F.struct(F.col("event_id").alias("tracking_id"), "detail", F.col("at").alias("note_at"))
+    """Each attempt with the last note dated at or before its start, however old.
+
+    Only ids go through the timeline. The text of the notes that were picked is joined afterwards.
+    """
+    notes = tracking.select(CASE, F.col("created_at").alias("at"), F.col("id").alias("event_id"))
+    note = F.struct(F.col("event_id").alias("tracking_id"), F.col("at").alias("note_at"))
     ordered = _scan_with_attempts(
         notes,
         _attempt_events(attempts),
         events_repeat=False,
         note=last_before(F.when(F.isnull("attempt_id"), note)),
     )
-    return ordered.where(F.isnotnull("attempt_id")).select(
-        "attempt_id", CASE, F.col("at").alias("started_at"), "note.*"
+    picked = ordered.where(F.isnotnull("attempt_id")).select("attempt_id", CASE, "at", "note.*")
+    # Both sides are plain shuffles, so adaptive execution splits a note that many attempts share.
+    texts = tracking.select(F.col("id").alias("tracking_id"), "detail")
+    return picked.join(texts, "tracking_id", "left").select(
+        "attempt_id", CASE, F.col("at").alias("started_at"), "tracking_id", "detail", "note_at"
     )
 
 

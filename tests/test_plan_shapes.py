@@ -61,3 +61,14 @@ def test_windows_over_a_hot_key_run_by_slice(plan_of, as_if_huge, name):
     assert windows
     assert all("_slice" in window for window in windows)
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan)
+
+
+def test_note_texts_stay_out_of_the_timeline(plan_of, as_if_huge):
+    steps = plan_of("note_at_send_time").split("\n\n")
+    sliced = [step for step in steps if "_slice" in step]
+    assert sliced
+    assert not any("detail#" in step for step in sliced)
+
+
+def test_the_second_scan_of_the_stays_does_not_read_the_history_again(plan_of, as_if_huge):
+    assert "voc_tracking" not in plan_of("status_transitions")

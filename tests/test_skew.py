@@ -13,14 +13,7 @@ from caserelay.operators.skew import (
     lookup_join,
     repeat_rows,
 )
-from caserelay.operators.timeline import (
-    SLICE,
-    Timeline,
-    count_before,
-    first_after,
-    last_before,
-    max_before,
-)
+from caserelay.operators.timeline import SLICE, Timeline, count_before, first_after, last_before
 from tests.rows import values
 from tests.settings import applied
 
@@ -80,6 +73,13 @@ def test_rows_are_repeated_across_chunks_and_tasks(spark):
     assert largest_task(repeated) < 3 * COPIES_PER_CHUNK
 
 
+def test_rows_with_few_copies_stay_in_their_task(spark):
+    rows = spark.range(0, 100, 1, 2).withColumn("home", (F.col("id") / 50).cast("int"))
+    copies = F.when(F.col("id") == 0, 3 * COPIES_PER_CHUNK).otherwise(2)
+    repeated = repeat_rows(rows, copies, spread=True).withColumn("task", F.spark_partition_id())
+    assert values(repeated.where("task <> home").select("id").distinct(), "id") == [0]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_a_sliced_timeline_equals_a_walk_through_each_key(spark, as_if_huge, seed):
     draw = Random(seed)
@@ -99,7 +99,6 @@ def test_a_sliced_timeline_equals_a_walk_through_each_key(spark, as_if_huge, see
         last=last_before(value),
         next=first_after(value),
         seen=count_before(value.isNotNull()),
-        most=max_before(value),
     )
 
     expected = []
@@ -109,9 +108,9 @@ def test_a_sliced_timeline_equals_a_walk_through_each_key(spark, as_if_huge, see
             before = [value for _, _, value in walk[:place] if value is not None]
             after = [value for _, _, value in walk[place + 1 :] if value is not None]
             last, following = next(reversed(before), None), next(iter(after), None)
-            expected.append((number, last, following, len(before), max(before, default=None)))
+            expected.append((number, last, following, len(before)))
     assert timeline.long_keys == ["hot", "warm"]
-    assert values(scanned, "id", "last", "next", "seen", "most") == sorted(expected)
+    assert values(scanned, "id", "last", "next", "seen") == sorted(expected)
 
 
 def test_a_key_is_sliced_even_if_all_its_rows_share_one_instant(spark, as_if_huge):
