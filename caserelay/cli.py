@@ -13,13 +13,13 @@ from caserelay.plans.cycles.database import sync_database
 from caserelay.session import build_session
 from caserelay.sources.database import Database
 from caserelay.streaming.runner import Cadence
-from caserelay.sync.delivery import CALLS_PER_COMMIT, MIN_ATTEMPT_TIME, Sender
+from caserelay.sync.delivery import MIN_ATTEMPT_TIME, SHIFT_TIME, Sender
 from caserelay.sync.dispatcher import BATCH_SIZE
 from caserelay.sync.endpoints import Endpoint, HttpEndpoint
 from caserelay.sync.service import DISPATCHER, WORKER, run_service
 from caserelay.workspace import Workspace
 
-# Dating a send by its claim keeps a case due if it is edited while the batch is under way.
+# A database cycle sends from a copy made at the claim, so any later edit must leave its case due.
 STAMP = "claimed_at"
 
 
@@ -124,7 +124,7 @@ def _add_sender_options(command: ArgumentParser) -> None:
     option("--endpoint", required=True, type=HttpEndpoint, help="the SOAP address")
     option("--workers", type=int, default=1, help="calls under way at any time")
     option("--min-seconds", type=seconds, default=MIN_ATTEMPT_TIME, help="per call")
-    option("--commit-every", type=int, default=CALLS_PER_COMMIT, help="calls per worker; 0 for all")
+    option("--commit-every", type=int, default=SHIFT_TIME, help="calls per worker; 0 for all")
     option("--verbatim", action="store_true", help="do not escape markup in values")
 
 
@@ -167,7 +167,7 @@ def _run_dispatcher(arguments: Namespace) -> None:
 
 def _run_worker(arguments: Namespace) -> None:
     space, sender = _verified_workspace(arguments), _sender(arguments)
-    handled = run_service(WORKER, space, sender=sender, stamp=STAMP)
+    handled = run_service(WORKER, space, sender=sender)
     print(f"{handled} messages handled")
 
 

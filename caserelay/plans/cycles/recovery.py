@@ -17,7 +17,7 @@ from caserelay.sync.dispatcher import (
     stale_claims,
 )
 from caserelay.sync.enrichment import with_mapping
-from caserelay.sync.state import releases, save_state, stored_states
+from caserelay.sync.state import STATE_COLUMNS, releases, save_state, stored_states
 from caserelay.workspace import Workspace
 
 LOGGED_OUTCOMES = "logged_outcomes"
@@ -34,7 +34,7 @@ def rescue_stale(
     """Queue the cases that are stuck in flight once more, and reset their clock."""
     space = Workspace(spark, data_dir, work_dir)
     stale = stale_claims(space.cases(), now, timeout).select(
-        "id", "voc_no", "updated_at", F.col("run_date").alias("claimed_at")
+        *STATE_COLUMNS, "voc_no", "updated_at", F.col("run_date").alias("claimed_at")
     )
     rescued = queue_and_claim(space.store, stale, now)
     return rescued.join(stored_states(space.store), "id").select(
@@ -109,8 +109,9 @@ def stale_payload_resend(
     """Queue the cases whose history or mapping, but not the case itself, changed since sending."""
     space = Workspace(spark, data_dir, work_dir)
     stale = stale_payloads(space.cases(), space.table("voc_mapping"), space.table("voc_tracking"))
-    queued = queue_and_claim(space.store, stale, now)
-    return queued.select("id", "voc_no", "run_date", "newer_note", "newer_mapping")
+    queued = queue_and_claim(space.store, stale.withColumn("sent_at", F.col("run_date")), now)
+    last_sent = F.col("sent_at").alias("run_date")
+    return queued.select("id", "voc_no", last_sent, "newer_note", "newer_mapping")
 
 
 def stale_payloads(cases: DataFrame, mapping: DataFrame, tracking: DataFrame) -> DataFrame:
@@ -120,10 +121,9 @@ def stale_payloads(cases: DataFrame, mapping: DataFrame, tracking: DataFrame) ->
         F.max("created_at").alias("noted_at")
     )
     flagged = settled.join(notes, "id", "left").select(
-        "id",
+        *STATE_COLUMNS,
         "voc_no",
         "updated_at",
-        "run_date",
         (F.col("noted_at") > F.col("run_date")).eqNullSafe(True).alias("newer_note"),
         (F.col("mapped_at") > F.col("run_date")).eqNullSafe(True).alias("newer_mapping"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.changes import DELETE, REKEY
 from caserelay.operators import referential
 from caserelay.operators.narrowing import narrowing_to
-from caserelay.operators.referential import ForeignKey, Propagated
+from caserelay.operators.referential import Action, ForeignKey, Propagated
 from caserelay.sources.rules import FOREIGN_KEYS, REQUESTS
 from caserelay.sync.changes import keep_deletions
 from caserelay.workspace import Workspace
@@ -21,6 +21,7 @@ def delete_cases_cascade(
     space = Workspace(spark, data_dir, work_dir)
     existed = F.col("outcome") == "deleted"
     with space.store.transaction() as pending:
+        space.begin_copy(pending, "voc_master", REQUESTS)
         result = delete_cases(space)
         pending.replace_all(result.tables)
         keep_deletions(space, pending)
@@ -49,6 +50,7 @@ def delete_categories_restrict(
     is_retired = (F.col("kind") == "sub_issue") & ~F.col("is_active")
     links = [link for link in FOREIGN_KEYS if link.column.endswith("_sub_issue_id")]
     with space.store.transaction() as pending:
+        space.begin_copy(pending, "voc_categories", REQUESTS)
         requests = space.table(REQUESTS)
         retired = space.table("voc_categories").where(is_retired).select("id", "code")
         asked = retired.select("id")
@@ -89,6 +91,9 @@ def propagate_key_change(
         return space.cases() if name == "voc_master" else space.table(name)
 
     with space.store.transaction() as pending:
+        carrying = (link for link in foreign_keys if link.on_update is not Action.RESTRICT)
+        children = {link.child for link in carrying if link.parent == "voc_master"}
+        space.begin_copy(pending, *children | {"voc_master"})
         result = referential.propagate_key_change(table, "voc_master", asked, foreign_keys)
         pending.replace_all(result.tables)
         keep_deletions(space, pending)

@@ -35,11 +35,12 @@ def job_insert(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Create a job for each create request, giving each the next free id."""
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
+        if JOBS not in space.store:
+            space.begin_copy(pending, JOBS)
+            pending.replace(JOBS, space.table(JOBS))
         jobs = space.table(JOBS)
         asked = _unhandled(space, CREATE_REQUESTS, _requests(space, "create"))
         created = pending.append(CREATE_REQUESTS, new_jobs(jobs, asked))
-        if JOBS not in space.store:
-            pending.replace(JOBS, jobs)
         pending.append(JOBS, created.select(jobs.columns))
     return created.select("request_id", "id", "name", "status")
 
@@ -64,6 +65,7 @@ def job_start(
     space = Workspace(spark, data_dir, work_dir)
     rule = StatusRule(required_status, resulting_status)
     with space.store.transaction() as pending:
+        space.begin_copy(pending, JOBS)
         jobs = space.table(JOBS)
         asked = _unhandled(space, START_REQUESTS, _requests(space, "start", via="service"))
         verdicts = judge_starts(jobs, asked, rule)
@@ -74,6 +76,7 @@ def job_flag_run(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Start jobs through the unguarded route, and count the messages queued for each job."""
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
+        space.begin_copy(pending, JOBS)
         jobs = space.table(JOBS)
         asked = _unhandled(space, START_REQUESTS, _requests(space, "start", via="route"))
         verdicts = judge_run_flags(jobs, asked)

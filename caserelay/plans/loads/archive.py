@@ -1,18 +1,21 @@
 """The archive of case history, filed by the day that each entry is dated."""
 
 from contextlib import nullcontext
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.functions.times import timestamp_literal
+from caserelay.operators.narrowing import narrow_if_large
+from caserelay.sources.arrivals import Arrivals, find_arrivals
+from caserelay.sources.ledger import within_span
+from caserelay.sources.schemas import declared_schema
 from caserelay.sources.scratch import temporary_copy
-from caserelay.sources.store import Store
+from caserelay.sources.store import Store, Transaction
 from caserelay.workspace import Workspace
 
 ARCHIVE = "tracking_archive"
-LOADED_THROUGH = "tracking_archive.loaded_through"
+ARCHIVED_FILES = "tracking_archive_files"
 
 # Each run may have to scan the whole history. More runs than this share one copy, sorted by month.
 MAX_DIRECT_RUNS = 3
@@ -23,34 +26,36 @@ def tracking_incremental_load(
 ) -> DataFrame:
     """Archive the history that is not archived yet, month by month, and describe each day."""
     space = Workspace(spark, data_dir, work_dir)
-    entries = space.table("voc_tracking").withColumn("entry_day", F.col("created_at").cast("date"))
-    catch_up(space.store, entries)
-    return describe_days(space.store.read_or_empty(ARCHIVE, entries.schema))
+    if arrived := find_arrivals(space.source, "voc_tracking", space.store, ARCHIVED_FILES):
+        catch_up(space.store, arrived)
+    schema = declared_schema("voc_tracking").add("entry_day", "date")
+    return describe_days(space.store.read_or_empty(ARCHIVE, schema))
 
 
-def catch_up(store: Store, entries: DataFrame) -> None:
-    """Carry out one run for each calendar month of writes that is still to be loaded."""
+def catch_up(store: Store, arrived: Arrivals) -> None:
+    """Add the arrived entries that the archive lacks, in one run per calendar month of writes.
+
+    A backdated entry goes to the folder of its own day, and none is too old to be added. The
+    files count as loaded only with the last run, so after a stop they are compared again.
+    """
     month = F.trunc(F.col("updated_at").cast("date"), "month")
-    waiting = _not_loaded(store, entries).withColumn("month", month)
-    months = waiting.groupBy("month").agg(F.max("updated_at").alias("last_write"))
-    run_ends = sorted(row.last_write for row in months.collect())
-    is_long = len(run_ends) > MAX_DIRECT_RUNS
+    waiting = _not_archived(store, arrived.rows).withColumn("month", month)
+    months = sorted(row.month for row in waiting.select("month").distinct().collect())
+    is_long = len(months) > MAX_DIRECT_RUNS
     with temporary_copy(waiting, "month") if is_long else nullcontext(waiting) as rows:
-        for run_end in run_ends:
-            of_month = rows.where(F.col("month") == run_end.date().replace(day=1))
-            archive_through(store, of_month.drop("month"), run_end)
 
+        def load(pending: Transaction, month: date) -> None:
+            of_month = rows.where(F.col("month") == month).drop("month")
+            pending.append_by_day(ARCHIVE, of_month, "entry_day")
 
-def archive_through(store: Store, entries: DataFrame, run_end: datetime) -> None:
-    """Add the entries written up to ``run_end``, together with the mark that says so.
-
-    A backdated entry goes to the folder of its own day. A repeated run adds nothing.
-    """
-    with store.transaction() as pending:
-        if run_end.isoformat() > store.mark(LOADED_THROUGH, ""):
-            in_run = F.col("updated_at") <= timestamp_literal(run_end)
-            pending.append_by_day(ARCHIVE, _not_loaded(store, entries).where(in_run), "entry_day")
-            pending.mark(LOADED_THROUGH, run_end.isoformat())
+        for earlier in months[:-1]:
+            with store.transaction() as pending:
+                load(pending, earlier)
+                pending.mark(ARCHIVED_FILES, f"through {earlier:%Y-%m} of {arrived.stamp}")
+        with store.transaction() as pending:
+            if months:
+                load(pending, months[-1])
+            arrived.record(pending)
 
 
 def describe_days(archive: DataFrame) -> DataFrame:
@@ -63,10 +68,9 @@ def describe_days(archive: DataFrame) -> DataFrame:
     )
 
 
-def _not_loaded(store: Store, entries: DataFrame) -> DataFrame:
-    loaded_through = store.mark(LOADED_THROUGH)
-    if loaded_through is None:
-        return entries
-    return entries.where(
-        F.col("updated_at") > timestamp_literal(datetime.fromisoformat(loaded_through))
-    )
+def _not_archived(store: Store, entries: DataFrame) -> DataFrame:
+    dated = entries.withColumn("entry_day", F.col("created_at").cast("date"))
+    if ARCHIVE not in store:
+        return dated
+    nearby = store.read(ARCHIVE).where(within_span(dated, "entry_day")).select("id")
+    return dated.join(narrow_if_large(nearby, dated.select("id")), "id", "left_anti")

@@ -38,6 +38,7 @@ def case_changes_merge(
     """
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
+        space.begin_copy(pending, "voc_master")
         changes = space.table("case_changes")
         quarantine_unusable(pending, changes)
         versions = with_stored_state(current_versions(space), space.store)
@@ -60,6 +61,7 @@ def apply_type_changes(
     """Move cases to the category of their last approved request; show how each code changes."""
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
+        space.begin_copy(pending, "voc_master")
         cases = space.table("voc_master")
         requests, mapping = space.table("voc_type_change_request"), space.table("voc_mapping")
         moves = pending.replace(APPLIED_TYPE_CHANGES, approved_moves(cases, requests, mapping))

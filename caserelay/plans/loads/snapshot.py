@@ -18,7 +18,9 @@ def snapshot_load(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     source = ParquetSource(spark, data_dir)
     for name in CASE_TABLES:
         source.verify(name)
-    with Workspace(spark, source, work_dir).store.transaction() as pending:
+    space = Workspace(spark, source, work_dir)
+    with space.store.transaction() as pending:
+        space.begin_copy(pending, *CASE_TABLES)
         copies = pending.replace_all({name: source.read(name) for name in CASE_TABLES})
     return reduce(DataFrame.union, (describe_columns(name, rows) for name, rows in copies.items()))
 

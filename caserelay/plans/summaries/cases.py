@@ -11,8 +11,9 @@ from caserelay.functions.envelope import soap_envelope
 from caserelay.functions.keys import uuid_key
 from caserelay.functions.times import timestamp_literal
 from caserelay.operators.narrowing import narrowing_to
+from caserelay.sources.arrivals import find_arrivals
 from caserelay.sources.scratch import materialize
-from caserelay.sources.store import Store
+from caserelay.sources.store import Transaction
 from caserelay.sync.enrichment import (
     SUMMARY_COLUMNS,
     latest_notes,
@@ -21,6 +22,7 @@ from caserelay.sync.enrichment import (
     with_latest_note,
     with_status,
 )
+from caserelay.sync.notes import note_candidates
 from caserelay.sync.worker import payloads_for
 from caserelay.workspace import Workspace
 
@@ -111,39 +113,55 @@ def summary_incremental_refresh(
 ) -> DataFrame:
     """Refresh the stored latest-note summary from newly written history; return what changed.
 
-    If there is no summary yet, it is first built from the history written before that.
+    If there is no summary yet, it is first built from the history before ``written_since``. From
+    then on each refresh reads the files of the history that the last one did not.
     """
     space = Workspace(spark, data_dir, work_dir)
-    tracking = space.table("voc_tracking")
-    is_new = F.col("updated_at") >= timestamp_literal(written_since)
-    if NOTE_SUMMARY not in space.store:
-        synced = space.table("voc_master").where(has_prefix()).select("id", "voc_no")
-        with space.store.transaction() as pending:
-            pending.upsert(NOTE_SUMMARY, with_latest_note(synced, tracking.where(~is_new)), ["id"])
-    return refresh_note_summary(space.store, tracking.where(is_new))
+    store, synced = space.store, space.table("voc_master").where(has_prefix())[["id", "voc_no"]]
+    arrived = find_arrivals(space.source, "voc_tracking", store, f"{NOTE_SUMMARY}_files")
+    entries = arrived.rows if arrived else space.table("voc_tracking").limit(0)
+    if NOTE_SUMMARY not in store:
+        is_new = F.col("updated_at") >= timestamp_literal(written_since)
+        with store.transaction() as pending:
+            pending.upsert(NOTE_SUMMARY, with_latest_note(synced, entries.where(~is_new)), ["id"])
+        entries = entries.where(is_new)
+    with store.transaction() as pending:
+        if arrived:
+            arrived.record(pending)
+        return refresh_note_summary(space, pending, synced, entries)
 
 
-def refresh_note_summary(store: Store, new_entries: DataFrame) -> DataFrame:
-    """Upsert the summarised cases for which a new entry is later than the stored one."""
-    candidates = materialize(latest_notes(new_entries, "detail"))
-    with store.transaction() as pending:
-        held = store.read(NOTE_SUMMARY, narrowing_to(candidates.select("id"))).select(
-            "id", "voc_no", F.struct("created_at", "tracking_id").alias("held")
-        )
-        # A case without a note holds a struct of nulls, which sorts before every entry.
-        later = held.join(candidates, "id").where(
-            F.struct("created_at", "tracking_id") > F.col("held")
-        )
-        changed = pending.replace(
-            f"{NOTE_SUMMARY}_changes",
-            later.select(
-                "id",
-                "voc_no",
-                F.col("held.tracking_id").alias("old_tracking_id"),
-                "tracking_id",
-                "detail",
-                "created_at",
-            ),
+def refresh_note_summary(
+    space: Workspace, pending: Transaction, cases: DataFrame, new_entries: DataFrame
+) -> DataFrame:
+    """Make the summary hold exactly these ``cases``, and return those that get a later entry.
+
+    A case that is new to the summary may have older history too, which is looked up for it alone.
+    """
+    held_numbers = space.store.read(NOTE_SUMMARY).select("id", F.col("voc_no").alias("held_no"))
+    differing = cases.join(held_numbers, "id", "full").where(~F.equal_null("voc_no", "held_no"))
+    differing = materialize(differing.withColumn("differs", F.lit(True)))
+    newcomers = differing.where(F.isnull("held_no")).select(F.col("id").alias("voc_master_id"))
+    if not newcomers.isEmpty():
+        history = note_candidates(space, narrowing_to(newcomers))
+        new_entries = history.unionByName(new_entries.select(history.columns))
+
+    note = F.struct("created_at", "tracking_id", "detail")
+    offered = materialize(latest_notes(new_entries, "detail").select("id", note.alias("offered")))
+    held = space.store.read(NOTE_SUMMARY, narrowing_to(offered[["id"]].union(differing[["id"]])))
+    # A case without a note holds a struct of nulls, which sorts before every entry.
+    refreshed = (
+        offered.join(differing, "id", "full")
+        .join(held.select("id", F.col("voc_no").alias("same_no"), note.alias("held")), "id", "left")
+        .withColumn("note", F.greatest("held", "offered"))
+        .where(F.col("differs") | (F.col("note") > F.col("held")))
+        .select(
+            "id",
+            F.when(F.col("differs"), F.col("voc_no")).otherwise(F.col("same_no")).alias("voc_no"),
+            F.col("held.tracking_id").alias("old_tracking_id"),
+            *("note.tracking_id", "note.detail", "note.created_at"),
         )
-        pending.upsert(NOTE_SUMMARY, changed.drop("old_tracking_id"), ["id"])
-    return changed
+    )
+    changed, is_gone = pending.replace(f"{NOTE_SUMMARY}_changes", refreshed), F.isnull("voc_no")
+    pending.upsert(NOTE_SUMMARY, changed.drop("old_tracking_id"), ["id"], remove_where=is_gone)
+    return changed.where(~is_gone & ~F.equal_null("old_tracking_id", "tracking_id"))

@@ -19,6 +19,16 @@ class SharedFolder:
         """False if the path is in fact a single file."""
         return self._files.getFileStatus(self._root).isDirectory()
 
+    def stamp(self) -> str:
+        """A text that changes when files are added, removed or rewritten. It can name a file."""
+        content = self._files.getContentSummary(self._root)
+        changed_at = self._files.getFileStatus(self._root).getModificationTime()
+        return f"{content.getFileCount()}-{content.getLength()}-{changed_at}"
+
+    def count_files(self) -> int:
+        """The number of files at any depth, without the marker of a finished write."""
+        return self._files.getContentSummary(self._root).getFileCount() - self.exists("_SUCCESS")
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._files.exists(self._to_path(self._root, name))

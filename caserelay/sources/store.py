@@ -59,7 +59,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        self.version = self.last_foreign_version = 0
         self._commits = SharedFolder(spark, f"{self.root}/_commits")
         self._tables: dict[str, _Table] = {}
         self._marks: dict[str, int | str] = {}
@@ -114,6 +114,7 @@ class Store:
             reach *= 2
         if reach > 1:
             self.version += bisect_left(range(1, reach), True, key=is_free)
+            self.last_foreign_version = self.version
             manifest = json.loads(self._commits.read_text(_manifest_name(self.version)))
             self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
             self._marks = manifest["marks"]
@@ -144,7 +145,8 @@ class Store:
     def _merge_small_parts(self, name: str, table: _Table) -> _Table:
         parts = list(table.parts.items())
         older, newest = dict(parts[:-MERGE_FAN_IN]), dict(parts[-MERGE_FAN_IN:])
-        if len(newest) < MERGE_FAN_IN or len(set(newest.values())) > 1:
+        # The first part may be a whole table, which a few small writes must not make us rewrite.
+        if not older or len(set(newest.values())) > 1:
             return table
         rows = self._read_parts(name, replace(table, parts=newest))
         merged = {self._write_part(name, rows, table.partition_by): sum(newest.values())}

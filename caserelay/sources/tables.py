@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caserelay.sources.files import SharedFolder
 from caserelay.sources.schemas import SCHEMAS
 
 
@@ -24,6 +25,9 @@ class Source(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema."""
 
+    def stamp(self, name: str) -> str | None:
+        """A text that changes whenever the table does, or None if the source cannot tell."""
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -38,7 +42,20 @@ class ParquetSource:
 
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.read_files(name, [self.path(name)])
+
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's files."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each of the table's files."""
+        listed = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        return listed.drop("content")
+
+    def stamp(self, name: str) -> str:
+        """A text that changes whenever the table's files do."""
+        return SharedFolder(self.spark, self.path(name)).stamp()
 
     def verify(self, name: str) -> None:
         """Compare the stored schema with the declared one.

@@ -140,30 +140,43 @@ def short_bursts(edits: DataFrame, max_gap: timedelta) -> DataFrame:
 def join_bursts(stored: DataFrame, arrived: DataFrame, max_gap: timedelta) -> DataFrame:
     """The bursts that ``arrived`` ones open or extend, and the stored ones ``absorbed`` by them.
 
-    Each side has at most one row per case and ``max_gap`` of time, so it is the calendar that
-    bounds a case's window, however many edits the case has.
+    Bursts are fused within each case and day, and then those at a day's edges across days. Each
+    side has at most one row per case and ``max_gap`` of time, so no window holds more than a
+    day's worth of those, or two for each day.
     """
-    pieces = arrived.withColumn("is_new", F.lit(True)).unionByName(
+    first_day, last_day = (F.col(edge).cast("date") for edge in ("burst_start", "burst_end"))
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(
         stored.withColumn("is_new", F.lit(False))
     )
-    in_order = Window.partitionBy("id").orderBy("burst_start", "last_change_id")
-    reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = both.withColumn("day", F.explode(F.sequence(first_day, last_day))).select(
+        *("id", "day", "burst_start", "is_new"),
+        F.when(F.col("day") == first_day, F.col("edits")).alias("edits"),
+        F.struct("burst_end", "last_change_id", "last_status").alias("last"),
+        F.when(~F.col("is_new"), F.array("burst_end")).alias("stored_ends"),
+    )
+    end = F.col("last.burst_end")
+    is_inner = (F.col("burst_start") - max_gap).cast("date") == (end + max_gap).cast("date")
+    daily = _fuse_by_day(pieces, max_gap).withColumn("day", F.when(is_inner, F.col("day")))
+    grown = _fuse_by_day(daily, max_gap).where("is_new")
+    return grown.withColumn("key", F.explode(F.array_union("stored_ends", F.array(end)))).select(
+        *("id", "burst_start", F.col("key").alias("burst_end"), "edits"),
+        *("last.last_change_id", "last.last_status", (F.col("key") != end).alias("absorbed")),
+    )
+
+
+def _fuse_by_day(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("id", "day").orderBy("burst_start", "last")
+    reach = F.max("last.burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = pieces.withColumn("opens", F.col("burst_start") - reach > max_gap).withColumn(
         "burst_no", F.count_if("opens").over(in_order)
     )
-
-    burst = Window.partitionBy("id", "burst_no")
-    ending = F.struct("burst_end", "last_change_id")
-    fused = numbered.withColumns(
-        {
-            "burst_start": F.min("burst_start").over(burst),
-            "edits": F.sum("edits").over(burst),
-            "last": F.max(ending).over(burst),
-            "has_grown": F.bool_or("is_new").over(burst),
-        }
-    ).withColumn("absorbed", ~F.col("is_new") & (F.col("burst_end") < F.col("last.burst_end")))
-    changed = fused.where(F.col("has_grown") & ((ending == F.col("last")) | F.col("absorbed")))
-    return changed.select(*stored.columns, "absorbed")
+    return numbered.groupBy("id", "day", "burst_no").agg(
+        F.min("burst_start").alias("burst_start"),
+        F.bool_or("is_new").alias("is_new"),
+        F.sum("edits").alias("edits"),
+        F.max("last").alias("last"),
+        F.flatten(F.collect_list("stored_ends")).alias("stored_ends"),
+    )
 
 
 def _edit_feed(job: StreamJob, *values: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Reading tables as streams, and applying each micro-batch to the store exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from math import ceil
 from threading import Event, Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from caserelay.sources.files import SharedFolder
+from caserelay.sources.schemas import declared_schema
 from caserelay.sources.store import Transaction
-from caserelay.sources.tables import empty_table
 from caserelay.sync.dispatcher import TICK_INTERVAL
 from caserelay.workspace import Workspace
 
@@ -44,22 +45,31 @@ class StreamJob:
     space: Workspace
     name: str
     cadence: Cadence
+    _single_files: list[tuple[str, tuple[str, ...]]] = field(default_factory=list, init=False)
 
     def feed(self, table: str, *columns: str) -> DataFrame:
         """Some or all columns of a Parquet source table, as a stream under its declared schema.
 
-        A folder is followed in place. A stream takes whole files, so a table that is one file is
-        first stored as several.
+        A folder is followed in place. A stream takes whole files, and each only once, so the rows
+        of a table that is one file are passed on in several, and later those that it gains.
         """
-        source, cadence = self.space.source, self.cadence
-        rows, folder = source.read(table).select(*(columns or ["*"])), source.path(table)
-        if not SharedFolder(self.space.spark, folder).is_folder():
-            rows, folder = self._as_several_files(table, rows)
-        files = cadence.max_files
-        if not cadence.follow:
-            files = min(files, ceil(len(rows.inputFiles()) / cadence.batches))
-        reader = self.space.spark.readStream.option("maxFilesPerTrigger", max(1, files))
-        return reader.schema(rows.schema).parquet(folder)
+        spark, folder = self.space.spark, self.space.source.path(table)
+        declared = declared_schema(table)
+        columns = columns or tuple(declared.names)
+        if not SharedFolder(spark, folder).is_folder():
+            folder = self._pass_on(table, columns)
+            self._single_files.append((table, columns))
+        files = self.cadence.max_files
+        if not self.cadence.follow:
+            waiting = SharedFolder(spark, folder).count_files()
+            files = min(files, max(1, ceil(waiting / self.cadence.batches)))
+        schema = StructType([declared[name] for name in columns])
+        return spark.readStream.option("maxFilesPerTrigger", files).schema(schema).parquet(folder)
+
+    def appended(self, table: str, schema: str) -> DataFrame:
+        """All that is written to a table of the store, committed or not, as a stream."""
+        reader = self.space.spark.readStream.option("maxFilesPerTrigger", self.cadence.max_files)
+        return reader.schema(schema).parquet(f"{self.space.store.root}/{table}/*")
 
     def start(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]
@@ -75,53 +85,70 @@ class StreamJob:
             .start()
         )
 
+    def wait(self, query: StreamingQuery, each_interval: Callable[[], None] = lambda: None) -> None:
+        """Wait until the query ends. A run that only catches up counts as one interval."""
+        try:
+            if self.cadence.follow:
+                while not query.awaitTermination(self.cadence.interval.total_seconds()):
+                    for table, columns in self._single_files:
+                        self._pass_on(table, columns)
+                    each_interval()
+            else:
+                query.awaitTermination()
+                each_interval()
+        finally:
+            query.stop()
+
     def run(
         self,
         stream: DataFrame,
         apply: Callable[[Transaction, DataFrame], object],
-        when_idle: bool = False,
+        when_idle: Callable[[Transaction], object] = lambda pending: None,
+        afterwards: Callable[[], object] = lambda: None,
     ) -> None:
         """Run ``apply`` on every batch in a transaction of its own, until the stream ends.
 
-        A batch that is offered again is skipped if it had been committed. With ``when_idle``, an
-        interval or a whole run without new rows is applied as an empty batch. Filters within
-        ``apply`` do not reach the files, so put them on ``stream``.
+        A batch that is offered again is skipped if it had been committed. ``when_idle`` takes the
+        place of ``apply`` in an interval without new rows, and ``afterwards`` follows the commit
+        of either. Filters within ``apply`` do not reach the files, so put them on ``stream``.
         """
         store, last_batch = self.space.store, f"{self.name}.last_batch"
         turn, had_rows = Lock(), Event()
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with turn, store.transaction() as pending:
-                if number > store.mark(last_batch, -1):
+            with turn:
+                with store.transaction() as pending:
+                    if number <= store.mark(last_batch, -1):
+                        return
                     had_rows.set()
                     apply(pending, batch)
                     pending.mark(last_batch, number)
+                afterwards()
 
         def on_lull() -> None:
-            if when_idle and not had_rows.is_set():
-                with turn, store.transaction() as pending:
-                    apply(pending, empty_table(store.spark, stream.schema))
+            if not had_rows.is_set():
+                with turn:
+                    with store.transaction() as pending:
+                        when_idle(pending)
+                    afterwards()
             had_rows.clear()
 
-        query = self.start(stream, on_batch)
-        try:
-            if self.cadence.follow:
-                while not query.awaitTermination(self.cadence.interval.total_seconds()):
-                    on_lull()
-            else:
-                query.awaitTermination()
-                on_lull()
-        finally:
-            query.stop()
+        self.wait(self.start(stream, on_batch), on_lull)
 
-    def _as_several_files(self, table: str, rows: DataFrame) -> tuple[DataFrame, str]:
-        """Store ``rows`` once, as enough files for every batch to keep all cores busy."""
-        store, copy = self.space.store, f"{self.name}_feed_{table}"
-        if copy not in store:
+    def _pass_on(self, table: str, columns: tuple[str, ...]) -> str:
+        """Add a file's rows to a folder that lacks them, in enough files to keep all cores busy.
+
+        The folder itself tells what it lacks, so a write that stopped half-way is completed.
+        """
+        spark, folder = self.space.spark, f"{self.space.store.root}/feeds/{self.name}_{table}"
+        feed, stamp = SharedFolder(spark, folder), self.space.source.stamp(table)
+        if not feed.exists(stamp):
+            rows = self.space.source.read(table).select(*columns)
+            if feed.exists("rows"):
+                rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(f"{folder}/rows"))
             batch_rows = ceil(rows.count() / self.cadence.batches)
-            cores = self.space.spark.sparkContext.defaultParallelism
-            files = max(1, min(cores, batch_rows // MIN_FILE_ROWS))
-            with store.transaction() as pending:
-                pending.replace(copy, rows, rows_per_file=ceil(batch_rows / files))
-        (folder,) = store.folders(copy)
-        return store.read(copy), folder
+            files = max(1, min(spark.sparkContext.defaultParallelism, batch_rows // MIN_FILE_ROWS))
+            writer = rows.write.option("maxRecordsPerFile", ceil(batch_rows / files))
+            writer.parquet(f"{folder}/rows", mode="append")
+            feed.publish_text(stamp, "")
+        return f"{folder}/rows"

@@ -1,17 +1,23 @@
-"""The streams that post documents. Without a sender they rehearse against a stand-in."""
+"""The streams that post documents. Without a sender they rehearse against a stand-in.
 
-from dataclasses import dataclass
+``workers``, ``min_attempt_time`` and ``commit_every`` override those of the sender.
+"""
+
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caserelay.functions.cases import ERROR, has_prefix, is_out_of_date
+from caserelay.functions.cases import ERROR, has_prefix, is_due, is_out_of_date
 from caserelay.functions.times import timestamp_literal
-from caserelay.operators.narrowing import keep_all, narrowing_to
+from caserelay.operators.narrowing import Narrow, keep_all, narrowing_to
 from caserelay.operators.picking import latest_per_key
+from caserelay.plans import SNAPSHOT_TIME
 from caserelay.session import side_by_side
+from caserelay.sources.schemas import declared_schema
 from caserelay.sources.store import Transaction
+from caserelay.sources.tables import empty_table
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.sync.changes import (
     CASES,
@@ -22,15 +28,20 @@ from caserelay.sync.changes import (
     quarantine_unusable,
     save_versions,
 )
-from caserelay.sync.delivery import Sender, unpaced
+from caserelay.sync.clocks import RehearsalClock
+from caserelay.sync.delivery import MIN_ATTEMPT_TIME, Sender, unpaced
+from caserelay.sync.dispatcher import OUTBOX, TICK_INTERVAL, dispatch, read_outbox
 from caserelay.sync.endpoints import AcceptingEndpoint, MixedEndpoint
-from caserelay.sync.state import stored_states, with_state
+from caserelay.sync.notes import keep_latest_notes
+from caserelay.sync.state import claims, save_state, stored_states, with_state
+from caserelay.sync.triage import parse_messages
 from caserelay.sync.worker import (
     HANDLED_MESSAGES,
     handle_messages,
-    payloads_for,
+    handle_outbox,
     read_outcomes,
     send,
+    work_off_outbox,
 )
 from caserelay.workspace import Workspace
 
@@ -41,13 +52,16 @@ def sync_stream(
     work_dir: str | None = None,
     *,
     sender: Sender | None = None,
+    workers: int | None = None,
+    min_attempt_time: timedelta | None = None,
+    commit_every: int | None = None,
     cadence: Cadence = CATCH_UP,
 ) -> DataFrame:
     """Keep the outside system up to date from the change feed; show each case as last sent."""
     space = Workspace(spark, data_dir, work_dir)
-    job = StreamJob(space, "sync", cadence)
-    apply = ChangeSync(space, sender or unpaced(AcceptingEndpoint()))
-    job.run(job.feed("case_changes"), apply, when_idle=True)
+    sender = (sender or unpaced(AcceptingEndpoint())).tuned(workers, min_attempt_time, commit_every)
+    job, sync = StreamJob(space, "sync", cadence), ChangeSync(space, sender)
+    job.run(job.feed("case_changes"), sync.merge_and_claim, sync.claim_due, sync.send_claimed)
 
     sent = read_outcomes(space.store).select(
         "id", "store_version", "voc_no", "status", "updated_at", "cc_code", "detail", "run_status"
@@ -56,38 +70,74 @@ def sync_stream(
     return last_sent.join(space.table(CASES).where(has_prefix()), "id", "left_semi")
 
 
-@dataclass
 class ChangeSync:
-    """Merges each batch of changes into the stored cases, and sends those that are then due.
+    """Merges each batch of changes into the stored cases, and sends all that are then due.
+
+    The merged cases and their claims are committed before anything is sent, so a restart finds
+    just the unsent ones in flight.
 
-    The first batch of a run looks at all cases. After that a case can be due only if it has just
-    changed or ``failed`` in the batch before, so a small batch shuffles none of the large tables.
+    A batch looks at every case, unless nothing but this object has written to the store or to the
+    source's cases since the batch before. In that event only the cases that have just changed or
+    that failed last time can be due, and a small batch shuffles none of the large tables.
     """
 
-    space: Workspace
-    sender: Sender
-    failed: DataFrame | None = None
-
-    def __call__(self, pending: Transaction, changes: DataFrame) -> None:
-        steps = (quarantine_unusable, self._merge_and_send)
-        side_by_side(self.space.spark, *(partial(step, pending, changes) for step in steps))
-
-    def _merge_and_send(self, pending: Transaction, changes: DataFrame) -> None:
-        merged = self._merged(changes)
-        is_first_copy = CASES not in self.space.store
-        if not is_first_copy:
-            merged = merged.where((F.col("outcome") != KEPT) | F.col("due"))
-        due = save_versions(pending, merged, all_cases=is_first_copy).where("due")
-
-        claimed = due.withColumn("run_date", timestamp_literal(self.sender.clock.now()))
-        outgoing = payloads_for(self.space, claimed)
-        outcomes = send(pending, outgoing, self.sender, F.greatest("finished_at", "updated_at"))
-        self.failed = outcomes.where(F.col("run_status") == ERROR).select("id")
-
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        """The cases that the batch may concern, in their new version, and whether each is due."""
-        changed = changes.select("id")
-        narrow = keep_all if self.failed is None else narrowing_to(changed.union(self.failed))
+    def __init__(self, space: Workspace, sender: Sender):
+        self.space, self.sender = space, sender
+        self._claimed: DataFrame | None = None
+        self._failed: DataFrame | None = None
+        self._outside_writes: tuple | None = None
+        self._version: int | None = None
+
+    def merge_and_claim(self, pending: Transaction, changes: DataFrame) -> None:
+        """Set the unusable changes aside, merge the others, and claim every due case."""
+        side_by_side(
+            self.space.spark,
+            partial(quarantine_unusable, pending, changes),
+            partial(keep_latest_notes, self.space, pending),
+            partial(self._claim, pending, changes, self._known_due()),
+        )
+
+    def claim_due(self, pending: Transaction) -> None:
+        """Claim the cases that are due without a change. If there is none, write nothing."""
+        known = self._known_due()
+        due = self.space.cases().where(is_due()).select("id") if known is None else known
+        if due.isEmpty():
+            self._failed = due.limit(0)
+        else:
+            no_changes = empty_table(self.space.spark, declared_schema("case_changes"))
+            self._claim(pending, no_changes, known)
+
+    def send_claimed(self) -> None:
+        """Send the cases whose claims have just been committed."""
+        claimed, self._claimed = self._claimed, None
+        if claimed is not None:
+            with self.space.store.transaction() as pending:
+                stamp = F.greatest("read_at", "updated_at")
+                outcomes = send(self.space, pending, claimed, self.sender, stamp)
+            self._failed = outcomes.where(F.col("run_status") == ERROR).select("id")
+        self._version = self.space.store.version
+
+    def _known_due(self) -> DataFrame | None:
+        """The ids of all cases that are due now, if those are known without looking."""
+        store, before = self.space.store, (self._outside_writes, self._version)
+        self._outside_writes = (store.last_foreign_version, self.space.source.stamp(CASES))
+        return self._failed if (self._outside_writes, store.version) == before else None
+
+    def _claim(self, pending: Transaction, changes: DataFrame, due: DataFrame | None) -> None:
+        now, is_first_copy = self.sender.clock.now(), CASES not in self.space.store
+        if is_first_copy:
+            self.space.begin_copy(pending, CASES)
+            merged = self._merged(changes, keep_all)
+        else:
+            narrow = keep_all if due is None else narrowing_to(changes.select("id").union(due))
+            merged = self._merged(changes, narrow).where((F.col("outcome") != KEPT) | F.col("due"))
+        times = dict.fromkeys(("run_date", "read_at"), timestamp_literal(now))
+        saved = save_versions(pending, merged, all_cases=is_first_copy)
+        self._claimed = saved.where("due").withColumns(times)
+        save_state(pending, claims(self._claimed, now))
+
+    def _merged(self, changes: DataFrame, narrow: Narrow) -> DataFrame:
+        """The cases in their new version, and whether each is due."""
         versions = with_state(
             current_versions(self.space, narrow).withColumn("tried_here", F.lit(False)),
             stored_states(self.space.store, narrow).withColumn("tried_here", F.lit(True)),
@@ -104,13 +154,25 @@ def worker_stream(
     work_dir: str | None = None,
     *,
     sender: Sender | None = None,
+    workers: int | None = None,
+    min_attempt_time: timedelta | None = None,
+    commit_every: int | None = None,
     cadence: Cadence = CATCH_UP,
 ) -> DataFrame:
-    """Consume the queue as a stream, sending each claimed case once; count what each case got."""
+    """Consume the queue and the outbox, sending each claimed case once; count what each case got.
+
+    The dispatcher's outbox is worked off after every batch and in every interval without one.
+    """
     space = Workspace(spark, data_dir, work_dir)
-    job = StreamJob(space, "worker", cadence)
-    apply = partial(handle_messages, space, sender=sender or unpaced(MixedEndpoint()))
-    job.run(job.feed("queue_messages"), apply)
+    sender = (sender or unpaced(MixedEndpoint())).tuned(workers, min_attempt_time, commit_every)
+
+    def between_batches() -> None:
+        _update_notes(space)
+        work_off_outbox(space, sender)
+
+    _update_notes(space)
+    job, apply = StreamJob(space, "worker", cadence), partial(handle_messages, space, sender=sender)
+    job.run(job.feed("queue_messages"), apply, afterwards=between_batches)
 
     handled = space.store.read_or_empty(HANDLED_MESSAGES, "case_id string")
     named = handled.groupBy("case_id").count().toDF("id", "messages")
@@ -121,3 +183,70 @@ def worker_stream(
         .join(sent, "id", "left")
         .select("id", "messages", F.zeroifnull("sends").alias("sends"), "http_status", "run_status")
     )
+
+
+def follow_outbox(
+    space: Workspace, sender: Sender, cadence: Cadence = CATCH_UP, stop_at: int | None = None
+) -> None:
+    """Run a worker on the stream of the dispatcher's outbox, sending in the order of the queue.
+
+    A batch may hold later messages before earlier ones, or those of a tick that never committed.
+    So it tells how far to go, and the committed messages up to there are handled. With ``stop_at``
+    the worker stops on reaching that message, as :func:`handle_outbox` describes.
+    """
+    advance = partial(handle_outbox, space, sender=sender, stop_at=stop_at)
+
+    def apply(pending: Transaction, messages: DataFrame) -> None:
+        _update_notes(space)
+        advance(pending, through=messages.agg(F.max("seq")).first()[0])
+
+    job = StreamJob(space, "outbox_worker", cadence)
+    job.run(job.appended(OUTBOX, "seq bigint"), apply, when_idle=advance)
+
+
+def dispatcher_worker_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    missed_ticks: int = 2,
+) -> DataFrame:
+    """Rehearse a worker outage between ticks, and show what became of every message.
+
+    The worker stops on the last message of the first tick, misses some ticks, and then resumes.
+    A rerun with the same ``now`` goes on from wherever the rehearsal was interrupted.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    ticks = [now + number * TICK_INTERVAL for number in range(missed_ticks + 1)]
+
+    def last_message() -> tuple[int | None, datetime | None]:
+        return read_outbox(space.store).agg(F.max("seq"), F.max("enqueued_at")).first()
+
+    def sender_after(tick: datetime) -> Sender:
+        return unpaced(MixedEndpoint(), RehearsalClock(tick + MIN_ATTEMPT_TIME))
+
+    last_tick = last_message()[1] or datetime.min
+    for tick in ticks:
+        if tick > last_tick:
+            dispatch(space, tick, batch_size=None)
+        if tick == now >= last_tick:
+            follow_outbox(space, sender_after(tick), stop_at=last_message()[0])
+    follow_outbox(space, sender_after(ticks[-1]))
+
+    messages = parse_messages(read_outbox(space.store, with_found_state=True))
+    sent = read_outcomes(space.store).select("seq", F.lit(True).alias("sent"))
+    tick_no = F.array_position(F.array(*map(timestamp_literal, ticks)), F.col("enqueued_at"))
+    return (
+        messages.withColumns({"id": F.col("case_id"), "tick_no": tick_no.cast("int")})
+        .where(F.col("tick_no") > 0)
+        .join(sent, "seq", "left")
+        .join(stored_states(space.store), "id")
+        .select("tick_no", "id", "found_status", "found_date", "sent", "run_status", "run_date")
+        .fillna(False, ["sent"])
+    )
+
+
+def _update_notes(space: Workspace) -> None:
+    with space.store.transaction() as pending:
+        keep_latest_notes(space, pending)

@@ -1,12 +1,10 @@
 """Following the case history as it is written."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.operators.picking import latest_per_key
+from caserelay.sources.store import Store
 from caserelay.streaming.runner import CATCH_UP, Cadence, StreamJob
 from caserelay.workspace import Workspace
 
@@ -23,16 +21,24 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def latest_tracking_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cadence: Cadence = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cadence: Cadence = CATCH_UP,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Maintain each case's latest history entry; a backdated one counts but displaces nothing.
 
     Spark's state store holds one row per case, so a batch costs only as much as its own rows.
+    The first run fixes ``state_partitions`` for good: allow one for every few million cases that
+    there will ever be. The default is the session's shuffle partitions if set, and otherwise 16.
     """
-    space = Workspace(spark, data_dir, work_dir)
+    space = Workspace(_session_for_state(spark, state_partitions), data_dir, work_dir)
     job = StreamJob(space, "latest_tracking", cadence)
     feed = job.feed("voc_tracking", "voc_master_id", "id", "status", "detail", "created_at")
     entries = feed.withColumnRenamed("id", "tracking_id")
@@ -46,25 +52,16 @@ def latest_tracking_stream(
         with space.store.transaction() as pending:
             pending.upsert(LATEST_ENTRIES, changed, ["voc_master_id"])
 
-    # Adaptive execution cannot resize state, and 200 stores suit neither a laptop nor a cluster.
-    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with _default_settings(spark, STATE_ON_DISK | one_store_per_core):
-        query = job.start(latest, upsert)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return space.store.read_or_empty(LATEST_ENTRIES, LATEST_ENTRY_SCHEMA)
+    job.wait(job.start(latest, upsert))
+    return Store(spark, space.store.root).read_or_empty(LATEST_ENTRIES, LATEST_ENTRY_SCHEMA)
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session leaves open."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def _session_for_state(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A copy of the session, so that settings for the state reach no other job."""
+    settings = {SHUFFLE_PARTITIONS: "16"} | STATE_ON_DISK | spark.conf.getAll
+    if partitions:
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

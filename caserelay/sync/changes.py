@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.cases import CATEGORY_LEVELS
 from caserelay.functions.changes import DELETE, merge_obstacle
 from caserelay.operators.defaults import fill_defaults
-from caserelay.operators.narrowing import Narrow, keep_all
+from caserelay.operators.narrowing import Narrow, keep_all, narrowing_to
 from caserelay.operators.picking import latest_per_key
 from caserelay.sources.ledger import append_unseen
 from caserelay.sources.rules import CASE_DEFAULTS
@@ -56,10 +56,7 @@ def quarantine_unusable(pending: Transaction, changes: DataFrame) -> None:
 
 def current_versions(space: Workspace, narrow: Narrow = keep_all) -> DataFrame:
     """The cases and the markers, each with the ``change_id`` and ``op`` that wrote it, if any."""
-    if CASES in space.store:
-        rows = space.store.read_with_removed(CASES, narrow)
-    else:
-        rows = narrow(space.source.read(CASES))
+    rows = space.versions(CASES, narrow)
     if "change_id" not in rows.columns:
         unknown = F.lit(None)
         rows = rows.withColumns({"change_id": unknown.cast("bigint"), "op": unknown.cast("string")})
@@ -87,6 +84,16 @@ def save_versions(pending: Transaction, versions: DataFrame, all_cases: bool) ->
     return stored.where(~is_deletion())
 
 
+def store_changes(space: Workspace, pending: Transaction, changes: DataFrame) -> None:
+    """Merge changes into the stored cases. After the first time, only theirs are written."""
+    if CASES in space.store:
+        merged = merge_changes(current_versions(space, narrowing_to(changes.select("id"))), changes)
+        save_versions(pending, merged.where(F.col("outcome") != KEPT), all_cases=False)
+    else:
+        space.begin_copy(pending, CASES)
+        save_versions(pending, merge_changes(current_versions(space), changes), all_cases=True)
+
+
 def keep_deletions(space: Workspace, pending: Transaction) -> None:
     """Carry the markers of deleted cases over to the case table that ``pending`` has rewritten."""
     if CASES in space.store and "op" in space.store.read(CASES).columns:

@@ -12,7 +12,7 @@ from caserelay.operators.numbering import number_rows
 from caserelay.operators.picking import latest_per_key
 from caserelay.sources.schemas import SCHEMAS
 from caserelay.sources.store import Store
-from caserelay.sync.state import claims, save_state
+from caserelay.sync.state import STATE_COLUMNS, claims, save_state
 from caserelay.workspace import Workspace
 
 OUTBOX = "outbox"
@@ -24,11 +24,16 @@ TICK_INTERVAL = timedelta(minutes=1)
 CLAIM_TIMEOUT = timedelta(minutes=15)
 
 QUEUE_ORDER = ["updated_at", "id"]
+FOUND_STATE = "found_status string, found_date timestamp_ntz"
 
 
-def read_outbox(store: Store) -> DataFrame:
-    """Every message queued so far, in the form of the ``queue_messages`` table."""
-    return store.read_or_empty(OUTBOX, SCHEMAS["queue_messages"])
+def read_outbox(store: Store, with_found_state: bool = False) -> DataFrame:
+    """Every message queued so far, in the form of the ``queue_messages`` table.
+
+    ``with_found_state`` adds the sync state that each message's claim replaced.
+    """
+    columns = SCHEMAS["queue_messages"]
+    return store.read_or_empty(OUTBOX, f"{columns}, {FOUND_STATE}" if with_found_state else columns)
 
 
 def pick_due(
@@ -60,7 +65,8 @@ def queue_and_claim(store: Store, cases: DataFrame, now: datetime) -> DataFrame:
     """Append one message per case to the outbox, oldest case first, and claim the cases.
 
     Messages and claims are committed together, so no worker sees one without the other; nothing
-    is committed for no cases. Returns the given rows with ``pick_no`` and their ``payload``.
+    is committed for no cases. Returns the given rows with ``pick_no`` and their ``payload`` in
+    place of their sync state.
     """
     picked, total = number_rows(cases, QUEUE_ORDER, "pick_no")
     picked = picked.withColumn("payload", case_message(F.col("id"), F.col("voc_no")))
@@ -71,11 +77,13 @@ def queue_and_claim(store: Store, cases: DataFrame, now: datetime) -> DataFrame:
                 (F.col("pick_no") + last_seq).alias("seq"),
                 timestamp_literal(now).alias("enqueued_at"),
                 "payload",
+                F.col("run_status").alias("found_status"),
+                F.col("run_date").alias("found_date"),
             )
             pending.append(OUTBOX, messages)
             save_state(pending, claims(picked, now))
             pending.mark(LAST_QUEUED_SEQ, last_seq + total)
-    return picked
+    return picked.drop("run_status", "run_date")
 
 
 def dispatch(
@@ -86,4 +94,4 @@ def dispatch(
 ) -> DataFrame:
     """Run one tick. Returns ``id``, ``voc_no``, ``updated_at``, ``pick_no`` and ``payload``."""
     due = pick_due(space.cases(), batch_size, prefix)
-    return queue_and_claim(space.store, due.select("id", "voc_no", "updated_at"), now)
+    return queue_and_claim(space.store, due.select(*STATE_COLUMNS, "voc_no", "updated_at"), now)

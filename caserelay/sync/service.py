@@ -6,13 +6,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from caserelay.functions.cases import ERROR, is_due
-from caserelay.functions.envelope import ELEMENT_COLUMNS
 from caserelay.functions.times import timestamp_literal, utc_now
-from caserelay.sources.scratch import materialize
+from caserelay.sources.scratch import temporary_copy
 from caserelay.sync.delivery import Sender
-from caserelay.sync.dispatcher import BATCH_SIZE, TICK_INTERVAL, dispatch
-from caserelay.sync.enrichment import payloads
-from caserelay.sync.state import STATE_COLUMNS, with_stored_state
+from caserelay.sync.dispatcher import BATCH_SIZE, LAST_QUEUED_SEQ, TICK_INTERVAL, dispatch
 from caserelay.sync.worker import send, work_off_outbox
 from caserelay.workspace import Workspace
 
@@ -30,14 +27,16 @@ def run_service(
     now: datetime | None = None,
     batch_size: int | None = BATCH_SIZE,
     sender: Sender | None = None,
-    stamp: str = "finished_at",
+    stamp: str = "read_at",
 ) -> int:
     """Run the dispatcher or the worker once; return the number of messages queued or handled.
 
     ``now`` and ``batch_size`` are the dispatcher's settings, and the others the worker's.
     """
     if mode == DISPATCHER:
-        return dispatch(space, now or utc_now(), batch_size).count()
+        queued_before = space.store.mark(LAST_QUEUED_SEQ, 0)
+        dispatch(space, now or utc_now(), batch_size)
+        return space.store.mark(LAST_QUEUED_SEQ, 0) - queued_before
     if mode != WORKER:
         raise ValueError(f"the mode must be {DISPATCHER!r} or {WORKER!r}, not {mode!r}")
     if sender is None:
@@ -53,29 +52,26 @@ def redeliver(
 ) -> None:
     """Send all due cases, cycle after cycle and one tick apart, until a cycle has no failure.
 
-    ``sender_for`` is given each cycle's number and claim time. There is no back-off and no cap on
-    a case's attempts. Each cycle is one commit, so a call with the same ``first_claim`` after a
-    stop, or after ``max_cycles``, goes on from the last finished one.
+    ``sender_for`` is given each cycle's number and claim time. Every cycle reads the cases anew,
+    so it sends what was edited or became due meanwhile. There is no back-off and no cap on a
+    case's attempts. A call with the same ``first_claim`` after a stop, or after ``max_cycles``,
+    goes on from the last finished cycle.
     """
     store = space.store
     finished, failed = (
         f"{mark}@{first_claim.isoformat()}" for mark in (FINISHED_CYCLES, LAST_CYCLE_FAILURES)
     )
-    # Sending never makes another case due, so the source tables are joined only once.
-    due = payloads(
-        space.cases().where(is_due()), space.table("voc_mapping"), space.table("voc_tracking")
-    )
-    candidates = materialize(due.select(*STATE_COLUMNS, "updated_at", *ELEMENT_COLUMNS.values()))
-
     cycle = store.mark(finished, 0)
     while store.mark(failed) != 0 and (max_cycles is None or cycle < max_cycles):
         claimed_at = first_claim + cycle * TICK_INTERVAL
         cycle += 1
         sender = sender_for(cycle, claimed_at)
         sender.clock.wait_until(claimed_at)
-        with store.transaction() as pending:
-            still_due = with_stored_state(candidates, store).where(is_due())
-            claimed = still_due.withColumn("run_date", timestamp_literal(claimed_at))
-            outcomes = send(pending, claimed, sender)
+        times = {
+            "run_date": timestamp_literal(claimed_at),
+            "read_at": timestamp_literal(sender.clock.now()),
+        }
+        with store.transaction() as pending, temporary_copy(space.cases().where(is_due())) as due:
+            outcomes = send(space, pending, due.withColumns(times), sender, is_wanted=is_due)
             pending.mark(finished, cycle)
             pending.mark(failed, outcomes.where(F.col("run_status") == ERROR).count())

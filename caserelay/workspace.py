@@ -1,11 +1,14 @@
 """What a job works on: the source tables, and a store for everything it writes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caserelay.functions.changes import DELETE
 from caserelay.operators.narrowing import Narrow, keep_all
+from caserelay.operators.picking import latest_per_key
 from caserelay.sources.schemas import declared_schema
 from caserelay.sources.scratch import new_work_dir
-from caserelay.sources.store import Store
+from caserelay.sources.store import Store, Transaction
 from caserelay.sources.tables import ParquetSource, Source
 from caserelay.sync.state import with_stored_state
 
@@ -24,11 +27,51 @@ class Workspace:
         self.store = Store(spark, work_dir or new_work_dir(spark))
 
     def table(self, name: str, narrow: Narrow = keep_all) -> DataFrame:
-        """The stored version of a table if a job has written one, else the source's."""
-        if name in self.store:
-            return self.store.read(name, narrow).select(declared_schema(name).fieldNames())
-        return narrow(self.source.read(name))
+        """A source table with all that jobs have changed in it."""
+        rows, columns = self.versions(name, narrow), declared_schema(name).fieldNames()
+        if "op" in rows.columns and "op" not in columns:
+            rows = rows.where(~F.col("op").eqNullSafe(DELETE))
+        return rows.select(columns)
 
     def cases(self, narrow: Narrow = keep_all) -> DataFrame:
         """The cases with their current sync state. ``narrow`` drops ids before any shuffle."""
         return with_stored_state(self.table("voc_master", narrow), self.store, narrow)
+
+    def versions(self, name: str, narrow: Narrow = keep_all) -> DataFrame:
+        """Like :meth:`table`, with the markers of deleted rows and any columns that jobs added.
+
+        What the source has gained, changed or lost since it was copied is laid over the copy,
+        unless the copy's row has the later ``updated_at``.
+        """
+        if name not in self.store:
+            return narrow(self.source.read(name))
+        stored = self.store.read_with_removed(name, narrow)
+        if self.store.mark(_as_copied(name)) in (None, self.source.stamp(name)):
+            return stored
+
+        live, copied = narrow(self._hashed(name)), self.store.read(_as_copied(name), narrow)
+        written = live.join(copied, ["id", "_hash"], "left_anti").withColumn("_live", F.lit(True))
+        lost = copied.join(live, "id", "left_anti").withColumn("_live", F.lit(False))
+        offered = stored.unionByName(written.unionByName(lost, True), allowMissingColumns=True)
+        newest = latest_per_key(offered, ["id"], [*_edit_time(live), "_live"])
+        return newest.where(~F.col("_live").eqNullSafe(False)).select(stored.columns)
+
+    def begin_copy(self, pending: Transaction, *names: str) -> None:
+        """Note what the source holds, before ``pending`` stores these tables in full."""
+        for name in names:
+            stamp = self.source.stamp(name)
+            if stamp not in (None, self.store.mark(_as_copied(name))):
+                rows = self._hashed(name)
+                pending.replace(_as_copied(name), rows.select("id", *_edit_time(rows), "_hash"))
+                pending.mark(_as_copied(name), stamp)
+
+    def _hashed(self, name: str) -> DataFrame:
+        return self.source.read(name).withColumn("_hash", F.xxhash64(F.struct("*").cast("string")))
+
+
+def _as_copied(name: str) -> str:
+    return f"{name}_as_copied"
+
+
+def _edit_time(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "updated_at"]

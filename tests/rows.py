@@ -82,12 +82,16 @@ def call(number: int, verb: str, via: str = "service", **values) -> dict:
     return {"request_id": number, "received_at": START, "verb": verb, "via": via, **values}
 
 
+def write_file(path: Path, name: str, rows: list[dict]) -> None:
+    """Write or rewrite one file of a table."""
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(declared_schema(name))), path)
+
+
 def add_file(folder: str | Path, name: str, rows: list[dict]) -> None:
     """Let further rows of a table arrive, as a new file."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist(rows, to_arrow_schema(declared_schema(name)))
-    pq.write_table(content, table / f"{len(list(table.iterdir())):04d}.parquet")
+    write_file(table / f"{len(list(table.iterdir())):04d}.parquet", name, rows)
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:

@@ -101,6 +101,17 @@ def test_small_parts_are_merged_without_changing_the_rows(spark, store, monkeypa
     assert reopened.read("log").distinct().count() == reopened.read("log").count() == 21
 
 
+def test_small_commits_leave_the_first_part_alone(spark, store):
+    with store.transaction() as pending:
+        pending.upsert("a", spark.range(1000).withColumn("value", F.lit(0)), ["id"])
+    (base,) = store.folders("a")
+    for number in range(20):
+        with store.transaction() as pending:
+            pending.upsert("a", spark.sql(f"SELECT {number}L AS id, 1 AS value"), ["id"])
+    assert store.folders("a")[0] == base and len(store.folders("a")) == 6
+    assert values(store.read("a").groupBy("value").count()) == [(0, 980), (1, 20)]
+
+
 def test_overlapping_writers_keep_each_others_work(spark, store):
     with store.transaction() as slow:
         slow.upsert("a", pairs(spark, (1, "slow")), ["id"])

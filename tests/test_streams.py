@@ -11,6 +11,8 @@ import pytest
 from caserelay.catalog import all_jobs
 from caserelay.definitions import definition
 from caserelay.plans.loads.case_updates import apply_type_changes
+from caserelay.session import side_by_side
+from caserelay.sources.schemas import SCHEMAS
 from caserelay.sources.store import Store
 from caserelay.streaming import change_feed, monitors, sending, tracking
 from caserelay.streaming.runner import Cadence
@@ -19,7 +21,18 @@ from caserelay.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql
 from tests.doubles import stopped_at_commit
-from tests.rows import add_file, at, attempt, case, change, message, note, values, write_tables
+from tests.rows import (
+    add_file,
+    at,
+    attempt,
+    case,
+    change,
+    message,
+    note,
+    values,
+    write_file,
+    write_tables,
+)
 
 STREAMS = [job for name, job in all_jobs().items() if name.endswith("_stream")]
 
@@ -52,9 +65,33 @@ def test_a_single_file_is_streamed_in_several_batches(spark, data_root, work_dir
     assert Store(spark, work_dir).mark("missed_edits.last_batch") == 2
 
 
+def test_every_stream_takes_the_rows_that_a_single_file_gains(spark, tmp_path):
+    rows, data = awkward_tables(seed=5), str(tmp_path)
+    feeds = ("case_changes", "queue_messages", "delivery_attempts")
+    fed = [job for job in STREAMS if job is not sending.dispatcher_worker_stream]
+
+    def run(job):
+        work_dir = f"{data}/{job.__name__}"
+        return job(spark, data, work_dir, cadence=Cadence(batches=1)).toArrow()
+
+    for name in SCHEMAS:
+        write_file(tmp_path / f"{name}.parquet", name, rows.get(name, []))
+    write_file(tmp_path / "voc_tracking.parquet", "voc_tracking", rows["voc_tracking"][::2])
+    run(tracking.latest_tracking_stream)
+    write_file(tmp_path / "voc_tracking.parquet", "voc_tracking", rows["voc_tracking"])
+    for step in (2, 1):
+        for name in feeds:
+            write_file(tmp_path / f"{name}.parquet", name, rows[name][::step])
+        results = side_by_side(spark, *(partial(run, job) for job in fed))
+    for job, result in zip(fed, results):
+        assert_matches_sql(result, definition(job), data)
+
+
 def test_latest_entries_are_kept_off_the_heap_without_changing_the_session(spark, tables, work_dir):
     before = spark.conf.getAll
-    tracking.latest_tracking_stream(spark, tables(voc_tracking=[note(1, 1)]), work_dir)
+    data = tables(voc_tracking=[note(1, 1)])
+    tracking.latest_tracking_stream(spark, data, work_dir, state_partitions=3)
+    assert len(list(Path(work_dir).glob("_streams/latest_tracking/state/0/[0-9]*"))) == 3
     assert "RocksDB" in Path(work_dir, "_streams/latest_tracking/offsets/0").read_text()
     assert spark.conf.getAll == before
 
@@ -99,7 +136,8 @@ def test_a_paced_stream_keeps_the_sends_of_a_batch_that_it_did_not_finish(
 ):
     data = tables(voc_master=[case(8), case(4, updated_at=at(1)), case(3, updated_at=at(2))])
     sender = Sender(endpoint, timedelta(0), commit_every=2)
-    with stopped_at_commit(2):
+    # The first commit holds the claims, and the second the first shift.
+    with stopped_at_commit(3):
         sending.sync_stream(spark, data, work_dir, sender=sender)
     result = sending.sync_stream(spark, data, work_dir, sender=sender)
     assert values(result, "run_status") == ["COMPLETE"] * 3
@@ -156,6 +194,24 @@ def test_a_late_edit_at_the_end_of_a_burst_leaves_one_burst(spark, tables, work_
     assert values(run(), "edits", "last_change_id", "last_status") == [(2, 5, "A"), (2, 9, "D")]
 
 
+def test_bursts_are_joined_across_midnight_without_a_window_over_a_whole_case(
+    spark, tables, work_dir, capsys
+):
+    whole_day = [change(n, 1, 60 * n - 120) for n in range(1445)]
+    data = tables(case_changes=[*whole_day, change(2000, 2, -30), change(2001, 2, 40)])
+    run = partial(change_feed.edit_bursts_stream, spark, data, work_dir)
+    assert values(run(), "edits") == [1, 1, 1445]
+    add_file(data, "case_changes", [change(3000, 1, 43_210), change(3001, 2, 0)])
+    bursts = run()
+    assert values(bursts, "burst_start", "burst_end", "edits") == [
+        (at(-120), at(86_520), 1446),
+        (at(-30), at(40), 3),
+    ]
+    change_feed.join_bursts(bursts, bursts, timedelta(minutes=1)).explain("formatted")
+    windows = capsys.readouterr().out.split("windowspecdefinition(")[1:]
+    assert windows and all(window.split(", ")[1].startswith("day#") for window in windows)
+
+
 def test_a_flood_of_edits_reaches_the_window_as_one_row_a_minute(spark, tables):
     data = tables(case_changes=[change(number, 1, number / 10) for number in range(1200)])
     edits = Workspace(spark, data).table("case_changes")
