@@ -4,7 +4,8 @@ After "Spatio-Textual Similarity Joins" (Bouros, Ge and Mamoulis, 2012):
 
 1. Shingles are ordered by their frequency in the whole corpus. Two sets can only link if their
    prefixes in that order meet, and the prefix of most documents holds only shingles of their own.
-2. Equal sets become one member, and members with the same size and prefix one group.
+2. Sets that differ only in shingles of their own, such as copies and filled-in templates, become
+   one member. Members with the same size and prefix become one group.
 3. Pairs of groups are filtered by prefix, size and position.
 4. Only then are they expanded into their members, whose whole sets are compared.
 
@@ -79,7 +80,7 @@ def jaccard_join(
     )
 
     keyed = profiles.select("doc_id", "size", "set_key")
-    return lookup_join(keyed, _labels(members, linked), ["set_key"]).select(
+    return lookup_join(keyed, _labels(members, linked, similarity), ["set_key"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -164,20 +165,21 @@ def _tiles(groups: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _labels(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of each ``set_key`` that can link."""
+def _labels(members: DataFrame, linked: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of each ``set_key`` that has links."""
+    size = F.col("size")
+    alike = similarity.is_enough(size - F.col("private"), size, size)
     components = connected_components(linked.select("set_key", "root"))
     facts = (
-        members.select("set_key", "first_id", (F.col("copies") - 1).alias("links"))
+        members.select("set_key", "first_id", F.when(alike, F.col("copies") - 1).alias("links"))
         .unionByName(linked.drop("root"), allowMissingColumns=True)
         .unionByName(components.toDF("set_key", "component"), allowMissingColumns=True)
     )
-    sets = materialize(
-        facts.groupBy("set_key").agg(
-            F.min("first_id").alias("first_id"),
-            F.sum("links").alias("n_links"),
-            F.coalesce(F.min("component"), "set_key").alias("component"),
-        )
+    totals = facts.groupBy("set_key").agg(
+        F.min("first_id").alias("first_id"),
+        F.sum("links").alias("n_links"),
+        F.coalesce(F.min("component"), "set_key").alias("component"),
     )
+    sets = materialize(totals.where(F.col("n_links") > 0))
     smallest = sets.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup_join(sets, smallest, ["component"]).select("set_key", "component_id", "n_links")

@@ -63,11 +63,13 @@ def profile_sets(
 
     ``private`` counts the shingles that no other document has, and ``prefix`` is the rest of the
     prefix, so a set with an empty one links with nothing. ``set_key`` is a 128-bit hash of the
-    set. ``anchor`` is a min-hash of fairly rare shingles, which most near copies have in common.
+    size and the shingles that are not private: sets that agree in it have the same partners.
+    ``anchor`` is a min-hash of fairly rare shingles, which most near copies have in common.
     """
     sizes, private = np.diff(offsets), row_sums(levels == 0, offsets)
     lengths = np.maximum(similarity.prefix_length(sizes) - private, 0) * (sizes > 0)
-    set_keys = np.column_stack([row_sums(shingles, offsets), row_sums(mix(shingles), offsets)])
+    masked = np.where(levels > 0, shingles, np.uint64(1))
+    set_keys = np.column_stack([row_sums(masked, offsets), row_sums(mix(masked), offsets)])
 
     owners = owners_of(offsets)
     shared = np.flatnonzero((levels > 0) & (lengths > 0)[owners])

@@ -66,6 +66,17 @@ def test_a_third_of_the_corpus_may_be_copies_and_a_third_near_copies(spark, as_i
     assert by_id(result) == brute_force(texts, 3, 0.9)
 
 
+def test_filled_in_templates_link_with_each_other_through_the_blank_form_or_not_at_all(spark):
+    def filled(form, own_words):
+        blanks = (" ".join(f"{form}-{n}-{i}" for i in range(own_words)) for n in range(40))
+        return [f"{prose(form, 102)} {blank}" for blank in blanks]
+
+    texts = [*filled(1, 5), *filled(2, 6), *filled(3, 6), prose(3, 102)]
+    result = by_id(jaccard_join(documents(spark, texts), 3, 0.9))
+    assert [row.n_links for row in result[::40]] == [39, 0, 1, 40]
+    assert result == brute_force(texts, 3, 0.9)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = table(spark, [(7, "a b"), (7, "a b"), (None, "a b"), (8, None), (9, "c")])
     rows = rows.withColumns(dict.fromkeys(("block", "size", "component_id"), F.lit("extra")))
