@@ -33,7 +33,7 @@ one_by_one(turn, ids, numbers, admitted) AS (
     )
 ),
 holders AS (
-    SELECT NULL AS since, id, voc_no FROM voc_master
+    SELECT NULL::BIGINT AS since, id, voc_no FROM voc_master
     UNION ALL
     SELECT change_id, id, voc_no FROM free
     WHERE NOT contested OR change_id IN (SELECT admitted FROM one_by_one)
