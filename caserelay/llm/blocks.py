@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from caserelay.llm.arrays import binary_column, flat_bytes, run_starts
 from caserelay.llm.batches import ROW_BYTES
 
-QUESTIONS = "block long, bucket long, keys binary, counts binary"
-ANSWERS = "block long, bucket long, levels binary"
+QUESTIONS = "block int, bucket int, keys binary, counts binary"
+ANSWERS = "block int, bucket int, levels binary"
 LEVELS_PER_DOUBLING = 2
 
 
@@ -41,8 +41,17 @@ def into_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
     """
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
     count = size // block_bytes + 1
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-    return Blocks(dealt.repartition("block").groupBy("block"), count)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    return Blocks(grouped_in_turn(docs.withColumn("block", block)), count)
+
+
+def grouped_in_turn(rows: DataFrame, number: str = "block", *others: str) -> GroupedData:
+    """Group by an integer ``number`` and any other columns, and deal the numbers out in turn.
+
+    The groups are few, large and alike, so hashing them would load the tasks unevenly.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, number).groupBy(number, *others)
 
 
 @dataclass(frozen=True)
@@ -67,8 +76,8 @@ class KeyCounter:
         offsets = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
         return pa.table(
             {
-                "block": np.full(len(offsets) - 1, block["block"][0].as_py(), np.int64),
-                "bucket": buckets[offsets[:-1]].astype(np.int64),
+                "block": np.full(len(offsets) - 1, block["block"][0].as_py(), np.int32),
+                "bucket": buckets[offsets[:-1]].astype(np.int32),
                 "keys": binary_column(distinct.view(np.uint8)[:, : self.key_bytes], offsets),
                 "counts": binary_column(counts, offsets),
             }
@@ -76,7 +85,8 @@ class KeyCounter:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """The ``ANSWERS`` rows for the questions of all blocks."""
-        return questions.groupBy("bucket").applyInArrow(lambda rows: self._tally(rows), ANSWERS)
+        buckets = grouped_in_turn(questions, "bucket")
+        return buckets.applyInArrow(lambda rows: self._tally(rows), ANSWERS)
 
     def levels(self, answers: pa.Table, *keys: np.ndarray) -> np.ndarray:
         """For the keys that a block asked about, 0 if one occurs once, else its log count."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caserelay.llm.batches import BATCH_BYTES, other_columns
-from caserelay.llm.blocks import QUESTIONS, KeyCounter, into_blocks
+from caserelay.llm.blocks import QUESTIONS, KeyCounter, grouped_in_turn, into_blocks
 from caserelay.llm.shingle_sets import Similarity, link_tile, profile_sets
 from caserelay.operators.graph import connected_components
 from caserelay.operators.skew import lookup_join
@@ -118,7 +118,7 @@ def _profiles(docs: DataFrame, similarity: Similarity, block_bytes: int) -> Data
         return pa.table({"doc_id": block["doc_id"], **columns, "text": text})
 
     answers = counter.answer(blocks.grouped.applyInArrow(ask, QUESTIONS))
-    return blocks.grouped.cogroup(answers.groupBy("block")).applyInArrow(profile, PROFILES)
+    return blocks.grouped.cogroup(grouped_in_turn(answers)).applyInArrow(profile, PROFILES)
 
 
 def _groups(members: DataFrame, cell_members: int) -> DataFrame:

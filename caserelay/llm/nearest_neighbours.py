@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caserelay.llm.arrays import flat_values, list_column, offsets_of, ranges
+from caserelay.llm.blocks import grouped_in_turn
 from caserelay.llm.pruned_graph import NO_NODE, Graph, GraphShape, beam_search, build_graph
 from caserelay.sources.scratch import materialize
 
 INDEX = (
-    "dimensions int, shard long, node long, vec_ids array<long>, embedding array<double>, "
+    "dimensions int, shard int, node long, vec_ids array<long>, embedding array<double>, "
     "neighbours array<int>, is_entry boolean"
 )
 FINDS = "query_id long, vec_id long, score double"
@@ -52,7 +53,8 @@ def build_index(
         )
 
     dealt = _dealt(vectors, "shard", vectors.count() // shard_rows + 1)
-    return materialize(_spread(dealt, "dimensions", "shard").applyInArrow(build_shard, INDEX))
+    shards = grouped_in_turn(dealt, "shard", "dimensions")
+    return materialize(shards.applyInArrow(build_shard, INDEX))
 
 
 def search_index(
@@ -83,9 +85,12 @@ def search_index(
 
     blocks = queries.count() // block_rows + 1
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    tile = ("dimensions", "shard", "block")
-    nodes = _spread(_to_each(index, "block", blocks), *tile)
-    asked = _spread(_to_each(_dealt(queries, "block", blocks), "shard", shards), *tile)
+    tile = ((F.col("shard").cast("long") * blocks + F.col("block")) % (1 << 31)).cast("int")
+    dealt = _dealt(queries, "block", blocks)
+    nodes, asked = (
+        grouped_in_turn(rows.withColumn("tile", tile), "tile", "shard", "block", "dimensions")
+        for rows in (_to_each(index, "block", blocks), _to_each(dealt, "shard", shards))
+    )
     finds = nodes.cogroup(asked).applyInArrow(search_shard, FINDS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return finds.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -111,19 +116,14 @@ def _dealt(vectors: DataFrame, name: str, parts: int) -> DataFrame:
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     rows = vectors.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     return rows.agg(F.min(vector).alias("embedding")).withColumns(
-        {"dimensions": F.size("embedding"), name: F.pmod(F.xxhash64("vec_id"), F.lit(parts))}
+        {"dimensions": F.size("embedding"), name: part}
     )
 
 
 def _to_each(rows: DataFrame, name: str, parts: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long"))))
-
-
-def _spread(rows: DataFrame, *key: str):
-    """Group over all partitions: these groups are far more work than their bytes suggest."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *key).groupBy(*key)
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:

@@ -25,7 +25,7 @@ from caserelay.llm.arrays import (
     run_starts,
 )
 from caserelay.llm.batches import BATCH_BYTES, other_columns
-from caserelay.llm.blocks import QUESTIONS, Blocks, KeyCounter, into_blocks
+from caserelay.llm.blocks import QUESTIONS, Blocks, KeyCounter, grouped_in_turn, into_blocks
 from caserelay.llm.recompression import NO_ANCHOR, window_anchors
 from caserelay.llm.words import Words, split_words, window_hashes
 
@@ -66,10 +66,10 @@ def remove_repeats(
         return pa.table({"carried": block["carried"], **columns})
 
     suspects = _windows_with_shared_anchor(blocks, window)
-    questions = blocks.grouped.cogroup(suspects.groupBy("block")).applyInArrow(ask, QUESTIONS)
+    questions = blocks.grouped.cogroup(grouped_in_turn(suspects)).applyInArrow(ask, QUESTIONS)
     notes = suspects.unionByName(counter.answer(questions), allowMissingColumns=True)
     schema = StructType([packed.schema["carried"], *added])
-    result = blocks.grouped.cogroup(notes.groupBy("block")).applyInArrow(cut, schema)
+    result = blocks.grouped.cogroup(grouped_in_turn(notes)).applyInArrow(cut, schema)
     return result.select("carried.*", *added.names)
 
 
@@ -103,11 +103,11 @@ def _windows_with_shared_anchor(blocks: Blocks, window: int) -> DataFrame:
         return pa.table({"block": anchors["block"], "suspects": [bits.tobytes()]})
 
     found = blocks.grouped.applyInArrow(
-        find_anchors, "block long, names binary, steps binary, windows binary"
+        find_anchors, "block int, names binary, steps binary, windows binary"
     )
-    anchors = found.repartition("block").groupBy("block")
-    answers = counter.answer(anchors.applyInArrow(ask, QUESTIONS)).groupBy("block")
-    return anchors.cogroup(answers).applyInArrow(flag_windows, "block long, suspects binary")
+    anchors = grouped_in_turn(found)
+    answers = grouped_in_turn(counter.answer(anchors.applyInArrow(ask, QUESTIONS)))
+    return anchors.cogroup(answers).applyInArrow(flag_windows, "block int, suspects binary")
 
 
 def _in_order(block: pa.Table) -> pa.Table:

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caserelay.llm.batches import BATCH_BYTES, map_column, slices
-from caserelay.llm.blocks import LEVELS_PER_DOUBLING, QUESTIONS, KeyCounter, into_blocks
+from caserelay.llm.blocks import (
+    LEVELS_PER_DOUBLING,
+    QUESTIONS,
+    KeyCounter,
+    grouped_in_turn,
+    into_blocks,
+)
 from caserelay.llm.sampling import bounded_sample
 from caserelay.llm.words import split_words, window_hashes
 from tests.llm.corpus import documents, prose
@@ -67,7 +73,7 @@ def test_blocks_learn_how_often_their_keys_occur_in_all_blocks(spark):
         levels = counter.levels(answers, words.hashes()).astype(np.int32)
         return pa.table({"word": words.distinct.take(words.codes), "level": levels})
 
-    answers = counter.answer(blocks.grouped.applyInArrow(ask, QUESTIONS)).groupBy("block")
+    answers = grouped_in_turn(counter.answer(blocks.grouped.applyInArrow(ask, QUESTIONS)))
     levels = blocks.grouped.cogroup(answers).applyInArrow(report, "word binary, level int")
     counts = Counter(" ".join(texts).split())
     assert blocks.count > 5
