@@ -13,6 +13,7 @@ from caserelay.plans.cycles.database import sync_database
 from caserelay.session import build_session
 from caserelay.sources.database import Database
 from caserelay.streaming.runner import Cadence
+from caserelay.streaming.sending import follow_outbox
 from caserelay.sync.delivery import MIN_ATTEMPT_TIME, SHIFT_TIME, Sender
 from caserelay.sync.dispatcher import BATCH_SIZE
 from caserelay.sync.endpoints import Endpoint, HttpEndpoint
@@ -91,6 +92,7 @@ def build_parser() -> ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting")
     run.add_argument("--output", help="a new folder for the result; otherwise its start is shown")
+    worker.add_argument("--follow", type=seconds, help="keep looking, every so many seconds")
     _add_database_options(database)
 
     for one in (run, dispatcher, worker):
@@ -167,8 +169,10 @@ def _run_dispatcher(arguments: Namespace) -> None:
 
 def _run_worker(arguments: Namespace) -> None:
     space, sender = _verified_workspace(arguments), _sender(arguments)
-    handled = run_service(WORKER, space, sender=sender)
-    print(f"{handled} messages handled")
+    if arguments.follow:
+        follow_outbox(space, sender, Cadence(follow=True, interval=arguments.follow))
+    else:
+        print(f"{run_service(WORKER, space, sender=sender)} messages handled")
 
 
 def _run_on_database(arguments: Namespace) -> None:

@@ -113,7 +113,8 @@ class _Reader(HTMLParser):
         self.tokens: list[Token] = []
         self.furniture: list[_Element] = []
         self.marks: list[_Element] = []
-        self._open: list[tuple[str, str, int]] = []  # tag, part and first token
+        self._open: list[tuple[str, str, int, str | None]] = []  # tag, part, first token, class
+        self._last_text_div: tuple[int, str | None] | None = None  # its last token, and its class
         self._blocks = [""]
         self._depth: Counter[str] = Counter()
 
@@ -124,8 +125,9 @@ class _Reader(HTMLParser):
             while self._blocks[-1] == "p" or self._blocks[-1] in ENDED_BY.get(tag, ()):
                 self._end(self._blocks[-1])
         if tag not in VOID:
-            part = self._part(tag, dict(attrs))
-            self._open.append((tag, part, len(self.tokens)))
+            attributes = dict(attrs)
+            part = self._part(tag, attributes)
+            self._open.append((tag, part, len(self.tokens), attributes.get("class")))
             self._depth[tag] += 1
             self._depth[part] += 1
             if tag not in INLINE:
@@ -155,7 +157,7 @@ class _Reader(HTMLParser):
         """End the innermost open element of this name, with all that are still open inside it."""
         ended = None
         while self._depth[tag] and ended != tag:
-            ended, part, first = self._open.pop()
+            ended, part, first, style = self._open.pop()
             self._add(Token(ended))
             self._depth[ended] -= 1
             self._depth[part] -= 1
@@ -164,6 +166,19 @@ class _Reader(HTMLParser):
             if part in (FURNITURE_TAG, "#mark") and first < len(self.tokens):
                 found = self.marks if part == "#mark" else self.furniture
                 found.append(_Element(first, len(self.tokens), ended))
+            elif ended == "div" and first < len(self.tokens):
+                self._join_text_divs(first, style)
+
+    def _join_text_divs(self, first: int, style: str | None) -> None:
+        """Adjacent divs of one class with nothing but text in them serve as paragraphs."""
+        tokens = self.tokens
+        if any(tokens[place].ends_block() for place in range(first + 1, len(tokens) - 1)):
+            return
+        last, last_style = self._last_text_div or (-3, None)
+        adjacent = first == last + 1 or (first == last + 2 and not tokens[last + 1].count)
+        if adjacent and style == last_style:
+            tokens[last] = tokens[first] = Token("p")
+        self._last_text_div = (len(tokens) - 1, style)
 
     def _part(self, tag: str, attrs: dict[str, str | None]) -> str:
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")

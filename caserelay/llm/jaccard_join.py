@@ -97,9 +97,17 @@ def drop_near_duplicates(
     row without an id goes. Null and blank texts resemble nothing and stay.
     """
     joined = jaccard_join(docs, shingle_words, threshold)
-    firsts = joined.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    row = F.min_by(other_columns(docs), F.coalesce("text", F.lit(""))).alias("row")
-    return docs.groupBy("doc_id").agg(row).join(firsts, "doc_id", "left_semi").select("row.*")
+    verdicts = joined.groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
+        (F.count("*") > 1).alias("repeats"),
+    )
+    exceptions = materialize(verdicts.where(~F.col("stays") | F.col("repeats")))
+    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", other_columns(docs).alias("row"))
+    kept = rows.join(exceptions, "doc_id", "left_anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        first = F.min_by("row", F.coalesce("row.text", F.lit("")))
+        kept = kept.union(rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first))
+    return kept.select("row.*")
 
 
 def _profiles(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

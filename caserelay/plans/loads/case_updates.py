@@ -1,6 +1,7 @@
 """Bringing changes and approved requests into the stored cases."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ def case_changes_merge(
     """
     space = Workspace(spark, data_dir, work_dir)
     with space.store.transaction() as pending:
-        space.begin_copy(pending, "voc_master")
         changes = space.table("case_changes")
-        quarantine_unusable(pending, changes)
+        quarantine = partial(quarantine_unusable, pending, changes)
+        space.begin_copy(pending, "voc_master", meanwhile=quarantine)
         versions = with_stored_state(current_versions(space), space.store)
         stored = save_versions(pending, merge_changes(versions, changes), all_cases=True)
     return stored.select(

@@ -124,15 +124,17 @@ class ChangeSync:
         return self._failed if (self._outside_writes, store.version) == before else None
 
     def _claim(self, pending: Transaction, changes: DataFrame, due: DataFrame | None) -> None:
-        now, is_first_copy = self.sender.clock.now(), CASES not in self.space.store
-        if is_first_copy:
-            self.space.begin_copy(pending, CASES)
-            merged = self._merged(changes, keep_all)
-        else:
+        def save_all() -> DataFrame:
+            return save_versions(pending, self._merged(changes, keep_all), all_cases=True)
+
+        now = self.sender.clock.now()
+        if CASES in self.space.store:
             narrow = keep_all if due is None else narrowing_to(changes.select("id").union(due))
             merged = self._merged(changes, narrow).where((F.col("outcome") != KEPT) | F.col("due"))
+            saved = save_versions(pending, merged, all_cases=False)
+        else:
+            saved = self.space.begin_copy(pending, CASES, meanwhile=save_all)
         times = dict.fromkeys(("run_date", "read_at"), timestamp_literal(now))
-        saved = save_versions(pending, merged, all_cases=is_first_copy)
         self._claimed = saved.where("due").withColumns(times)
         save_state(pending, claims(self._claimed, now))
 

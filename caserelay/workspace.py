@@ -1,11 +1,16 @@
 """What a job works on: the source tables, and a store for everything it writes."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.changes import DELETE
 from caserelay.operators.narrowing import Narrow, keep_all
 from caserelay.operators.picking import latest_per_key
+from caserelay.session import side_by_side
 from caserelay.sources.schemas import declared_schema
 from caserelay.sources.scratch import new_work_dir
 from caserelay.sources.store import Store, Transaction
@@ -56,14 +61,22 @@ class Workspace:
         newest = latest_per_key(offered, ["id"], [*_edit_time(live), "_live"])
         return newest.where(~F.col("_live").eqNullSafe(False)).select(stored.columns)
 
-    def begin_copy(self, pending: Transaction, *names: str) -> None:
-        """Note what the source holds, before ``pending`` stores these tables in full."""
+    def begin_copy(
+        self, pending: Transaction, *names: str, meanwhile: Callable[[], Any] = lambda: None
+    ) -> Any:
+        """Note what the source holds, before ``pending`` stores these tables in full.
+
+        ``meanwhile`` may already do that while the notes are written. Its result is returned.
+        """
+        writes = []
         for name in names:
             stamp = self.source.stamp(name)
             if stamp not in (None, self.store.mark(_as_copied(name))):
                 rows = self._hashed(name)
-                pending.replace(_as_copied(name), rows.select("id", *_edit_time(rows), "_hash"))
+                hashes = rows.select("id", *_edit_time(rows), "_hash")
+                writes.append(partial(pending.replace, _as_copied(name), hashes))
                 pending.mark(_as_copied(name), stamp)
+        return side_by_side(self.spark, meanwhile, *writes)[0]
 
     def _hashed(self, name: str) -> DataFrame:
         return self.source.read(name).withColumn("_hash", F.xxhash64(F.struct("*").cast("string")))

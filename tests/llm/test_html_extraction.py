@@ -56,7 +56,8 @@ def test_the_scan_finds_the_best_of_all_runs(scores):
         ("<p>one two</p><div id=userComments><p>a much longer remark</p></div>", "one two"),
         ("<form><div class=has-sidebar><h1>Top line</h1><p>a b</div></form>", "Top line\na b"),
         ("<p>one two</p><form><label>Your mail address please</label></form>", "one two"),
-        ("<div>one two</div><div>six ten</div>", "one two"),
+        ("<div class=x>one two</div><div class=y>six ten</div>", "one two"),
+        ("<div class=x>one two</div> <div class=x>six</div><div>ten</div>", "one two\nsix"),
     ],
 )
 def test_pages_give_their_article_and_nothing_else(html, text):
