@@ -37,6 +37,9 @@ FURNITURE_NAMES = {
 LAYOUT_NAMES = {"has", "no", "with", "without"}
 NAME_PART = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 
+# Python refuses numbers of thousands of digits, and eight are already beyond every character.
+LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 WORD, LINK_WORD, FURNITURE_TAG = "#word", "#link word", "#furniture"
 
 
@@ -66,7 +69,7 @@ def tokenize(html: str | None) -> list[Token]:
     advert, comment or the like shrinks to a single tag, unless it is a wrapper around the page.
     """
     reader = _Reader()
-    reader.feed(html or "")
+    reader.feed(LONG_REFERENCE.sub(r"&#\1", html or ""))
     reader.close()
     tokens = reader.tokens
     words = [0, *accumulate(token.count if token.text else 0 for token in tokens)]
@@ -144,6 +147,12 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._add(Token(LINK_WORD if self._depth["a"] else WORD, data, _word_count(data)))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a comment, as browsers do. The base class fails on unknown ones."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while self._open:

@@ -100,3 +100,20 @@ def test_repeated_rows_nulls_and_clashing_columns(spark):
     assert by_id(result, "page_id") == [(None, None, "", 0), *[(1, "u", "Top\n🙂 x", 7)] * 2]
     none = pages.limit(0)
     assert extract_text(none, learn_weights(marked_articles(none))).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("markup", "shown"),
+    [
+        ("<![unknown]>", ""),
+        ("<![ >", ""),
+        ("<![if !IE]><![endif]>", ""),
+        ("<![CDATA[ a > b ]]>", ""),
+        (f"&#{'9' * 5000};", "\ufffd"),
+        (f"&#{'0' * 5000}65;", "A"),
+    ],
+    ids=["unknown", "nameless", "conditional", "data", "huge", "padded"],
+)
+def test_malformed_sections_and_references_do_not_fail_the_page(markup, shown):
+    # The damage is made up for the test.
+    assert main_text(f"<p>before{markup} after</p>", Weights()) == f"before{shown} after"
