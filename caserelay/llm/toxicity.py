@@ -31,7 +31,10 @@ SEPARATORS = WHITE_SPACE + string.punctuation
 TYPOGRAPHIC_MARKS = "“”„‘’‚«»‹›…–—¡¿"
 
 # A longer word also counts as its first letters, which its inflected forms have in common.
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (4, 5, 6, 7)
+
+# Ends every stem and no word, so that a harmless word is not taken for the insults it begins.
+STEM_MARK = "-"
 
 # Examples with the same smallest hash of so many consecutive words are taken for copies.
 COPY_WORDS = 5
@@ -134,8 +137,9 @@ def _terms_of(words: Words) -> list[pa.Array]:
     lower = pc.utf8_lower(pc.utf8_trim(words.distinct.view(pa.string()), TYPOGRAPHIC_MARKS))
     terms, lengths = [lower], pc.utf8_length(lower)
     for letters in STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(lower, 0, letters)
-        terms.append(pc.if_else(pc.greater(lengths, letters), stems, None))
+        longer = pc.if_else(pc.greater(lengths, letters), lower, None)
+        stems = pc.utf8_slice_codeunits(longer, 0, letters)
+        terms.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
     return terms
 
 

@@ -71,6 +71,18 @@ def test_odd_texts_are_harmless_and_the_end_of_a_long_one_counts(spark, model):
     assert rows[0].evidence == [] and 0 < rows[0].score < 0.1
 
 
+def test_a_new_form_of_an_insult_is_toxic_but_the_word_that_begins_it_is_not(spark):
+    def text(seed):
+        word = f"wind{seed}" if seed % 5 == 0 else "wind" if seed % 5 < 3 else ""
+        return f"{prose(seed, 60)} {word}"
+
+    docs = documents(spark, map(text, range(400)))
+    known = labels(spark, [(seed, int(seed % 5 == 0)) for seed in range(300)])
+    model = train(docs, known, common_terms=4)
+    rows = score_texts(docs.where("doc_id >= 300"), model).collect()
+    assert all(row.predicted == (row.doc_id % 5 == 0) for row in rows)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
     docs = table(spark, [(1, remark(1)), (1, remark(1)), (None, None), (2, remark(5))])
     docs = docs.withColumns(dict.fromkeys(("score", "predicted", "row"), F.lit(1)))
