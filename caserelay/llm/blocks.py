@@ -15,16 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caserelay.llm.arrays import binary_column, flat_bytes, run_starts
 from caserelay.llm.batches import ROW_BYTES
+from caserelay.sources.scratch import materialize
 
 QUESTIONS = "block int, bucket int, keys binary, counts binary"
 ANSWERS = "block int, bucket int, levels binary"
 LEVELS_PER_DOUBLING = 2
 
+# Repeated rows are dealt in portions of which so many fill a block, and so many share a task.
+PORTIONS_PER_BLOCK = 64
+PORTIONS_AT_ONCE = 4096
+
 
 class Blocks(NamedTuple):
     """Documents grouped by a ``block`` column, and the number of blocks."""
@@ -36,13 +41,21 @@ class Blocks(NamedTuple):
 def into_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
     """Deal rows into blocks that hold ``block_bytes`` of ``text`` on average.
 
-    A row's block follows from its ``doc_id`` and text alone. Copies and large sources are thus
-    spread evenly, a retried task finds the same rows, and one shuffle serves every pass.
+    A row's block follows from its ``doc_id`` and text. Copies and large sources are thus spread
+    evenly, a retried task finds the same rows, and one shuffle serves every pass. Rows that agree
+    in both and would overfill a block, such as copies without an id, are dealt out in portions.
     """
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
+    drawn = docs.withColumn("block", F.xxhash64("doc_id", "text"))
+    twins = drawn.groupBy("block").agg(F.sum(_row_bytes()).alias("bytes"), F.count("*").alias("n"))
+    is_crowd = (F.col("n") > 1) & (F.col("bytes") > block_bytes)
+    size, crowds = twins.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_crowd)).first()
+    if crowds:
+        crowded = materialize(twins.where(is_crowd).select("block"))
+        portions = _in_portions(drawn.join(crowded, "block", "left_semi"), block_bytes)
+        drawn = drawn.join(crowded, "block", "left_anti").unionByName(portions)
     count = size // block_bytes + 1
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return Blocks(grouped_in_turn(docs.withColumn("block", block)), count)
+    block = F.pmod("block", F.lit(count)).cast("int")
+    return Blocks(grouped_in_turn(drawn.withColumn("block", block)), count)
 
 
 def grouped_in_turn(rows: DataFrame, number: str = "block", *others: str) -> GroupedData:
@@ -109,6 +122,28 @@ class KeyCounter:
         return questions.select(["block", "bucket"]).append_column("levels", answers)
 
 
+def _row_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+
+
+def _in_portions(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """The same rows, with a new hash in ``block`` for each small portion of them.
+
+    Equal rows cannot be told apart, so they are counted, and made again from numbered ranges.
+    """
+
+    def cut(ranges: DataFrame, step: Column) -> DataFrame:
+        parts = ranges.withColumn("first", F.explode(F.sequence("first", "last", step)))
+        return parts.withColumn("last", F.least("last", F.col("first") + step - 1))
+
+    counted = rows.groupBy(rows.columns).agg(F.lit(1).alias("first"), F.count("*").alias("last"))
+    portion = F.ceil(block_bytes / PORTIONS_PER_BLOCK / _row_bytes())
+    draw = F.xxhash64(F.struct(*rows.columns).cast("string"), "first")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = cut(counted, portion * PORTIONS_AT_ONCE).repartition(tasks, draw)
+    return cut(cut(spread, portion).withColumn("block", draw), F.lit(1)).select(rows.columns)
+
+
 def _sorted_keys(keys: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, which is also that of their buckets, and where a new one begins."""
     order = np.argsort(keys[0])

@@ -89,6 +89,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_a_row_repeated_over_many_blocks_links_with_all_its_twins(spark):
+    rows = table(spark, [(None, "a b")] * 300 + [(4, "A b"), (5, "c")])
+    result = by_id(jaccard_join(rows, block_bytes=5000))
+    assert result == [(None, 1, 4, 300)] * 300 + [(4, 1, 4, 300), (5, 1, 5, 0)]
+
+
 def test_one_document_of_each_component_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "c"), (4, None), (5, None), (6, "d")]
     docs = table(spark, rows).withColumns({"row": F.lit(1), "component_id": F.lit(None)})

@@ -90,6 +90,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_a_row_repeated_over_many_blocks_keeps_every_copy_and_its_columns(spark):
+    rows = [(None, "a b c", n % 3) for n in range(300)] + [(1, "b c d", 0), (2, "c a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first int")
+    result = remove_repeats(docs, window=2, block_bytes=5000).select(docs.columns)
+    kept = {"a b c": "", "b c d": "d", "c a": "c a"}
+    assert Counter(result.collect()) == Counter((i, kept[text], n) for i, text, n in rows)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words_loses_nothing(spark, texts):
     assert [row.text for row in by_id(remove_repeats(documents(spark, texts)))] == texts

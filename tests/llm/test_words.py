@@ -19,7 +19,7 @@ from caserelay.llm.blocks import (
 )
 from caserelay.llm.sampling import bounded_sample
 from caserelay.llm.words import split_words, window_hashes
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, table
 
 
 @settings(deadline=None, database=None)
@@ -60,6 +60,23 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     assert bounded_sample(spark.range(30), "id", 40).count() == 30
 
 
+def test_rows_with_one_id_and_text_do_not_overfill_a_block(spark):
+    rows = [(seed, prose(seed, 20)) for seed in range(1000)]
+    rows += [(7, prose(7, 20))] * 1000 + [(None, None)] * 1000
+    docs = table(spark, rows).withColumn("tags", F.create_map(F.lit("kind"), F.lit("extra")))
+
+    def dealt(given):
+        blocks = into_blocks(given, block_bytes=40_000).grouped
+        names, schema = ["block", "doc_id", "text"], "block int, doc_id long, text string"
+        return blocks.applyInArrow(lambda block: block.select(names), schema).collect()
+
+    placed = dealt(docs)
+    assert Counter(row[1:] for row in placed) == Counter(rows)
+    sizes = Counter(row.block for row in placed)
+    assert max(sizes.values()) < 1.5 * len(rows) / len(sizes)
+    assert Counter(dealt(docs.repartition(7))) == Counter(placed)
+
+
 def test_blocks_learn_how_often_their_keys_occur_in_all_blocks(spark):
     texts = [prose(seed, 200) for seed in range(40)]
     blocks = into_blocks(documents(spark, texts), block_bytes=5000)
