@@ -7,9 +7,13 @@ many times its own size to count and to join back. Here they travel as packed ar
 2. Each bucket adds up the counts and answers every block with one byte per key, in its order.
 3. The block derives its keys again and lines the answers up with them.
 
-A key that every document holds thus costs its bucket one entry per block, like any other.
+There are as many buckets as blocks, so in a very large corpus a block would have hardly a key for
+each, and a key that all blocks hold would swamp its bucket. Keys then go by way of relays, as in a
+butterfly network: a relay combines what some blocks have for a range of buckets, asks in their
+stead, and hands the answers back. Rows stay long, and no task hears from more than so many others.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +30,12 @@ QUESTIONS = "block int, bucket int, keys binary, counts binary"
 ANSWERS = "block int, bucket int, levels binary"
 LEVELS_PER_DOUBLING = 2
 
+# Beyond so many rows from each block, their overhead costs about as much as a further hop.
+MAX_FAN_OUT = 8192
+
+# On its way to a relay, a key is preceded by the number of its bucket.
+ADDRESS = np.dtype("<u4")
+
 # Repeated rows are dealt in portions of which so many fill a block, and so many share a task.
 PORTIONS_PER_BLOCK = 64
 PORTIONS_AT_ONCE = 4096
@@ -73,53 +83,135 @@ class KeyCounter:
 
     A key is one or more 64-bit hashes, given as one array each. Within a bucket it is known by
     its first ``key_bytes`` bytes. Keys that agree in those are counted together, so a short
-    form can make a count too high but never too low.
+    form can make a count too high but never too low. No task exchanges rows with more than
+    ``max_fan_out`` others in one hop; that decides the number of hops, and not the counts.
     """
 
     buckets: int
     key_bytes: int
+    max_fan_out: int = MAX_FAN_OUT
 
     def ask(self, block: pa.Table, *keys: np.ndarray) -> pa.Table:
         """The ``QUESTIONS`` rows for one block's keys."""
         order, new = _sorted_keys(keys)
         firsts = np.flatnonzero(new)
         distinct = np.column_stack([part[order[firsts]] for part in keys]).astype("<u8")
-        counts = np.diff(firsts, append=len(order)).clip(max=0xFFFF).astype("<u2")
         buckets = ((distinct[:, 0] >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)
-        offsets = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
-        return pa.table(
-            {
-                "block": np.full(len(offsets) - 1, block["block"][0].as_py(), np.int32),
-                "bucket": buckets[offsets[:-1]].astype(np.int32),
-                "keys": binary_column(distinct.view(np.uint8)[:, : self.key_bytes], offsets),
-                "counts": binary_column(counts, offsets),
-            }
-        )
+        short = distinct.view(np.uint8)[:, : self.key_bytes]
+        counts = np.diff(firsts, append=len(order))
+        return self._hops()[0].send(block["block"][0].as_py(), buckets, short, counts)
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """The ``ANSWERS`` rows for the questions of all blocks."""
-        buckets = grouped_in_turn(questions, "bucket")
-        return buckets.applyInArrow(lambda rows: self._tally(rows), ANSWERS)
+        return _answers(questions, *self._hops())
 
     def levels(self, answers: pa.Table, *keys: np.ndarray) -> np.ndarray:
         """For the keys that a block asked about, 0 if one occurs once, else its log count."""
         order, new = _sorted_keys(keys)
-        answered, _ = flat_bytes(answers.sort_by("bucket")["levels"])
-        if len(answered) != new.sum():
-            raise RuntimeError("the documents changed between two passes; store them first")
         levels = np.empty(len(order), np.uint8)
-        levels[order] = answered[np.cumsum(new) - 1]
+        levels[order] = _levels_as_asked(answers, new.sum())[np.cumsum(new) - 1]
         return levels
 
-    def _tally(self, questions: pa.Table) -> pa.Table:
+    def _hops(self) -> list["_Hop"]:
+        count = max(1, math.ceil(math.log(self.buckets, self.max_fan_out)))
+        fan_out = min(self.max_fan_out, math.ceil(self.buckets ** (1 / count)))
+        return [
+            _Hop(fan_out ** (count - 1 - hop), self.key_bytes, np.dtype("<u4" if hop else "<u2"))
+            for hop in range(count)
+        ]
+
+
+class _Hop(NamedTuple):
+    """A step towards the buckets, to receivers that each serve a range of ``span`` of them.
+
+    In its rows, ``block`` is the sender and ``bucket`` the receiver, also if those are relays.
+    """
+
+    span: int
+    key_bytes: int
+    count_type: np.dtype
+
+    def send(
+        self, sender: int, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray
+    ) -> pa.Table:
+        """The ``QUESTIONS`` rows for keys that are in order of their buckets."""
+        receivers = (buckets // self.span * self.span + sender % self.span).astype(np.int32)
+        offsets = np.append(np.flatnonzero(run_starts(receivers)), len(receivers))
+        if self.span > 1:
+            keys = np.hstack([buckets.astype(ADDRESS)[:, None].view(np.uint8), keys])
+        counts = counts.clip(max=np.iinfo(self.count_type).max).astype(self.count_type)
+        return pa.table(
+            {
+                "block": np.full(len(offsets) - 1, sender, np.int32),
+                "bucket": receivers[offsets[:-1]],
+                "keys": binary_column(keys, offsets),
+                "counts": binary_column(counts, offsets),
+            }
+        )
+
+    def receive(self, questions: pa.Table) -> "_Received":
+        """Combine one receiver's rows, to the same result in whatever order they arrive."""
+        questions = questions.sort_by("block")
         data, offsets = flat_bytes(questions["keys"])
-        counts = flat_bytes(questions["counts"])[0].view("<u2")
-        kind = pa.binary(self.key_bytes)
-        keys = pa.Array.from_buffers(kind, len(counts), [None, pa.py_buffer(data)])
-        codes = keys.dictionary_encode().indices.to_numpy()
-        levels = np.ceil(LEVELS_PER_DOUBLING * np.log2(np.bincount(codes, counts)))
-        answers = binary_column(levels.astype(np.uint8)[codes], offsets // self.key_bytes)
-        return questions.select(["block", "bucket"]).append_column("levels", answers)
+        counts = flat_bytes(questions["counts"])[0].view(self.count_type)
+        width = self.key_bytes + ADDRESS.itemsize * (self.span > 1)
+        keys = pa.Array.from_buffers(pa.binary(width), len(counts), [None, pa.py_buffer(data)])
+        coded = keys.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        distinct = flat_bytes(coded.dictionary)[0].reshape(-1, width)
+        return _Received(questions, offsets // width, codes, distinct, np.bincount(codes, counts))
+
+
+class _Received(NamedTuple):
+    """Rows of questions, the place of each of their keys among the distinct ones, and totals."""
+
+    questions: pa.Table
+    offsets: np.ndarray
+    codes: np.ndarray
+    keys: np.ndarray
+    totals: np.ndarray
+
+    def tally(self) -> pa.Table:
+        """A bucket's answers."""
+        return self._reply(np.ceil(LEVELS_PER_DOUBLING * np.log2(self.totals)).astype(np.uint8))
+
+    def pass_on(self, hop: _Hop) -> pa.Table:
+        """A relay's own questions."""
+        buckets, order = self._by_bucket()
+        keys, relay = self.keys[order, ADDRESS.itemsize :], self.questions["bucket"][0].as_py()
+        return hop.send(relay, buckets[order], keys, self.totals[order])
+
+    def pass_back(self, answers: pa.Table) -> pa.Table:
+        """A relay's answers, from those to its own questions."""
+        _, order = self._by_bucket()
+        levels = np.empty(len(order), np.uint8)
+        levels[order] = _levels_as_asked(answers, len(order))
+        return self._reply(levels)
+
+    def _by_bucket(self) -> tuple[np.ndarray, np.ndarray]:
+        buckets = self.keys[:, : ADDRESS.itemsize].copy().view(ADDRESS).ravel()
+        return buckets, np.argsort(buckets, kind="stable")
+
+    def _reply(self, levels: np.ndarray) -> pa.Table:
+        answers = binary_column(levels[self.codes], self.offsets)
+        return self.questions.select(["block", "bucket"]).append_column("levels", answers)
+
+
+def _answers(questions: DataFrame, hop: _Hop, *onward: _Hop) -> DataFrame:
+    received = grouped_in_turn(questions, "bucket")
+    if not onward:
+        return received.applyInArrow(lambda rows: hop.receive(rows).tally(), ANSWERS)
+    relayed = received.applyInArrow(lambda rows: hop.receive(rows).pass_on(onward[0]), QUESTIONS)
+    return received.cogroup(grouped_in_turn(_answers(relayed, *onward))).applyInArrow(
+        lambda rows, answers: hop.receive(rows).pass_back(answers), ANSWERS
+    )
+
+
+def _levels_as_asked(answers: pa.Table, asked: int) -> np.ndarray:
+    levels, _ = flat_bytes(answers.sort_by("bucket")["levels"])
+    if len(levels) != asked:
+        raise RuntimeError("the documents changed between two passes; store them first")
+    return levels
 
 
 def _row_bytes() -> Column:

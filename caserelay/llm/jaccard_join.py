@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caserelay.llm.batches import BATCH_BYTES, other_columns
-from caserelay.llm.blocks import QUESTIONS, KeyCounter, grouped_in_turn, into_blocks
+from caserelay.llm.blocks import MAX_FAN_OUT, QUESTIONS, KeyCounter, grouped_in_turn, into_blocks
 from caserelay.llm.shingle_sets import Similarity, link_tile, profile_sets
 from caserelay.operators.graph import connected_components
 from caserelay.operators.skew import lookup_join
@@ -44,6 +44,7 @@ def jaccard_join(
     *,
     block_bytes: int = BATCH_BYTES,
     cell_members: int = 768,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -54,12 +55,12 @@ def jaccard_join(
     A null or blank text has no shingles and no links. Texts of any length are compared whole.
     Every row is a document, so a repeated row links with its twin; a null ``doc_id`` names no
     component. Other columns are ignored, and an empty table gives an empty result.
-    ``block_bytes`` and ``cell_members`` bound a task's memory and do not affect the result.
+    ``block_bytes``, ``cell_members`` and ``max_fan_out`` bound a task and do not affect the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    profiles = materialize(_profiles(docs, similarity, block_bytes))
+    profiles = materialize(_profiles(docs, similarity, block_bytes, max_fan_out))
     can_link = F.col("text").isNotNull()
     hopeful = profiles.where(can_link)
 
@@ -110,10 +111,12 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _profiles(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def _profiles(
+    docs: DataFrame, similarity: Similarity, block_bytes: int, max_fan_out: int
+) -> DataFrame:
     """Each document's size and prefix. Only one that may link with another keeps its text."""
     blocks = into_blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
-    counter = KeyCounter(blocks.count, key_bytes=4)
+    counter = KeyCounter(blocks.count, key_bytes=4, max_fan_out=max_fan_out)
 
     def ask(block: pa.Table) -> pa.Table:
         return counter.ask(block, similarity.sets(block["text"])[0])

@@ -25,7 +25,14 @@ from caserelay.llm.arrays import (
     run_starts,
 )
 from caserelay.llm.batches import BATCH_BYTES, other_columns
-from caserelay.llm.blocks import QUESTIONS, Blocks, KeyCounter, grouped_in_turn, into_blocks
+from caserelay.llm.blocks import (
+    MAX_FAN_OUT,
+    QUESTIONS,
+    Blocks,
+    KeyCounter,
+    grouped_in_turn,
+    into_blocks,
+)
 from caserelay.llm.recompression import NO_ANCHOR, window_anchors
 from caserelay.llm.words import Words, split_words, window_hashes
 
@@ -33,7 +40,11 @@ RESULT = "text string, n_words long, n_removed long, removed array<struct<start:
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 35, *, block_bytes: int = BATCH_BYTES
+    docs: DataFrame,
+    window: int = 35,
+    *,
+    block_bytes: int = BATCH_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words which also start anywhere else.
 
@@ -44,14 +55,14 @@ def remove_repeats(
     Every row is a document and stays, so a repeated row repeats all its windows. A null text stays
     null, and one with fewer words than a window is never cut. Texts of any length are read whole.
     Other columns pass through, with their nulls, unless a result column takes their name.
-    ``block_bytes`` bounds a task's memory and does not affect the result.
+    ``block_bytes`` and ``max_fan_out`` bound a task's memory and do not affect the result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     added = StructType.fromDDL(RESULT)
     packed = docs.select("doc_id", "text", other_columns(docs, *added.names).alias("carried"))
     blocks = into_blocks(packed, block_bytes)
-    counter = KeyCounter(blocks.count, key_bytes=16)
+    counter = KeyCounter(blocks.count, key_bytes=16, max_fan_out=max_fan_out)
 
     def ask(block: pa.Table, notes: pa.Table) -> pa.Table:
         words = split_words(_in_order(block)["text"])
@@ -65,7 +76,7 @@ def remove_repeats(
         columns = _cut_words(block["text"], words, _covered(words, repeated, window))
         return pa.table({"carried": block["carried"], **columns})
 
-    suspects = _windows_with_shared_anchor(blocks, window)
+    suspects = _windows_with_shared_anchor(blocks, window, max_fan_out)
     questions = blocks.grouped.cogroup(grouped_in_turn(suspects)).applyInArrow(ask, QUESTIONS)
     notes = suspects.unionByName(counter.answer(questions), allowMissingColumns=True)
     schema = StructType([packed.schema["carried"], *added])
@@ -73,9 +84,9 @@ def remove_repeats(
     return result.select("carried.*", *added.names)
 
 
-def _windows_with_shared_anchor(blocks: Blocks, window: int) -> DataFrame:
+def _windows_with_shared_anchor(blocks: Blocks, window: int, max_fan_out: int) -> DataFrame:
     """Per block, ``suspects``: a bit for each of its windows, set if the window may repeat."""
-    counter = KeyCounter(blocks.count, key_bytes=4)
+    counter = KeyCounter(blocks.count, key_bytes=4, max_fan_out=max_fan_out)
 
     def find_anchors(block: pa.Table) -> pa.Table:
         """The names of the anchors, and which one each stretch of so many windows has."""

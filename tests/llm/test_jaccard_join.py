@@ -50,6 +50,7 @@ def awkward_corpus():
         (3, 0.9, {}),
         (5, 0.8, {"block_bytes": 30_000, "cell_members": 8}),
         (1, 0.5, {"cell_members": 40}),
+        (3, 0.9, {"block_bytes": 30_000, "max_fan_out": 5}),
     ],
 )
 def test_components_and_links_are_those_of_comparing_all_pairs(spark, width, threshold, limits):

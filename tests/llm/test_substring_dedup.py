@@ -62,8 +62,16 @@ def test_anchors_are_few_and_clear_most_windows_of_ordinary_text():
     assert np.mean(cleared) > 0.95
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(35, 1 << 20), (35, 20_000), (4, 50_000)])
-def test_exactly_the_words_of_repeated_windows_are_cut(spark, window, block_bytes):
+@pytest.mark.parametrize(
+    ("window", "limits"),
+    [
+        (35, {"block_bytes": 1 << 20}),
+        (35, {"block_bytes": 20_000}),
+        (4, {"block_bytes": 50_000}),
+        (35, {"block_bytes": 20_000, "max_fan_out": 4}),
+    ],
+)
+def test_exactly_the_words_of_repeated_windows_are_cut(spark, window, limits):
     long = prose(1, 40_000)
     texts = [
         *(f"{prose(n, n)}\n{prose(n // 2 + 500, n // 2)}\t {prose(-n, 9)}" for n in range(100)),
@@ -72,7 +80,7 @@ def test_exactly_the_words_of_repeated_windows_are_cut(spark, window, block_byte
         *["go " * 35, "ha " * 36, "x y " * 18, "p q r " * 30, f"{prose(9, 40)} and {prose(9, 40)}"],
         *[long, " ".join(long.split()[-60:]), *ODD_TEXTS, *ODD_TEXTS],
     ]
-    result = by_id(remove_repeats(documents(spark, texts), window, block_bytes=block_bytes))
+    result = by_id(remove_repeats(documents(spark, texts), window, **limits))
     for row, (text, n_words, removed) in zip(result, brute_force(texts, window), strict=True):
         assert (row.text, row.n_words, row.n_removed) == (text, n_words, len(removed))
         assert [place for span in row.removed for place in range(*span)] == removed

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from caserelay.llm.batches import BATCH_BYTES, map_column, slices
 from caserelay.llm.blocks import (
     LEVELS_PER_DOUBLING,
+    MAX_FAN_OUT,
     QUESTIONS,
     KeyCounter,
     grouped_in_turn,
@@ -77,10 +79,11 @@ def test_rows_with_one_id_and_text_do_not_overfill_a_block(spark):
     assert Counter(dealt(docs.repartition(7))) == Counter(placed)
 
 
-def test_blocks_learn_how_often_their_keys_occur_in_all_blocks(spark):
+@pytest.mark.parametrize("max_fan_out", [MAX_FAN_OUT, 3, 2])
+def test_blocks_learn_how_often_their_keys_occur_in_all_blocks(spark, max_fan_out):
     texts = [prose(seed, 200) for seed in range(40)]
     blocks = into_blocks(documents(spark, texts), block_bytes=5000)
-    counter = KeyCounter(blocks.count, key_bytes=8)
+    counter = KeyCounter(blocks.count, key_bytes=8, max_fan_out=max_fan_out)
 
     def ask(block):
         return counter.ask(block, split_words(block["text"]).hashes())
@@ -97,3 +100,11 @@ def test_blocks_learn_how_often_their_keys_occur_in_all_blocks(spark):
     assert set(levels.select(F.col("word").cast("string"), "level").collect()) == {
         (word, np.ceil(LEVELS_PER_DOUBLING * np.log2(count))) for word, count in counts.items()
     }
+
+
+@pytest.mark.parametrize("blocks", [1, MAX_FAN_OUT, MAX_FAN_OUT + 1, 25_000_000, 10**9])
+def test_a_block_sends_few_rows_however_many_blocks_there_are(blocks):
+    keys = np.random.default_rng(1).integers(2**64, size=200_000, dtype=np.uint64)
+    asked = KeyCounter(blocks, key_bytes=4).ask(pa.table({"block": [blocks - 1]}), keys)
+    assert len(asked) == len(asked["bucket"].unique()) <= MAX_FAN_OUT
+    assert sum(map(len, asked["counts"].to_pylist())) == 2 * len(keys)
