@@ -16,19 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caserelay.llm.batches import map_column
-from caserelay.llm.html_tokens import FURNITURE_TAG, INLINE, LINK_WORD, WORD, Token, tokenize
+from caserelay.llm.html_tokens import (
+    FURNITURE_TAG,
+    INLINE,
+    LINK_WORD,
+    OUTER_WORD,
+    TABLE_PARTS,
+    TEXT_BLOCKS,
+    WORD,
+    Token,
+    tokenize,
+)
 from caserelay.llm.sampling import bounded_sample
 
 # How likely tokens are to lie in the main text before any page has been seen. This belief counts
 # for PRIOR_TOKENS tokens. A tag that is not listed counts as a container, like a div.
-TEXT_BLOCKS = "blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-TABLE_PARTS = "caption hr table tbody td tfoot th thead tr".split()
 PRIORS = {
     **dict.fromkeys(INLINE, 0.9),
     **dict.fromkeys(TEXT_BLOCKS, 0.8),
     **dict.fromkeys([*TABLE_PARTS, "a", FURNITURE_TAG], 0.3),
     WORD: 0.9,
     LINK_WORD: 0.1,
+    OUTER_WORD: 0.08,  # about sixty of them make up for one container tag
     "div": 0.01,
 }
 PRIOR_IN_ARTICLE = {True: 0.95, False: 0.02}

@@ -12,6 +12,8 @@ INLINE = {
     *"a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt"
     " ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 }
+TEXT_BLOCKS = {*"blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()}
+TABLE_PARTS = {*"caption hr table tbody td tfoot th thead tr".split()}
 UNSEEN = {*"audio canvas iframe noscript object script style svg template title video".split()}
 FURNITURE = {*"aside button dialog footer form header menu nav select textarea".split()}
 NEVER_FURNITURE = {"html", "body", "main", "h1"}
@@ -40,11 +42,12 @@ NAME_PART = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 # Python refuses numbers of thousands of digits, and eight are already beyond every character.
 LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-WORD, LINK_WORD, FURNITURE_TAG = "#word", "#link word", "#furniture"
+# An outer word stands before a page's headline, or after the container with most of its prose.
+WORD, LINK_WORD, OUTER_WORD, FURNITURE_TAG = "#word", "#link word", "#outer word", "#furniture"
 
 
 class Token(NamedTuple):
-    """A run of text, whose ``kind`` is ``WORD`` or ``LINK_WORD``, or a tag by its name."""
+    """A run of text, whose ``kind`` is ``WORD``, ``LINK_WORD`` or ``OUTER_WORD``, or a tag."""
 
     kind: str
     text: str | None = None
@@ -62,6 +65,11 @@ class _Element(NamedTuple):
     tag: str
 
 
+class _Container(NamedTuple):
+    first: int
+    family: tuple  # its parent, tag and class, which the sections of one text have in common
+
+
 def tokenize(html: str | None) -> list[Token]:
     """The tokens of a page, however broken its markup.
 
@@ -91,6 +99,9 @@ def tokenize(html: str | None) -> list[Token]:
             kept[element.first : element.end] = [None] * (element.end - element.first)
             kept[element.first] = Token(element.tag if element.tag in INLINE else FURNITURE_TAG)
 
+    for place in _outer_runs(kept, reader.homes):
+        kept[place] = kept[place]._replace(kind=OUTER_WORD)
+
     words = [0, *accumulate(token.count if token and token.text else 0 for token in kept)]
     marks = [
         element
@@ -108,17 +119,42 @@ def tokenize(html: str | None) -> list[Token]:
     ]
 
 
+def _outer_runs(tokens: list[Token | None], homes: list[_Container]) -> list[int]:
+    """The places of the prose that lies outside the story, as far as nesting alone can tell.
+
+    An article has its paragraphs in one container or a few like ones, whereas every comment and
+    notice has its own. So the story reaches from the headline to the end of the fullest
+    container's family, or of the headline's own container. Without a headline it is everything.
+    """
+    kinds = [token.kind if token and token.count else None for token in tokens]
+    headlines = [place for place, kind in enumerate(kinds) if kind == "h1"][::2]
+    prose = [place for place, kind in enumerate(kinds) if kind == WORD]
+    below = [place for place in prose if headlines and place > headlines[0]]
+    if not below:
+        return []
+    words: Counter[_Container] = Counter()
+    for place in below:
+        words[homes[place]] += tokens[place].count
+    family = max(words, key=words.get).family
+    body = [place for place in below if homes[place].family == family]
+    first = max(place for place in headlines if place < body[0])
+    last = max([body[-1], *(place for place in prose if homes[place] == homes[first])])
+    return [place for place in prose if not first < place <= last]
+
+
 class _Reader(HTMLParser):
     """Collects tokens, and where furniture and marked articles lie among them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tokens: list[Token] = []
+        self.homes: list[_Container] = []  # per token, the innermost container around it
         self.furniture: list[_Element] = []
         self.marks: list[_Element] = []
         self._open: list[tuple[str, str, int, str | None]] = []  # tag, part, first token, class
         self._last_text_div: tuple[int, str | None] | None = None  # its last token, and its class
         self._blocks = [""]
+        self._containers = [_Container(-1, ())]  # per open block, itself or the one around it
         self._depth: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,6 +170,9 @@ class _Reader(HTMLParser):
             self._depth[tag] += 1
             self._depth[part] += 1
             if tag not in INLINE:
+                parent = self._containers[-1]
+                own = _Container(len(self.tokens), (parent.first, tag, attributes.get("class")))
+                self._containers.append(parent if tag in TEXT_BLOCKS else own)
                 self._blocks.append(tag)
         self._add(Token(tag))
 
@@ -161,6 +200,7 @@ class _Reader(HTMLParser):
     def _add(self, token: Token) -> None:
         if not self._depth["#unseen"]:
             self.tokens.append(token)
+            self.homes.append(self._containers[-1])
 
     def _end(self, tag: str) -> None:
         """End the innermost open element of this name, with all that are still open inside it."""
@@ -172,6 +212,7 @@ class _Reader(HTMLParser):
             self._depth[part] -= 1
             if ended not in INLINE:
                 self._blocks.pop()
+                self._containers.pop()
             if part in (FURNITURE_TAG, "#mark") and first < len(self.tokens):
                 found = self.marks if part == "#mark" else self.furniture
                 found.append(_Element(first, len(self.tokens), ended))

@@ -19,7 +19,7 @@ from caserelay.llm.html_extraction import (
 from tests.llm.corpus import by_id, prose
 
 
-def unmarked_page(seed):
+def unmarked_page(seed, headline="h2"):
     """A page whose markup tells nothing about its parts, and its main text."""
     draw = random.Random(seed)
 
@@ -29,7 +29,8 @@ def unmarked_page(seed):
     blocks = [words(4, 8), *(words(20, 80) for _ in range(draw.randint(2, 6))), words(1, 9)]
     menu = "".join(f'<li><a href="/">{words(1, 3)}</a>' for _ in range(8))
     remarks = "".join(f"<div><div>{words(2, 2)}</div><p>{words(5, 20)}</div>" for _ in range(3))
-    story = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
+    paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:])
+    story = f"<{headline}>{blocks[0]}</{headline}>{paragraphs}"
     parts = (f"<ul>{menu}</ul>", words(10, 14), story, remarks, words(5, 12))
     return "".join(f"<div>{part}</div>" for part in parts), "\n".join(blocks)
 
@@ -64,6 +65,40 @@ def test_pages_give_their_article_and_nothing_else(html, text):
     assert main_text(html, Weights()) == text
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<div class=k><h1>{}</h1><p>{}<p>{}<p>{}</div>",
+        "<h1>{}</h1><div class=k><p>{}<p>{}<p>{}</div>",
+        "<div class=k><h1>{}</h1><section><p>{}</section><section><p>{}</section><p>{}</div>",
+        "<div class=k><h1>{}</h1>" + "<div class=t>{}</div>" * 3 + "</div>",
+    ],
+    ids=["one container", "headline apart", "sections", "divs as paragraphs"],
+)
+def test_long_notices_and_comments_stay_out_although_nothing_names_them(story):
+    blocks = [prose(0, 9), *(prose(seed, 70) for seed in (1, 2, 3))]
+    remarks = "".join(f"<div class=c><b>name</b><p>{prose(n, 45)}</div>" for n in range(4, 12))
+    html = f"<div class=n>{prose(12, 50)}</div>{story.format(*blocks)}<div class=r>{remarks}</div>"
+    assert main_text(html, Weights()) == "\n".join(blocks)
+
+
+def test_a_main_headline_is_enough_to_find_the_story_without_learning():
+    for html, text in (unmarked_page(seed, headline="h1") for seed in range(300, 400)):
+        assert main_text(html, Weights()) == text
+
+
+def test_a_long_sequel_in_a_container_of_its_own_still_belongs_to_the_story():
+    blocks = [prose(0, 6), prose(1, 300), prose(2, 150)]
+    html = "<div class=a><h1>{}</h1><p>{}</div><div class=b><p>{}</div>".format(*blocks)
+    assert main_text(html, Weights()) == "\n".join(blocks)
+
+
+@given(st.lists(st.sampled_from("a <h1> </h1> <div> </div> <nav> </nav> <p> <td> <svg>".split())))
+@settings(deadline=None, database=None, max_examples=300)
+def test_headlines_and_containers_may_nest_in_any_way(parts):
+    assert set(main_text(" ".join(parts), Weights()).split()) <= {"a"}
+
+
 def test_a_very_long_or_deep_page_is_read_whole():
     assert main_text("<p>one two three" * 30_000, Weights()).count("\n") == 29_999
     assert main_text("<div><b>" * 20_000 + "deep", Weights()) == "deep"
