@@ -14,7 +14,6 @@ from caserelay.operators.skew import lookup_join
 
 KEYS_PER_BLOCK = 24
 WORDS = tuple(f"word_{number}" for number in range(8))
-BLOCK_BYTES = 8 * (len(WORDS) + 1)
 
 
 class Digest(NamedTuple):
@@ -38,11 +37,6 @@ def probe_digest(rows: DataFrame, key: str, digest: Digest, name: str) -> DataFr
     return lookup_join(placed, digest.blocks, ["block"]).select(*rows.columns, found)
 
 
-def matches_block(key: str, size: int) -> Column:
-    """The condition for joining rows to those blocks of a digest that may hold their key."""
-    return (F.col("block") == _block(key, size)) & _has_bits(key)
-
-
 def _has_bits(key: str) -> Column:
     return F.least(*(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()))
 

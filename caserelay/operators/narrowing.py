@@ -1,20 +1,18 @@
 """Dropping the rows of a large table that a smaller batch cannot need, before any shuffle."""
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caserelay.operators.digest import BLOCK_BYTES, build_digest, matches_block
 from caserelay.operators.skew import broadcast_limit, fits_broadcast
 
 Narrow = Callable[[DataFrame], DataFrame]
 
 # Size estimates come from compressed files, so keys go as they are only this far below the limit.
 ESTIMATE_MARGIN = 10
-# A digest this full lets about one other key in a hundred through.
-KEYS_PER_BLOCK = 48
+# What a broadcast key takes besides its own bytes.
+KEY_OVERHEAD = 16
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -23,25 +21,22 @@ def keep_all(rows: DataFrame) -> DataFrame:
 
 
 def narrowing_to(keys: DataFrame) -> Narrow:
-    """A filter that keeps every row with one of ``keys``, and as few others as is cheap.
+    """A filter that keeps just the rows with one of ``keys``, or all if those are too many.
 
-    ``keys`` has one column, named like that of the rows. A few keys are broadcast. Millions are
-    counted and go as a Bloom filter, if that fits the session's broadcast limit. Beyond that all
-    rows stay. Tables passed through the same filter keep the same keys, so they still join.
+    ``keys`` has one column, named like that of the rows. They are broadcast if they fit the
+    session's limit; unless their estimate is far below it, they are measured. Tables passed
+    through the same filter keep the same keys, so they still join.
     """
     (key,) = keys.columns
     limit = broadcast_limit(keys.sparkSession)
-    if limit < BLOCK_BYTES:
+    if limit < KEY_OVERHEAD:
         return keep_all
-    if fits_broadcast(keys, limit // ESTIMATE_MARGIN):
-        return lambda rows: rows.join(F.broadcast(keys), key, "left_semi")
-
-    (distinct,) = keys.agg(F.approx_count_distinct(key)).first()
-    size = max(1, ceil(distinct / KEYS_PER_BLOCK))
-    if size * BLOCK_BYTES > limit:
-        return keep_all
-    blocks, matches = build_digest(keys, key, size).blocks, matches_block(key, size)
-    return lambda rows: rows.join(F.broadcast(blocks), matches, "left_semi")
+    if not fits_broadcast(keys, limit // ESTIMATE_MARGIN):
+        keys = keys.distinct()
+        (size,) = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + KEY_OVERHEAD)).first()
+        if (size or 0) > limit:
+            return keep_all
+    return lambda rows: rows.join(F.broadcast(keys), key, "left_semi")
 
 
 def narrow_if_large(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A bounded sample tells which keys are too large for one task. It only decides ho
 divided: every row is processed, and results are the same whatever the sample holds.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -58,7 +59,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str], derive: Derive | None = None)
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast; negative if it allows none."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:

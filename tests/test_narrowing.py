@@ -21,18 +21,20 @@ def test_a_few_keys_narrow_exactly(spark):
     assert values(narrowing_to(spark.range(3))(spark.range(1000)), "id") == [0, 1, 2]
 
 
-def test_more_keys_keep_all_their_rows_and_few_others(spark):
-    narrow = narrowing_to(spark.range(1000))
-    kept = values(narrow(spark.range(50_000)), "id")
-    assert kept[:1000] == list(range(1000))
-    assert len(kept) < 2000
-    assert values(narrow(spark.range(50_000).repartition(3)), "id") == kept
+def test_a_few_keys_in_very_many_rows_narrow_exactly_too(spark):
+    narrow = narrowing_to(spark.range(100_000).selectExpr("nullif(id % 80, 79) AS id"))
+    assert values(narrow(spark.range(50_000)), "id") == list(range(79))
+    assert values(narrow(spark.range(50_000).repartition(3)), "id") == list(range(79))
+
+
+def test_no_keys_keep_no_rows(spark):
+    assert narrowing_to(spark.range(100_000).where("id < 0"))(spark.range(10)).isEmpty()
 
 
 def test_too_many_keys_are_not_broadcast_in_any_form(spark):
     assert narrowing_to(spark.range(5000)) is keep_all
 
 
-def test_a_stream_narrowed_by_digests_gives_the_same_result(spark, tmp_path):
+def test_a_stream_with_little_room_for_broadcasts_gives_the_same_result(spark, tmp_path):
     data = write_tables(tmp_path, files=2, **awkward_tables(seed=4))
     assert_matches_sql(sync_stream(spark, data).toArrow(), definition(sync_stream), data)

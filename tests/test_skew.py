@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caserelay.operators.numbering import number_rows
 from caserelay.operators.skew import (
     COPIES_PER_CHUNK,
+    broadcast_limit,
     fits_broadcast,
     hot_keys,
     lookup_join,
@@ -125,3 +126,11 @@ def test_numbers_run_on_across_ranges(spark, uncoalesced):
     assert numbered.total == ROWS
     assert len(numbered.rows.inputFiles()) > 1
     assert values(numbered.rows) == [(number, ROWS + 6 - number) for number in range(ROWS)]
+
+
+@pytest.mark.parametrize(
+    ("setting", "limit"), [("-1", -1), ("500", 500), ("64b", 64), ("2k", 2048), ("3MB", 3 << 20)]
+)
+def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, limit):
+    with applied(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == limit
