@@ -1,8 +1,8 @@
 """Approximate search for the largest inner products, in one pruned graph per shard.
 
-Vectors are dealt by id into shards of bounded size, so copies and dense regions are spread over
-all of them. Each shard gets its own graph (see :mod:`pruned_graph`). Blocks of queries search
-every shard, and the finds are scored exactly and merged. The index is an ordinary table.
+Vectors are dealt by direction into shards of bounded size (see :mod:`shard_routing`), and each
+shard gets its own graph (see :mod:`pruned_graph`). Blocks of queries search the shards that
+promise most, and the finds are scored exactly and merged. The index is an ordinary table.
 
 Both functions read ``vec_id`` and ``embedding`` and ignore other columns. A row takes no part if
 its id is null, or its vector is null, empty or zero, or has a null or non-finite component. Of
@@ -12,25 +12,31 @@ never compared. An empty table gives an empty result.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from caserelay.llm.arrays import flat_values, list_column, offsets_of, ranges
 from caserelay.llm.blocks import grouped_in_turn
 from caserelay.llm.pruned_graph import NO_NODE, Graph, GraphShape, beam_search, build_graph
+from caserelay.llm.sampling import bounded_sample
+from caserelay.llm.shard_routing import fit_shards, needed_probes, read_routes, routed
 from caserelay.sources.scratch import materialize
 
 INDEX = (
     "dimensions int, shard int, node long, vec_ids array<long>, embedding array<double>, "
-    "neighbours array<int>, is_entry boolean"
+    "neighbours array<int>, is_entry boolean, centre array<double>"
 )
-FINDS = "query_id long, vec_id long, score double"
+FINDS = "query_id long, vec_id long, score double, shard int"
+TRIAL_QUERIES = 256
 
 
 def build_index(
     vectors: DataFrame, shard_rows: int = 8192, shape: GraphShape = GraphShape()
 ) -> DataFrame:
-    """The graphs, already stored, with a row per node. Equal vectors of a shard share a node."""
+    """The graphs, already stored, with a row per node. Equal vectors of a shard share a node.
+
+    In each shard, the first node of each cell holds the ``centre`` of the cell's nodes.
+    """
 
     def build_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
@@ -40,6 +46,9 @@ def build_index(
         graph = build_graph(distinct, shape)
         ids = shard["vec_id"].to_numpy()[np.argsort(node_of.ravel(), kind="stable")]
         nodes, rows = np.arange(len(distinct)), shard.take(firsts)
+        cells, centres = rows["cell"].to_numpy(), [None] * len(nodes)
+        for cell, first in zip(*np.unique(cells, return_index=True)):
+            centres[first] = distinct[cells == cell].mean(axis=0)
         return pa.table(
             {
                 "dimensions": rows["dimensions"],
@@ -49,29 +58,61 @@ def build_index(
                 "embedding": rows["embedding"],
                 "neighbours": list(graph.neighbours),
                 "is_entry": np.isin(nodes, graph.entries),
+                "centre": pa.array(centres, pa.list_(pa.float64())),
             }
         )
 
-    dealt = _dealt(vectors, "shard", vectors.count() // shard_rows + 1)
-    shards = grouped_in_turn(dealt, "shard", "dimensions")
+    usable = _usable(vectors)
+    with_shards = fit_shards(usable, shard_rows)
+    shards = grouped_in_turn(with_shards(_one_per_id(usable)), "shard", "dimensions")
     return materialize(shards.applyInArrow(build_shard, INDEX))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 2048
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    beam: int = 128,
+    block_rows: int = 2048,
+    coverage: float = 0.99,
 ) -> DataFrame:
     """Each query's ``k`` best finds, or all if fewer: ``query_id, rank, vec_id, score``.
 
     ``score`` is the exact inner product in double precision, and ties go to the smaller id. A
     query never finds the row with its own id. A wider ``beam`` misses less and takes longer.
+
+    A bounded sample of the queries searches every shard. The others search as many shards as held
+    the share ``coverage`` of that sample's best finds; with 1, they too search every shard.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    if not 0 < coverage <= 1:
+        raise ValueError("coverage must be above 0 and at most 1")
+    asked, routes = _one_per_id(_usable(queries)), read_routes(index)
+
+    def search(some: DataFrame, probes: dict[int, int]) -> DataFrame:
+        sent = materialize(routed(some, routes, probes, k))
+        return _search_shards(index.drop("centre"), sent, k, beam, block_rows)
+
+    if coverage == 1 or all(len(route.shards) == 1 for route in routes.values()):
+        return search(asked, {}).drop("shard")
+    trials = materialize(bounded_sample(asked, "vec_id", TRIAL_QUERIES))
+    found = materialize(search(trials, {}))
+    others = asked.join(F.broadcast(trials.select("vec_id")), "vec_id", "left_anti")
+    probes = needed_probes(trials, found, routes, coverage)
+    return found.unionByName(search(others, probes)).drop("shard")
+
+
+def _search_shards(
+    index: DataFrame, queries: DataFrame, k: int, beam: int, block_rows: int
+) -> DataFrame:
+    """Each query's ``k`` best finds in its ``shards``, with the ``shard`` that each lies in."""
 
     def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not len(nodes) or not len(block):
             none = np.empty(0, np.int64)
-            return pa.table({"query_id": none, "vec_id": none, "score": none.astype(float)})
+            empty = pa.table({"query_id": none, "vec_id": none, "score": none.astype(float)})
+            return empty.append_column("shard", pa.array([], pa.int32()))
         nodes = nodes.sort_by("node")
         vectors, targets = _matrix(nodes["embedding"]), _matrix(block["embedding"])
         graph = Graph(_matrix(nodes["neighbours"]), np.flatnonzero(nodes["is_entry"].to_numpy()))
@@ -81,19 +122,27 @@ def search_index(
         # Adding term by term gives a pair the same score in whichever shard it lies.
         for stored, asked in zip(vectors.T.copy(), targets.T.copy()):
             scores += stored[node] * asked[query]
-        return _best_rows(block["vec_id"].to_numpy()[query], nodes["vec_ids"], node, scores, k)
-
-    blocks = queries.count() // block_rows + 1
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    tile = ((F.col("shard").cast("long") * blocks + F.col("block")) % (1 << 31)).cast("int")
-    dealt = _dealt(queries, "block", blocks)
-    nodes, asked = (
-        grouped_in_turn(rows.withColumn("tile", tile), "tile", "shard", "block", "dimensions")
-        for rows in (_to_each(index, "block", blocks), _to_each(dealt, "shard", shards))
-    )
+        best = _best_rows(block["vec_id"].to_numpy()[query], nodes["vec_ids"], node, scores, k)
+        return best.append_column("shard", pa.repeat(nodes["shard"][0], len(best)))
+
+    keys = ["dimensions", "shard"]
+    sent = queries.withColumn("shard", F.explode("shards")).drop("shards")
+    loads = sent.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    last_tile = F.sum("blocks").over(Window.partitionBy("dimensions").orderBy("shard"))
+    tiles = F.broadcast(materialize(loads.withColumn("last_tile", last_tile)))
+
+    def by_tile(rows: DataFrame, block: Column) -> GroupedData:
+        rows = rows.join(tiles, keys).withColumn("block", block)
+        tile = ((F.col("last_tile") - F.col("block")) % (1 << 31)).cast("int")
+        rows = rows.withColumn("tile", tile).drop("blocks", "last_tile", "block")
+        return grouped_in_turn(rows, "tile", *keys)
+
+    nodes = by_tile(index, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asked = by_tile(sent, F.pmod(F.xxhash64("vec_id"), "blocks"))
     finds = nodes.cogroup(asked).applyInArrow(search_shard, FINDS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return finds.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = finds.select("query_id", rank.alias("rank"), "vec_id", "score", "shard")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _best_rows(
@@ -110,20 +159,21 @@ def _best_rows(
     return pa.table({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
 
 
-def _dealt(vectors: DataFrame, name: str, parts: int) -> DataFrame:
-    """The rows that take part, with their ``dimensions`` and the part that their id names."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, with their ``dimensions``."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    rows = vectors.where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    return rows.agg(F.min(vector).alias("embedding")).withColumns(
-        {"dimensions": F.size("embedding"), name: part}
+    return vectors.where(usable).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        vector.alias("embedding"),
+        F.size(vector).alias("dimensions"),
     )
 
 
-def _to_each(rows: DataFrame, name: str, parts: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    smallest = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return smallest.withColumn("dimensions", F.size("embedding"))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:

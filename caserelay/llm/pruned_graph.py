@@ -9,6 +9,7 @@ Points and targets get extra coordinates such that their inner product is the di
 minimized. Many searches advance in step, as rows of the same arrays.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ NO_NODE = -1
 SEARCHES_AT_ONCE = 256
 ENTRY_NODES = 32
 
+# The coordinates gathered at once: few enough to stay in the processor's cache.
+GATHERED_VALUES = 1 << 16
+
 # A beam entry is one integer that sorts by distance: the leading bits of the distance as a double,
 # the node, and last a bit that says whether the node has been expanded.
 NODE_BITS = 20
@@ -55,15 +59,19 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> Graph:
     squares = np.square(scaled).sum(axis=1).clip(min=1e-100)
     points = euclidean_points(scaled / squares[:, None])
     order = np.random.default_rng(0).permutation(len(points))
-    neighbours = np.full((len(points), shape.degree), NO_NODE, np.int32)
+    # Spare slots take several reverse edges for one pruning. Without them, each edge to a full
+    # node costs one, and the more so the larger the graph.
+    neighbours = np.full((len(points), shape.degree + shape.degree // 3), NO_NODE, np.int32)
     inserted = 1
     while inserted < len(points):
         batch = order[inserted : inserted + min(inserted, SEARCHES_AT_ONCE)]
         graph = Graph(neighbours, order[: min(inserted, ENTRY_NODES)])
         _, expanded = _search_together(points, graph, _as_targets(points[batch]), shape.beam)
-        neighbours[batch] = robust_prune(points, batch, expanded[:, : 2 * shape.beam], shape)
+        chosen = robust_prune(points, batch, expanded[:, : 2 * shape.beam], shape)
+        neighbours[batch, : shape.degree] = chosen
         _add_reverse_edges(points, neighbours, batch, shape)
         inserted += len(batch)
+    neighbours = _fitted(points, np.arange(len(points)), neighbours, shape.degree, shape)
     entries = np.union1d(order[:ENTRY_NODES], np.argsort(squares, kind="stable")[-ENTRY_NODES:])
     return Graph(neighbours, _covering_entries(neighbours, entries))
 
@@ -88,16 +96,19 @@ def robust_prune(
 
     Each choice rules out the candidates that it is much closer to, so edges point different ways.
     """
-    offered, rows = points[candidates], np.arange(len(nodes))
-    distances = _distances(offered, _as_targets(points[nodes]))
+    rows = np.arange(len(nodes))
+    distances = _distances(points, candidates, _as_targets(points[nodes]))
     distances[candidates == NO_NODE] = np.inf
-    between = _as_targets(offered) @ offered.transpose(0, 2, 1)
+    rules_out = np.empty((*candidates.shape, candidates.shape[1]), bool)
+    for some, offered in _gathered(points, candidates):
+        between = _as_targets(offered) @ offered.transpose(0, 2, 1)
+        rules_out[some] = between < distances[some, None] / shape.relaxation**2
     chosen = np.full((len(nodes), shape.degree), NO_NODE, np.int32)
     for slot in range(shape.degree):
         nearest = distances.argmin(axis=1)
         is_left = distances[rows, nearest] < np.inf
         chosen[is_left, slot] = candidates[rows, nearest][is_left]
-        distances[shape.relaxation**2 * between[rows, nearest] < distances] = np.inf
+        np.putmask(distances, rules_out[rows, nearest], np.inf)
         distances[rows, nearest] = np.inf
     return chosen
 
@@ -121,23 +132,41 @@ def _search_together(
         beams[rows, slots] |= 1
 
         met = graph.neighbours[_nodes(beams[rows, slots])]
-        found = _entries(_distances(points[met], targets[rows]), met)
-        found[seen[rows[:, None], met]] = EMPTY
-        seen[rows[:, None], met] = True
-        beams[rows] = np.sort(np.hstack([beams[rows], found]), kind="stable")[:, :width]
+        places = rows[:, None] * seen.shape[1] + met
+        is_known = seen.take(places)
+        seen.ravel()[places] = True
+        found = _entries(_distances(points, np.where(is_known, NO_NODE, met), targets[rows]), met)
+        np.putmask(found, is_known, EMPTY)
+        merged = np.hstack([beams[rows], found])
+        merged.sort()
+        beams[rows] = merged[:, :width]
     return _nodes(beams), _nodes(np.sort(np.column_stack(trail)))
 
 
 def _as_targets(points: np.ndarray) -> np.ndarray:
-    return np.concatenate([-points[..., :-2], points[..., :-3:-1]], axis=-1)
+    targets = -points
+    targets[..., -2:] = points[..., :-3:-1]
+    return targets
 
 
 def _within_unit_ball(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return vectors / np.abs(vectors).max(axis=axis, keepdims=True) / np.sqrt(vectors.shape[1])
 
 
-def _distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return (points @ targets[:, :, None])[:, :, 0]
+def _gathered(points: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Stretches of the rows of ``nodes``, each with its points."""
+    step = max(GATHERED_VALUES // (nodes.shape[1] * points.shape[1]), 1)
+    for first in range(0, len(nodes), step):
+        some = slice(first, first + step)
+        yield some, points.take(nodes[some], axis=0)
+
+
+def _distances(points: np.ndarray, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """From each target to its row of nodes."""
+    distances = np.empty(nodes.shape)
+    for some, gathered in _gathered(points, nodes):
+        np.matmul(gathered, targets[some, :, None], out=distances[some, :, None])
+    return distances
 
 
 def _entries(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -163,14 +192,24 @@ def _add_reverse_edges(
     incoming = np.full((len(nodes), min(counts.max(), shape.degree)), NO_NODE, np.int32)
     incoming[row_of[heard], place[heard]] = batch[rows[order]][heard]
 
-    candidates = np.sort(np.hstack([neighbours[nodes], incoming]))[:, ::-1]
-    neighbours[nodes] = candidates[:, : shape.degree]
+    candidates = np.hstack([neighbours[nodes], incoming])
+    neighbours[nodes] = _fitted(points, nodes, candidates, neighbours.shape[1], shape)
+
+
+def _fitted(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, slots: int, shape: GraphShape
+) -> np.ndarray:
+    """Each node's candidates in so many slots: all of them if they fit, or else pruned."""
+    candidates = np.sort(candidates)[:, ::-1]
+    edges = candidates[:, :slots].copy()
     degrees = (candidates != NO_NODE).sum(axis=1)
-    crowded = np.argsort(degrees, kind="stable")[np.count_nonzero(degrees <= shape.degree) :]
+    crowded = np.argsort(degrees, kind="stable")[np.count_nonzero(degrees <= slots) :]
+    edges[crowded] = NO_NODE
     for first in range(0, len(crowded), SEARCHES_AT_ONCE):
         some = crowded[first : first + SEARCHES_AT_ONCE]
         offered = candidates[some, : degrees[some].max()]
-        neighbours[nodes[some]] = robust_prune(points, nodes[some], offered, shape)
+        edges[some, : shape.degree] = robust_prune(points, nodes[some], offered, shape)
+    return edges
 
 
 def _covering_entries(neighbours: np.ndarray, entries: np.ndarray) -> np.ndarray:

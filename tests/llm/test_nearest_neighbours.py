@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from caserelay.llm import nearest_neighbours, pruned_graph
 from caserelay.llm.nearest_neighbours import build_index, search_index
 from caserelay.llm.pruned_graph import NO_NODE, GraphShape, euclidean_points, robust_prune
 
@@ -66,3 +67,78 @@ def test_unusable_vectors_ties_repeated_rows_and_clashing_columns(spark):
 def test_an_empty_table_gives_an_empty_result(spark):
     rows = embeddings(spark, [])
     assert search_index(build_index(rows), embeddings(spark, [(1, [1])]), k=3).collect() == []
+
+
+@pytest.fixture
+def graph_searches(spark, monkeypatch):
+    """Counts one for each query and each shard that it searches."""
+    count = spark.sparkContext.accumulator(0)
+    search = nearest_neighbours.beam_search
+
+    def counted(vectors, graph, queries, beam):
+        count.add(len(queries))
+        return search(vectors, graph, queries, beam)
+
+    monkeypatch.setattr(nearest_neighbours, "beam_search", counted)
+    return count
+
+
+def topics(count):
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(count // 40, 48))
+    vectors = centres[draw.integers(len(centres), size=count)] + draw.normal(0, 0.4, (count, 48))
+    return vectors.astype(np.float32).astype(float)
+
+
+def recall_of_every_fourth(spark, vectors, shard_rows, **settings):
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(rows, shard_rows)
+    shards = index.select("shard", F.explode("vec_ids").alias("vec_id")).toPandas()
+    assert sorted(shards.vec_id) == list(range(len(vectors)))
+    assert shards.shard.value_counts().max() <= 1.25 * shard_rows
+
+    found = search_index(index, rows.where("vec_id % 4 = 0"), 20, **settings).toPandas()
+    asked = np.arange(0, len(vectors), 4)
+    scores = np.stack([(vectors * query).sum(axis=1) for query in vectors[asked]])
+    scores[asked // 4, asked] = -np.inf
+    best = np.argsort(-scores, kind="stable")[:, :20]
+    ids = found.sort_values("query_id").vec_id.to_numpy().reshape(len(asked), 20, 1)
+    return (ids == best[:, None]).sum() / best.size
+
+
+@pytest.mark.parametrize("shards", [8, 32])
+def test_a_query_searches_few_shards_however_many_there_are(spark, graph_searches, shards):
+    vectors = topics(shards * 240)
+    assert recall_of_every_fourth(spark, vectors, shard_rows=241) >= 0.97
+    trials, queries = 256, len(vectors) // 4
+    assert queries <= graph_searches.value <= trials * shards + 3 * (queries - trials)
+
+
+def test_full_coverage_searches_every_shard(spark, graph_searches):
+    assert recall_of_every_fourth(spark, topics(8 * 240), shard_rows=241, coverage=1) >= 0.99
+    assert graph_searches.value == 8 * 480
+
+
+@pytest.mark.parametrize("kind", ["no structure", "unequal lengths", "a third at one point"])
+def test_more_shards_are_searched_where_neighbours_are_scattered(spark, kind):
+    assert recall_of_every_fourth(spark, cloud(kind), shard_rows=300, block_rows=400) >= 0.97
+
+
+def test_tiny_shards_and_blocks_still_give_every_candidate(spark):
+    rows = embeddings(spark, enumerate(cloud("no structure", 12).tolist()))
+    found = search_index(build_index(rows, shard_rows=5), rows, k=20, block_rows=1).collect()
+    pairs = [(query, row) for query in range(12) for row in range(12) if query != row]
+    assert sorted((row.query_id, row.vec_id) for row in found) == pairs
+
+
+def test_a_node_is_pruned_only_a_few_times(monkeypatch):
+    pruned = []
+
+    def counted(points, nodes, candidates, shape):
+        pruned.extend(nodes)
+        return robust_prune(points, nodes, candidates, shape)
+
+    monkeypatch.setattr(pruned_graph, "robust_prune", counted)
+    graph = pruned_graph.build_graph(cloud("no structure"), GraphShape())
+    assert graph.neighbours.shape == (4000, GraphShape().degree)
+    assert len(pruned) <= 5 * 4000
