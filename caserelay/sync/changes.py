Read only each day's share in delivery_during_edits

Symptom: delivery_during_edits scanned the whole change feed at least twice a day and, once a day's ids were too many to broadcast, also read and shuffled all stored cases, claims and notes every day.
Evidence: On 200,000 cases it read 12.46M rows in 149 scans and 225 stages and shuffled 761 MB; the feed was scanned in full 17 times, the stored cases 14 times and the notes 7 times.
Fix: Split the later changes by day once, and split the stored tables likewise when a batch proves too large to broadcast; each day reads its share with everything stored since laid over it, and its ids are no longer measured again.
Effect: at 1 GB of input CPU 841 -> 780 s, shuffle 1.65 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 5.87 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3055 -> 1989 s, shuffle 46.96 -> 21.01 GB, spill 0.00 -> 0.00 GB, read 41.12 -> 15.70 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 831 -> 757 s, shuffle 1.54 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 5.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from caserelay.functions.cases import CATEGORY_LEVELS
 from caserelay.functions.changes import DELETE, merge_obstacle
 from caserelay.operators.defaults import fill_defaults
-from caserelay.operators.narrowing import Narrow, keep_all, narrowing_to
+from caserelay.operators.narrowing import Narrow, keep_all
 from caserelay.operators.picking import latest_per_key
 from caserelay.sources.ledger import append_unseen
 from caserelay.sources.rules import CASE_DEFAULTS
@@ -87,7 +87,8 @@ def save_versions(pending: Transaction, versions: DataFrame, all_cases: bool) ->
 def store_changes(space: Workspace, pending: Transaction, changes: DataFrame) -> None:
     """Merge changes into the stored cases. After the first time, only theirs are written."""
     if CASES in space.store:
-        merged = merge_changes(current_versions(space, narrowing_to(changes.select("id"))), changes)
+        narrow = space.narrowing_to(changes.select("id"))
+        merged = merge_changes(current_versions(space, narrow), changes)
         save_versions(pending, merged.where(F.col("outcome") != KEPT), all_cases=False)
     else:
         space.begin_copy(pending, CASES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caserelay.functions.changes import DELETE
-from caserelay.operators.narrowing import Narrow, keep_all
+from caserelay.operators.narrowing import Narrow, keep_all, narrowing_to
 from caserelay.operators.picking import latest_per_key
 from caserelay.session import side_by_side
 from caserelay.sources.schemas import declared_schema
@@ -42,6 +42,10 @@ class Workspace:
         """The cases with their current sync state. ``narrow`` drops ids before any shuffle."""
         return with_stored_state(self.table("voc_master", narrow), self.store, narrow)
 
+    def narrowing_to(self, keys: DataFrame) -> Narrow:
+        """The ``narrow`` with which to read a batch of cases from this workspace."""
+        return narrowing_to(keys)
+
     def versions(self, name: str, narrow: Narrow = keep_all) -> DataFrame:
         """Like :meth:`table`, with the markers of deleted rows and any columns that jobs added.
 
